@@ -59,8 +59,28 @@ def round2(c: Column | str) -> Column:
 
 
 def round2_exact(c: Column | str) -> Column:
-    """Round an exact decimal half to even at two places and return a double."""
-    return F.bround(_col(c), 2).cast("double")
+    """Round an exact decimal half to even at two places and return a double.
+
+    The value is first rounded to 12 places, which removes the last-digit error
+    of a decimal quotient (a mean) so that an exact tie such as 38.035 is seen
+    as one.
+    """
+    return F.bround(F.round(_col(c), 12), 2).cast("double")
+
+
+# Precision of decimal means: 20 fraction digits.
+MEAN = DecimalType(38, 20)
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Aggregate: the mean of non-NULL values as a 20-digit decimal (NULL if none)."""
+    c = _col(c)
+    return F.sum(exact(c)).cast(MEAN) / F.count(c).cast(DecimalType(19, 0))
+
+
+def exact_ratio(total: Column, count: Column) -> Column:
+    """``total / count`` for an exact decimal total and an integer count, as a 20-digit decimal."""
+    return total.cast(MEAN) / count.cast(DecimalType(19, 0))
 
 
 def ieee_divide(a: Column | str, b: Column | str) -> Column:

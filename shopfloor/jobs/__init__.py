@@ -1,0 +1 @@
+"""Refresh jobs that write the output tables."""

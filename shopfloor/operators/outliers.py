@@ -73,6 +73,6 @@ def robust_mean(counts: DataFrame, groups: Sequence[str], price: str = "price",
     returned as a double.
     """
     fenced = with_fences(counts, groups, price, factor).filter("keep")
-    total = F.sum(F.col(price) * F.col("n"))
+    total = F.sum(F.col(price) * F.col("n")).cast("double")
     return (fenced.groupBy(*groups)
-                  .agg((total / F.sum("n")).cast("double").alias("cost")))
+                  .agg((total / F.sum("n")).alias("cost")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.numbers import exact, round2, round2_exact
+from shopfloor.functions.numbers import exact, exact_mean, round2, round2_exact
 from shopfloor.functions.periods import load_month, load_year_text, quarter_label
 from shopfloor.operators.cleaning import below_spike, lacks_substring, not_marker
 from shopfloor.operators.relational import bounded_broadcast
@@ -50,7 +50,7 @@ def operation_means(outside: DataFrame, regular_periods: bool = False) -> DataFr
     lines = accepted_lines(outside, regular_periods)
     means = (lines.filter(F.col("material").isNotNull() & F.col("operation").isNotNull())
                   .groupBy("quarter", "material", "operation")
-                  .agg(F.avg(exact("po_price")).alias("mean_price"),
+                  .agg(exact_mean("po_price").alias("mean_price"),
                        F.count(F.lit(1)).alias("lines")))
     return (means.filter(F.col("mean_price").isNotNull())
                  .filter(lacks_substring("operation", UNASSIGNED_MARK))

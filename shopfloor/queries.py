@@ -8,10 +8,15 @@ period-key lookups some purchasing queries need to plan their scans.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shopfloor.jobs import refresh
 from shopfloor.plans import forecast, labor, load, outside, process, purchasing, quote
-from shopfloor.sources.tables import ParquetSource
+from shopfloor.session import scratch_path, warehouse_dir
+from shopfloor.sources.tables import JdbcStore, ParquetSource, ParquetStore, jdbc_settings
+from shopfloor.streaming import jobs
 
 
 class _Tables:
@@ -312,3 +317,80 @@ def quote_cost_inputs(spark: SparkSession, root: str) -> DataFrame:
         purchasing.material_cost(t.purchase_history, t.frame_parts, t.excluded_parts, t.cost_overrides),
         outside.outside_cost_latest(t.outside_orders, t.routing_steps, t.fiscal_calendar),
         labor.planned_hours(t.routing_steps, t.labor_bookings, t.burden_rates))
+
+
+# Jobs that write tables ----------------------------------------------------
+#
+# Output tables go to the folder named by ``spark.shopfloor.warehouse.dir`` (or a
+# new folder below ``spark.checkpoint.dir``); database tables go to the database
+# named by ``spark.shopfloor.jdbc.url``.
+
+def labor_hours_refresh(spark: SparkSession, root: str) -> DataFrame:
+    store = ParquetStore(warehouse_dir(spark, "labor_hours_refresh"))
+    return refresh.labor_hours_refresh(spark, ParquetSource(spark, root), store)
+
+
+def purchasing_refresh(spark: SparkSession, root: str) -> DataFrame:
+    store = ParquetStore(warehouse_dir(spark, "purchasing_refresh"))
+    return refresh.purchasing_refresh(spark, ParquetSource(spark, root), store)
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    store = ParquetStore(warehouse_dir(spark, "full_refresh"))
+    return refresh.full_refresh(spark, ParquetSource(spark, root), store)
+
+
+def work_center_load_database_copy(spark: SparkSession, root: str) -> DataFrame:
+    url, props = jdbc_settings(spark, database=f"shopfloor_{uuid.uuid4().hex[:8]}")
+    return refresh.work_center_load_database_copy(spark, ParquetSource(spark, root), JdbcStore(url, props))
+
+
+def purchase_periods_store(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.store_period_tables(spark, ParquetSource(spark, root),
+                                       warehouse_dir(spark, "purchase_periods_store"))
+
+
+# Streaming -----------------------------------------------------------------
+#
+# Each run streams the table's files from the start with a new checkpoint, so
+# the returned table reflects the whole input.
+
+def _stream_location(root: str, name: str) -> str:
+    return ParquetSource(None, root).location(name)
+
+
+def work_center_load_stream(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_path(spark, "work_center_load_stream")
+    bookings = jobs.read_stream(spark, _stream_location(root, "labor_bookings"), "labor_bookings")
+    return jobs.work_center_load_stream(spark, bookings, _Tables(spark, root).burden_rates,
+                                        f"{work}/result", f"{work}/checkpoint")
+
+
+def order_hours_stream(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_path(spark, "order_hours_stream")
+    bookings = jobs.read_stream(spark, _stream_location(root, "labor_bookings"), "labor_bookings")
+    return jobs.order_hours_stream(spark, bookings, _Tables(spark, root).burden_rates,
+                                   f"{work}/result", f"{work}/checkpoint")
+
+
+def outside_lines_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_path(spark, "outside_lines_dedup_stream")
+    lines = jobs.read_stream(spark, _stream_location(root, "outside_orders"), "outside_orders")
+    return jobs.outside_lines_dedup_stream(spark, lines, f"{work}/result", f"{work}/checkpoint")
+
+
+def process_days_stream(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_path(spark, "process_days_stream")
+    bookings = jobs.read_stream(spark, _stream_location(root, "labor_bookings"), "labor_bookings")
+    return jobs.process_days_stream(spark, bookings, _Tables(spark, root).routing_steps,
+                                    f"{work}/result", f"{work}/checkpoint")
+
+
+def last_vendor_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge vendor history into a last-vendor table one period at a time, then replay the first period."""
+    vendors = _Tables(spark, root).vendor_history
+    keys = sorted(r[0] for r in vendors.select("period_key").distinct().collect() if r[0] is not None)
+    target = jobs.LastVendorTable(spark, scratch_path(spark, "last_vendor_upsert"))
+    for key in keys + keys[:1]:
+        target.merge(vendors.filter(vendors.period_key == key))
+    return target.current().select("material", "period_key", "vendor")

@@ -41,8 +41,11 @@ class ParquetSource:
     root: str
     locations: dict[str, str] = field(default_factory=dict)
 
+    def location(self, name: str) -> str:
+        return self.locations.get(name) or _parquet_location(self.root, name)
+
     def table(self, name: str) -> DataFrame:
-        path = self.locations.get(name) or _parquet_location(self.root, name)
+        path = self.location(name)
         schema = SCHEMAS.get(name)
         reader = self.spark.read
         if schema is not None:
