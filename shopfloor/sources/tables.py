@@ -90,14 +90,22 @@ class JdbcSource:
     properties: dict[str, str] = field(default_factory=dict)
     partitioning: dict[str, tuple[str, int, int, int]] = field(default_factory=dict)
 
+    def _read_properties(self) -> dict[str, str]:
+        props = dict(self.properties)
+        if self.url.startswith("jdbc:derby:"):
+            # Derby stores text as CLOB, which cannot be compared in a WHERE clause,
+            # so filters run in Spark instead of being pushed into the query.
+            props.setdefault("pushDownPredicate", "false")
+        return props
+
     def table(self, name: str) -> DataFrame:
+        props = self._read_properties()
         if name in self.partitioning:
             column, lower, upper, parts = self.partitioning[name]
             df = self.spark.read.jdbc(self.url, name, column=column, lowerBound=lower,
-                                      upperBound=upper, numPartitions=parts,
-                                      properties=self.properties)
+                                      upperBound=upper, numPartitions=parts, properties=props)
         else:
-            df = self.spark.read.jdbc(self.url, name, properties=self.properties)
+            df = self.spark.read.jdbc(self.url, name, properties=props)
         df = df.toDF(*[c.strip().lower() for c in df.columns])
         schema = SCHEMAS.get(name)
         if schema is None:
