@@ -1,8 +1,11 @@
 """Joins, lookups and key checks.
 
-Lookup tables that are fixed in size (burden rates, the fiscal calendar, cost
-overrides) are broadcast only after a row-count check; anything larger falls
-back to a shuffle join that adaptive execution may still turn into a broadcast.
+Joins with lookup tables (burden rates, part lists, overrides) carry no
+broadcast hint: Spark's planner broadcasts a side whose estimated size, taken
+from the file statistics, is under ``spark.sql.autoBroadcastJoinThreshold``,
+and adaptive execution checks again with the runtime size of each shuffle
+stage.  Beyond the threshold the join stays a shuffle (sort-merge) join, so a
+lookup table that grows with the data never has to fit in executor memory.
 """
 
 from __future__ import annotations
@@ -12,19 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup table broadcast on the strength of a row count.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     """Join condition that treats NULL keys as equal, as a pandas merge does."""
     cond = None
@@ -48,7 +38,7 @@ def pair_with_rates(df: DataFrame, rates: DataFrame, key: str = "activity_key")
     Rows without a rate keep NULL ``rate_work_center`` and ``rate``; repeated rate
     rows repeat the row.
     """
-    r = bounded_broadcast(usable_rates(rates))
+    r = usable_rates(rates)
     return df.join(r, df[key].eqNullSafe(r["_rate_key"]), "left").drop("_rate_key")
 
 
@@ -69,7 +59,6 @@ def exclude_zero_rate(df: DataFrame, rates: DataFrame, key: str = "activity_key"
                 .agg(F.bool_and(F.col("rate").eqNullSafe(0.0)).alias("_all_zero"))
                 .filter("_all_zero")
                 .select("_rate_key"))
-    overhead = bounded_broadcast(overhead)
     return df.join(overhead, df[key].eqNullSafe(overhead["_rate_key"]), "left_anti")
 
 
@@ -97,7 +86,7 @@ def keep_listed(df: DataFrame, listed: DataFrame, column: str = "material") -> D
 def apply_overrides(df: DataFrame, overrides: DataFrame, key: str = "material",
                     value: str = "cost") -> DataFrame:
     """Overwrite ``value`` for keys listed in ``overrides``; never inserts rows."""
-    o = bounded_broadcast(overrides.select(F.col(key).alias("_okey"), F.col(value).alias("_ovalue")))
+    o = overrides.select(F.col(key).alias("_okey"), F.col(value).alias("_ovalue"))
     return (df.join(o, df[key] == o["_okey"], "left")
               .withColumn(value, F.coalesce(F.col("_ovalue"), F.col(value)))
               .drop("_okey", "_ovalue"))

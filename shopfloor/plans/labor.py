@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.numbers import exact, finite_or_null, ieee_divide
+from shopfloor.functions.numbers import finite_or_null, ieee_divide
 from shopfloor.functions.periods import (load_month, load_month_text, load_year_text,
                                          month_label, trend_month, trend_year)
 from shopfloor.operators.cleaning import drop_marker_rows, not_marker, require_values
@@ -49,7 +49,7 @@ def work_order_trends(labor: DataFrame, rates: DataFrame, unique_rates: bool = F
     """
     cb = cleaned_bookings(labor, rates, unique_rates)
     groups = (cb.groupBy("material", "work_order", "operation_qty")
-                .agg(F.coalesce(F.sum(exact("hours_worked")), F.lit(0)).cast("double").alias("hours_worked"),
+                .agg(F.coalesce(F.sum("hours_worked"), F.lit(0.0)).alias("hours_worked"),
                      F.max(F.struct("row_seq", "fiscal_period")).alias("_last")))
     hpu = ieee_divide("hours_worked", "operation_qty")
     usable = (F.col("material").isNotNull() & F.col("work_order").isNotNull()
@@ -136,7 +136,7 @@ def step_hours_variance(routing: DataFrame, labor: DataFrame, rates: DataFrame)
                 .withColumn("operation", operation_number())
                 .filter(F.col("operation").isNotNull() & F.col("work_order").isNotNull())
                 .groupBy("work_order", "operation")
-                .agg(F.coalesce(F.sum(exact("hours_worked")), F.lit(0)).cast("double").alias("_hours")))
+                .agg(F.coalesce(F.sum("hours_worked"), F.lit(0.0)).alias("_hours")))
     per_unit = (trends.join(op_hours, "work_order", "inner")
                       .groupBy("material", "operation")
                       .agg(F.sum(F.col("_hours") / F.col("operation_qty")).alias("_per_unit")))
@@ -205,7 +205,7 @@ def unrouted_bookings(labor: DataFrame, routing: DataFrame) -> DataFrame:
     return (booked.join(steps, ["material", "operation"], "left_anti")
                   .groupBy("material", "operation")
                   .agg(F.count(F.lit(1)).alias("bookings"),
-                       F.coalesce(F.sum(exact("hours_worked")), F.lit(0)).cast("double").alias("hours")))
+                       F.coalesce(F.sum("hours_worked"), F.lit(0.0)).alias("hours")))
 
 
 # Names of the booking checks, in report order.

@@ -74,7 +74,7 @@ def order_hours_stream(spark: SparkSession, bookings: DataFrame, rates: DataFram
     totals = (cleaned.filter(F.col("material").isNotNull() & F.col("work_order").isNotNull())
               .groupBy("material", "work_order")
               .agg(F.count(F.lit(1)).alias("bookings"),
-                   F.coalesce(F.sum(exact("hours_worked")), F.lit(0)).cast("double").alias("hours"),
+                   F.coalesce(F.sum("hours_worked"), F.lit(0.0)).alias("hours"),
                    F.max("row_seq").alias("last_row_seq")))
     changes = f"{output.rstrip('/')}/changes"
 
