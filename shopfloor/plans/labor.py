@@ -44,13 +44,17 @@ def work_order_trends(labor: DataFrame, rates: DataFrame, unique_rates: bool = F
     with the greatest material and then quantity is reported.  The period is
     that of the order's last booking in export order (largest ``row_seq``);
     orders whose period does not parse are left out, and orders without a
-    usable group keep NULL measures.  Everything is two aggregations, so a hot
-    work order or material never sits in one window partition.
+    usable group keep NULL measures.  Everything is aggregation, so a hot work
+    order or material is combined map-side and never sits in one window partition.
     """
     cb = cleaned_bookings(labor, rates, unique_rates)
-    groups = (cb.groupBy("material", "work_order", "operation_qty")
-                .agg(F.coalesce(F.sum("hours_worked"), F.lit(0.0)).alias("hours_worked"),
-                     F.max(F.struct("row_seq", "fiscal_period")).alias("_last")))
+    # The pass over all bookings uses only fixed-width aggregates (hash aggregation);
+    # the choice of the last period is made on the much smaller per-period rows.
+    per_period = (cb.groupBy("material", "work_order", "operation_qty", "fiscal_period")
+                    .agg(F.sum("hours_worked").alias("_hours"), F.max("row_seq").alias("_last_seq")))
+    groups = (per_period.groupBy("material", "work_order", "operation_qty")
+                        .agg(F.coalesce(F.sum("_hours"), F.lit(0.0)).alias("hours_worked"),
+                             F.max(F.struct("_last_seq", "fiscal_period")).alias("_last")))
     hpu = ieee_divide("hours_worked", "operation_qty")
     usable = (F.col("material").isNotNull() & F.col("work_order").isNotNull()
               & F.col("operation_qty").isNotNull() & finite_or_null(hpu).isNotNull())
