@@ -37,6 +37,27 @@ def create_session(master: str | None = None, app_name: str = "shopfloor",
     return builder.getOrCreate()
 
 
+# Target bytes per shuffle partition once adaptive execution has coalesced them.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Shuffle settings for a run over ``input_bytes`` of input on ``cores`` executor cores.
+
+    Starts with enough shuffle partitions for ~256 MB each (at least two waves
+    of tasks) and lets adaptive execution coalesce small ones and split skewed
+    ones; scans are split into 256 MB pieces.
+    """
+    partitions = max(2 * cores, input_bytes // PARTITION_BYTES)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * PARTITION_BYTES),
+    }
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -98,6 +98,19 @@ class JdbcSource:
             props.setdefault("pushDownPredicate", "false")
         return props
 
+    def partitioned_by(self, name: str, column: str, partitions: int) -> "JdbcSource":
+        """Read ``name`` in ``partitions`` parallel ranges of an integer ``column`` (e.g. ``row_seq``).
+
+        The range bounds come from one ``min``/``max`` query, a single row.
+        """
+        quoted = f"`{column}`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else f'"{column}"'
+        bounds = self.spark.read.jdbc(
+            self.url, f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {name}) b",
+            properties=self._read_properties()).first()
+        if bounds is not None and bounds[0] is not None:
+            self.partitioning[name] = (column, int(bounds[0]), int(bounds[1]) + 1, partitions)
+        return self
+
     def table(self, name: str) -> DataFrame:
         props = self._read_properties()
         if name in self.partitioning:

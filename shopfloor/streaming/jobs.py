@@ -145,9 +145,10 @@ class LastVendorTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.version = self._discover_version()
 
-    def _latest_version(self) -> int | None:
-        """Newest version number, from the file listing alone (no data is read)."""
+    def _discover_version(self) -> int | None:
+        """Newest version already stored, from the file listing (read once, no data read)."""
         if "://" not in self.root and not os.path.exists(self.root):
             return None
         files = self.spark.read.parquet(self.root).inputFiles()
@@ -156,11 +157,9 @@ class LastVendorTable:
         return max(found) if found else None
 
     def current(self) -> DataFrame | None:
-        version = self._latest_version()
-        if version is None:
+        if self.version is None:
             return None
-        return (self.spark.read.parquet(self.root).filter(F.col("version") == version)
-                    .select(*VENDOR_COLUMNS))
+        return self.spark.read.parquet(f"{self.root}/version={self.version}").select(*VENDOR_COLUMNS)
 
     def merge(self, arriving: DataFrame) -> DataFrame:
         """Merge rows into the table: a material's row is replaced by a newer one."""
@@ -172,6 +171,7 @@ class LastVendorTable:
         merged = (ordered.groupBy("material")
                          .agg(F.min_by(F.struct("period_key", "vendor", "row_seq"), newest_first).alias("_r"))
                          .select("material", "_r.period_key", "_r.vendor", "_r.row_seq"))
-        version = (self._latest_version() or 0) + 1
+        version = (self.version or 0) + 1
         merged.write.mode("overwrite").parquet(f"{self.root}/version={version}")
+        self.version = version
         return self.current()

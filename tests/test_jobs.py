@@ -108,3 +108,12 @@ def test_period_store_round_trips_and_keeps_leading_zero(spark, odd, scratch):
     assert_same_rows(rows(back), rows(odd.table("purchase_history")), rel=0, abs_=0)
     keys = purchasing.select_period_keys(back, 5)
     assert all(len(k) == 6 for k in keys)
+
+
+def test_partitioned_jdbc_read_returns_every_row_once(spark, odd):
+    url, props = jdbc_settings(spark, database=f"t{uuid.uuid4().hex[:8]}")
+    JdbcStore(url, props).write(odd.table("labor_bookings"), "labor_bookings")
+    source = JdbcSource(spark, url, props).partitioned_by("labor_bookings", "row_seq", 4)
+    df = source.table("labor_bookings")
+    assert df.rdd.getNumPartitions() == 4
+    assert_same_rows(rows(df), rows(odd.table("labor_bookings")), rel=0, abs_=0)
