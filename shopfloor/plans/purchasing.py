@@ -142,22 +142,26 @@ def material_cost_by_period(purchases: DataFrame, frame_parts: DataFrame, exclud
                             periods: int = COST_PERIODS) -> DataFrame:
     """The outlier-free mean price per material for every window of ``periods`` consecutive periods.
 
-    Each price row is copied into the (at most ``periods``) windows that contain
-    its period, so the work grows linearly with the data; the windows are then
-    costed exactly like the material cost snapshot.
+    Each period's price counts are copied into the (at most ``periods``) windows
+    that contain the period, so the work grows linearly with the data; the
+    windows are then costed exactly like the material cost snapshot.  The
+    period ranks come from the distinct period keys, a table bounded by the
+    number of quarters.
     """
     ranks = (period_rows(purchases.select("period_key")).distinct()
              .withColumn("_rank", F.row_number().over(Window.orderBy("year", "period", "period_key"))))
-    rows = (purchases.filter(is_period_key("period_key") & F.col("material").isNotNull())
-                     .withColumn("price", parse_price_exact("price_text"))
-                     .join(F.broadcast(ranks.select("period_key", "_rank")), "period_key"))
-    offsets = F.sequence(F.lit(0), F.lit(periods - 1))
-    windows = (rows.withColumn("_offset", F.explode(offsets))
-                   .withColumn("_window", F.col("_rank") + F.col("_offset"))
-                   .filter(F.col("_window") >= periods))
+    priced = (purchases.filter(is_period_key("period_key") & F.col("material").isNotNull())
+                       .withColumn("price", parse_price_exact("price_text")))
+    # Count repeats per period first, so only distinct prices are copied into windows.
+    counts = (price_counts(priced, ["period_key", "material"])
+              .join(F.broadcast(ranks.select("period_key", "_rank")), "period_key"))
+    windows = (counts.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.lit(periods - 1))))
+                     .withColumn("_window", F.col("_rank") + F.col("_offset"))
+                     .filter(F.col("_window") >= periods))
     window_keys = ranks.select(F.col("_rank").alias("_window"), F.col("period_key").alias("_end_key"))
-    windows = windows.join(F.broadcast(window_keys), "_window")
-    costs = robust_mean(price_counts(windows, ["_end_key", "material"]), ["_end_key", "material"])
+    windows = (windows.join(F.broadcast(window_keys), "_window")
+                      .groupBy("_end_key", "material", "price").agg(F.sum("n").alias("n")))
+    costs = robust_mean(windows, ["_end_key", "material"])
     costs = remove_listed(costs, exclusion_list(frame_parts, excluded_parts))
     return costs.select(F.col("_end_key").alias("period_key"), "material", "cost")
 
