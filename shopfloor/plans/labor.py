@@ -219,22 +219,33 @@ BOOKING_CHECKS = ["material_marker", "material_null", "work_order_marker", "acti
 
 
 def labor_booking_checks(labor: DataFrame) -> DataFrame:
-    """How many raw bookings fail each check the jobs rely on (always all nine rows)."""
-    month = load_month("fiscal_period")
-    tests = {
+    """How many raw bookings fail each check the jobs rely on (always all nine rows).
+
+    Rows are counted per period text first; the period checks then parse each
+    distinct period once.
+    """
+    row_tests = {
         "material_marker": F.col("material") == "#",
         "material_null": F.col("material").isNull(),
         "work_order_marker": F.col("work_order") == "#",
         "activity_marker": F.col("activity_key") == "#",
         "end_date_null": F.col("end_date").isNull(),
-        "period_no_month": month.isNull(),
-        "period_special_month": month.isNotNull() & ~month.between(1, 12),
         "zero_quantity": F.col("operation_qty") == 0,
         "negative_hours": F.col("hours_worked") < 0,
     }
-    counts = labor.agg(*[F.count_if(F.coalesce(tests[name], F.lit(False))).alias(name)
-                         for name in BOOKING_CHECKS])
-    return counts.unpivot([], BOOKING_CHECKS, "check", "rows")
+    per_period = labor.groupBy("fiscal_period").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.coalesce(test, F.lit(False))).alias(name) for name, test in row_tests.items()])
+    month = load_month("fiscal_period")
+    period_tests = {
+        "period_no_month": month.isNull(),
+        "period_special_month": month.isNotNull() & ~month.between(1, 12),
+    }
+    totals = per_period.agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in row_tests],
+        *[F.coalesce(F.sum(F.when(test, F.col("_rows"))), F.lit(0)).alias(name)
+          for name, test in period_tests.items()])
+    return totals.unpivot([], BOOKING_CHECKS, "check", "rows")
 
 
 def labor_period_parsing(labor: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.numbers import exact, exact_mean, round2, round2_exact
+from shopfloor.functions.numbers import exact, exact_ratio, round2, round2_exact
 from shopfloor.functions.periods import load_month, load_year_text, quarter_label
 from shopfloor.operators.cleaning import below_spike, lacks_substring, not_marker
 from shopfloor.operators.sequence import calendar_positions, quarter_order
@@ -26,34 +26,48 @@ UNASSIGNED_MARK = "Not"
 SPIKE_FACTOR = 10.0
 
 
-def accepted_lines(outside: DataFrame, regular_periods: bool = False) -> DataFrame:
-    """Lines with a PO amount, no quality mark and a month; adds ``month`` and ``quarter``.
+def _amount_and_quality(outside: DataFrame) -> DataFrame:
+    return (outside.filter(F.col("po_amount").isNotNull())
+                   .filter(lacks_substring("description", QUALITY_MARK)))
+
+
+def with_quarter(df: DataFrame, regular_periods: bool = False) -> DataFrame:
+    """Add ``month`` and ``quarter`` from ``fiscal_period``; rows without a month go.
 
-    With ``regular_periods`` lines posted to months outside 1-12 go too.
+    With ``regular_periods`` rows posted to months outside 1-12 go too.
     """
-    lines = (outside.filter(F.col("po_amount").isNotNull())
-                    .filter(lacks_substring("description", QUALITY_MARK))
-                    .withColumn("month", load_month("fiscal_period"))
-                    .filter(F.col("month").isNotNull()))
+    df = df.withColumn("month", load_month("fiscal_period")).filter(F.col("month").isNotNull())
     if regular_periods:
-        lines = lines.filter(F.col("month").between(1, 12))
-    return lines.withColumn("quarter", quarter_label("fiscal_period"))
+        df = df.filter(F.col("month").between(1, 12))
+    return df.withColumn("quarter", quarter_label("fiscal_period"))
+
+
+def accepted_lines(outside: DataFrame, regular_periods: bool = False) -> DataFrame:
+    """Lines with a PO amount, no quality mark and a month; adds ``month`` and ``quarter``."""
+    return with_quarter(_amount_and_quality(outside), regular_periods)
 
 
 def operation_means(outside: DataFrame, regular_periods: bool = False) -> DataFrame:
     """Mean PO price per (quarter, material, operation text) with the operation as a number.
 
     ``'0010'`` and ``'10'`` stay separate groups; unassigned operations and
-    groups without a price go.  ``mean_price`` is an exact decimal.
+    groups without a price go.  ``mean_price`` is an exact decimal.  Lines are
+    summed per period text first, so the period parser runs on aggregated rows.
     """
-    lines = accepted_lines(outside, regular_periods)
-    means = (lines.filter(F.col("material").isNotNull() & F.col("operation").isNotNull())
-                  .groupBy("quarter", "material", "operation")
-                  .agg(exact_mean("po_price").alias("mean_price"),
-                       F.count(F.lit(1)).alias("lines")))
-    return (means.filter(F.col("mean_price").isNotNull())
+    lines = (_amount_and_quality(outside)
+             .filter(F.col("material").isNotNull() & F.col("operation").isNotNull()))
+    per_period = (lines.groupBy("fiscal_period", "material", "operation")
+                       .agg(F.sum(exact("po_price")).alias("_total"), F.count("po_price").alias("_priced"),
+                            F.count(F.lit(1)).alias("_lines")))
+    means = (with_quarter(per_period, regular_periods)
+             .groupBy("quarter", "material", "operation")
+             .agg(F.sum("_total").alias("_total"), F.sum("_priced").alias("_priced"),
+                  F.sum("_lines").alias("lines")))
+    return (means.filter(F.col("_priced") > 0)
                  .filter(lacks_substring("operation", UNASSIGNED_MARK))
-                 .withColumn("operation_number", operation_number()))
+                 .withColumn("mean_price", exact_ratio(F.col("_total"), F.col("_priced")))
+                 .withColumn("operation_number", operation_number())
+                 .drop("_total", "_priced"))
 
 
 def outside_operation_prices(outside: DataFrame) -> DataFrame:
@@ -180,37 +194,47 @@ def outside_line_repeats(outside: DataFrame) -> DataFrame:
 
 def outside_line_rejects(outside: DataFrame) -> DataFrame:
     """Outside-order lines per first reason they are left out of the cost trend ('kept' if none)."""
+    flags = (outside.groupBy(
+        "fiscal_period",
+        F.col("po_amount").isNull().alias("_no_amount"),
+        F.coalesce(F.col("description").contains(QUALITY_MARK), F.lit(False)).alias("_quality"),
+        F.coalesce(F.col("operation").contains(UNASSIGNED_MARK), F.lit(False)).alias("_unassigned"),
+        F.col("operation").isNull().alias("_no_operation"))
+        .agg(F.count(F.lit(1)).alias("_lines")))
     month = load_month("fiscal_period")
-    reason = (F.when(F.col("po_amount").isNull(), "no_amount")
-               .when(F.coalesce(F.col("description").contains(QUALITY_MARK), F.lit(False)), "quality")
+    reason = (F.when(F.col("_no_amount"), "no_amount")
+               .when(F.col("_quality"), "quality")
                .when(month.isNull(), "no_month")
                .when(~month.between(1, 12), "special_month")
-               .when(F.coalesce(F.col("operation").contains(UNASSIGNED_MARK), F.lit(False)),
-                     "not_assigned_operation")
-               .when(F.col("operation").isNull(), "no_operation")
+               .when(F.col("_unassigned"), "not_assigned_operation")
+               .when(F.col("_no_operation"), "no_operation")
                .otherwise("kept"))
-    return outside.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("lines"))
+    return flags.groupBy(reason.alias("reason")).agg(F.sum("_lines").alias("lines"))
 
 
 def unrouted_outside_operations(outside: DataFrame, routing: DataFrame) -> DataFrame:
     """Outside operations bought for a material whose routing has no such outside step."""
-    lines = (accepted_lines(outside)
+    lines = (_amount_and_quality(outside)
              .filter(F.col("material").isNotNull() & (F.col("material") != "#"))
              .filter(F.col("operation").isNotNull() & lacks_substring("operation", UNASSIGNED_MARK))
+             .groupBy("fiscal_period", "material", "operation")
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum(exact("po_amount")).alias("spend")))
+    lines = (with_quarter(lines)
              .withColumn("operation", operation_number())
              .filter(F.col("operation").isNotNull()))
     steps = outside_steps(routing).distinct()
     return (lines.join(steps, ["material", "operation"], "left_anti")
                  .groupBy("material", "operation")
-                 .agg(F.count(F.lit(1)).alias("lines"),
-                      round2_exact(F.sum(exact("po_amount"))).alias("spend")))
+                 .agg(F.sum("lines").alias("lines"), round2_exact(F.sum("spend")).alias("spend")))
 
 
 def outside_spend_by_vendor(outside: DataFrame) -> DataFrame:
     """Outside-service spend per vendor and quarter on the lines the cost trend accepts."""
     material = F.when(F.col("material") != "#", F.col("material"))
-    return (accepted_lines(outside)
+    per_period = (_amount_and_quality(outside)
+                  .groupBy("fiscal_period", "vendor", material.alias("material"))
+                  .agg(F.count(F.lit(1)).alias("lines"), F.sum(exact("po_amount")).alias("spend")))
+    return (with_quarter(per_period)
             .groupBy("quarter", "vendor")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 round2_exact(F.sum(exact("po_amount"))).alias("spend"),
-                 F.count_distinct(material).alias("materials")))
+            .agg(F.sum("lines").alias("lines"), round2_exact(F.sum("spend")).alias("spend"),
+                 F.count_distinct("material").alias("materials")))
