@@ -31,15 +31,20 @@ def _amount_and_quality(outside: DataFrame) -> DataFrame:
                    .filter(lacks_substring("description", QUALITY_MARK)))
 
 
-def with_quarter(df: DataFrame, regular_periods: bool = False) -> DataFrame:
+def with_quarter(df: DataFrame, regular_periods: bool = False, rows: str | None = None) -> DataFrame:
     """Add ``month`` and ``quarter`` from ``fiscal_period``; rows without a month go.
 
-    With ``regular_periods`` rows posted to months outside 1-12 go too.
+    With ``regular_periods`` rows posted to months outside 1-12 go too.  On
+    aggregated input, ``rows`` names its row-count column; the filter then reads
+    it as well, which keeps the period parser above the aggregation.
     """
-    df = df.withColumn("month", load_month("fiscal_period")).filter(F.col("month").isNotNull())
+    df = df.withColumn("month", load_month("fiscal_period"))
+    keep = F.col("month").isNotNull()
     if regular_periods:
-        df = df.filter(F.col("month").between(1, 12))
-    return df.withColumn("quarter", quarter_label("fiscal_period"))
+        keep = keep & F.col("month").between(1, 12)
+    if rows is not None:
+        keep = F.when(F.col(rows) > 0, keep)
+    return df.filter(keep).withColumn("quarter", quarter_label("fiscal_period"))
 
 
 def accepted_lines(outside: DataFrame, regular_periods: bool = False) -> DataFrame:
@@ -59,7 +64,7 @@ def operation_means(outside: DataFrame, regular_periods: bool = False) -> DataFr
     per_period = (lines.groupBy("fiscal_period", "material", "operation")
                        .agg(F.sum(exact("po_price")).alias("_total"), F.count("po_price").alias("_priced"),
                             F.count(F.lit(1)).alias("_lines")))
-    means = (with_quarter(per_period, regular_periods)
+    means = (with_quarter(per_period, regular_periods, rows="_lines")
              .groupBy("quarter", "material", "operation")
              .agg(F.sum("_total").alias("_total"), F.sum("_priced").alias("_priced"),
                   F.sum("_lines").alias("lines")))
@@ -219,7 +224,7 @@ def unrouted_outside_operations(outside: DataFrame, routing: DataFrame) -> DataF
              .filter(F.col("operation").isNotNull() & lacks_substring("operation", UNASSIGNED_MARK))
              .groupBy("fiscal_period", "material", "operation")
              .agg(F.count(F.lit(1)).alias("lines"), F.sum(exact("po_amount")).alias("spend")))
-    lines = (with_quarter(lines)
+    lines = (with_quarter(lines, rows="lines")
              .withColumn("operation", operation_number())
              .filter(F.col("operation").isNotNull()))
     steps = outside_steps(routing).distinct()
@@ -234,7 +239,7 @@ def outside_spend_by_vendor(outside: DataFrame) -> DataFrame:
     per_period = (_amount_and_quality(outside)
                   .groupBy("fiscal_period", "vendor", material.alias("material"))
                   .agg(F.count(F.lit(1)).alias("lines"), F.sum(exact("po_amount")).alias("spend")))
-    return (with_quarter(per_period)
+    return (with_quarter(per_period, rows="lines")
             .groupBy("quarter", "vendor")
             .agg(F.sum("lines").alias("lines"), round2_exact(F.sum("spend")).alias("spend"),
                  F.count_distinct("material").alias("materials")))
