@@ -54,13 +54,14 @@ def quarter_of_month(month: Column) -> Column:
                   F.concat(F.lit("Q"), F.ceil(month / F.lit(3)).cast("string"))).otherwise(F.lit("nan"))
 
 
-def quarter_label(period_text: Column | str) -> Column:
+def quarter_label(period_text: Column | str, month: Column | None = None) -> Column:
     """``'Q2 23'`` from an outside-order period such as ``'05/2023'``.
 
     A month outside 1-12 gives ``'nan 23'`` and a missing year ``'Q2 nan'``; a
-    period without a month gives NULL.
+    period without a month gives NULL.  ``month`` may pass the already parsed
+    month so the text is not parsed twice.
     """
-    month = load_month(period_text)
+    month = load_month(period_text) if month is None else month
     year = F.coalesce(load_year_text(period_text), F.lit("nan"))
     return F.when(month.isNotNull(), F.concat(quarter_of_month(month), F.lit(" "), year))
 

@@ -44,7 +44,7 @@ def with_quarter(df: DataFrame, regular_periods: bool = False, rows: str | None
         keep = keep & F.col("month").between(1, 12)
     if rows is not None:
         keep = F.when(F.col(rows) > 0, keep)
-    return df.filter(keep).withColumn("quarter", quarter_label("fiscal_period"))
+    return df.filter(keep).withColumn("quarter", quarter_label("fiscal_period", F.col("month")))
 
 
 def accepted_lines(outside: DataFrame, regular_periods: bool = False) -> DataFrame:
@@ -170,9 +170,9 @@ def outside_cost_spikes(outside: DataFrame, routing: DataFrame, calendar: DataFr
 def outside_period_labels(outside: DataFrame) -> DataFrame:
     """How each distinct outside-order period text parses into month, year and quarter."""
     periods = outside.select("fiscal_period").distinct()
-    return periods.select("fiscal_period", load_month("fiscal_period").alias("month"),
-                          load_year_text("fiscal_period").alias("year_text"),
-                          quarter_label("fiscal_period").alias("quarter_label"))
+    parsed = periods.withColumn("month", load_month("fiscal_period"))
+    return parsed.select("fiscal_period", "month", load_year_text("fiscal_period").alias("year_text"),
+                         quarter_label("fiscal_period", F.col("month")).alias("quarter_label"))
 
 
 def calendar_quarter_order(calendar: DataFrame) -> DataFrame:
