@@ -9,11 +9,12 @@ with a single quarter is forecast at that quarter's price.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numbers import parse_price_exact
 from shopfloor.operators.outliers import price_counts, quartiles
+from shopfloor.operators.trend import linear_forecast
 from shopfloor.plans.purchasing import price_triples
 
 # Quarters of history the trend line is fitted to.
@@ -32,21 +33,12 @@ def quarterly_prices(purchases: DataFrame) -> DataFrame:
 
 def purchase_price_forecast(purchases: DataFrame, fit_quarters: int = FIT_QUARTERS) -> DataFrame:
     """Forecast of each material's price for the quarter after its latest recorded quarter."""
-    q = quarterly_prices(purchases)
-    recent = q.withColumn("_age", F.row_number().over(
-        Window.partitionBy("material").orderBy(F.desc("t")))).filter(F.col("_age") <= fit_quarters)
-    fit = (recent.groupBy("material")
-                 .agg(F.count(F.lit(1)).alias("quarters"),
-                      F.regr_slope("price", "t").alias("slope"),
-                      F.regr_intercept("price", "t").alias("intercept"),
-                      F.max_by(F.struct("period_key", "price"), "t").alias("_last"),
-                      F.max("t").alias("_t")))
-    next_t = F.col("_t") + 1
+    fit = linear_forecast(quarterly_prices(purchases), ["material"], "t", "price", fit_quarters,
+                          carry=["period_key"])
+    next_t = F.col("last_t") + 1
     next_year = F.floor(next_t / QUARTERS_PER_YEAR).cast("int")
     next_period = (next_t % QUARTERS_PER_YEAR + 1).cast("int")
-    line = F.col("intercept") + F.col("slope") * next_t
-    forecast = F.when(F.col("slope").isNotNull(), line).otherwise(F.col("_last.price"))
-    return fit.select("material", F.col("_last.period_key").alias("last_period_key"),
+    return fit.select("material", F.col("period_key").alias("last_period_key"),
                       F.format_string("%02d%04d", next_period, next_year).alias("forecast_period_key"),
-                      F.col("_last.price").alias("last_price"), forecast.alias("forecast_price"),
-                      "quarters", "slope")
+                      F.col("last_value").alias("last_price"), F.col("forecast").alias("forecast_price"),
+                      F.col("points").alias("quarters"), "slope")

@@ -14,6 +14,7 @@ from shopfloor.functions.numbers import exact, exact_ratio, round2, round2_exact
 from shopfloor.functions.periods import load_month, load_year_text, quarter_label
 from shopfloor.operators.cleaning import below_spike, lacks_substring, not_marker
 from shopfloor.operators.sequence import calendar_positions, quarter_order
+from shopfloor.operators.trend import linear_forecast
 from shopfloor.plans.labor import operation_number
 
 # Activity keys of outside (vendor) routing steps start with this prefix.
@@ -243,3 +244,25 @@ def outside_spend_by_vendor(outside: DataFrame) -> DataFrame:
             .groupBy("quarter", "vendor")
             .agg(F.sum("lines").alias("lines"), round2_exact(F.sum("spend")).alias("spend"),
                  F.count_distinct("material").alias("materials")))
+
+
+# Quarters of cost history the outside-cost trend line is fitted to.
+FORECAST_QUARTERS = 8
+
+
+def outside_cost_forecast(outside: DataFrame, routing: DataFrame, calendar: DataFrame,
+                          fit_quarters: int = FORECAST_QUARTERS) -> DataFrame:
+    """Next-quarter outside-service cost per material, for quotes ahead of a purchase order.
+
+    A least-squares line through the material's newest quarterly costs (quarters
+    the calendar lists, indexed by its first month) is extended one quarter; a
+    material with one quarter is forecast at that cost.
+    """
+    trend = _ordered_trend(outside, routing, calendar).filter(F.col("first_year").isNotNull())
+    indexed = trend.withColumn("t", F.col("first_year") * 4 + F.floor((F.col("first_month") - 1) / 3))
+    fit = linear_forecast(indexed, ["material"], "t", "cost", fit_quarters, carry=["quarter"])
+    next_t = F.col("last_t") + 1
+    label = F.format_string("Q%d %02d", (next_t % 4 + 1).cast("int"), (F.floor(next_t / 4) % 100).cast("int"))
+    return fit.select("material", F.col("quarter").alias("last_quarter"), label.alias("forecast_quarter"),
+                      F.col("last_value").alias("last_cost"), F.col("forecast").alias("forecast_cost"),
+                      F.col("points").alias("quarters"), "slope")

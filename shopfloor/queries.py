@@ -195,6 +195,11 @@ def outside_cost_spikes(spark: SparkSession, root: str) -> DataFrame:
     return outside.outside_cost_spikes(t.outside_orders, t.routing_steps, t.fiscal_calendar)
 
 
+def outside_cost_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = _Tables(spark, root)
+    return outside.outside_cost_forecast(t.outside_orders, t.routing_steps, t.fiscal_calendar)
+
+
 def outside_operation_prices(spark: SparkSession, root: str) -> DataFrame:
     return outside.outside_operation_prices(_Tables(spark, root).outside_orders)
 

@@ -188,3 +188,35 @@ def test_forecast_agrees_with_numpy_on_the_test_tables(spark):
             slope, intercept = np.polyfit(t, y, 1)
             expected = intercept + slope * (t.max() + 1)
         assert math.isclose(r.forecast_price, expected, rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_outside_cost_forecast_agrees_with_numpy(spark):
+    from shopfloor.operators.sequence import calendar_positions
+    from shopfloor.plans import outside
+    from shopfloor.sources.tables import ParquetSource
+
+    src = ParquetSource(spark, data_dir(SCALE))
+    orders, routing, calendar = (src.table("outside_orders"), src.table("routing_steps"),
+                                 src.table("fiscal_calendar"))
+    first = {r.quarter: (r.first_year, r.first_month) for r in calendar_positions(calendar).collect()}
+    series = {}
+    for r in outside.outside_cost_trend(orders, routing, calendar).collect():
+        if r.quarter in first:
+            y, m = first[r.quarter]
+            series.setdefault(r.material, []).append((y * 4 + (m - 1) // 3, r.cost, r.quarter))
+    got = {r.material: r for r in outside.outside_cost_forecast(orders, routing, calendar).collect()}
+    assert set(got) == set(series)
+    for material, points in series.items():
+        points = sorted(points)[-outside.FORECAST_QUARTERS:]
+        t = np.array([p[0] for p in points], dtype=float)
+        y = np.array([p[1] for p in points], dtype=float)
+        if len(points) == 1:
+            expected = y[-1]
+        else:
+            slope, intercept = np.polyfit(t, y, 1)
+            expected = intercept + slope * (t[-1] + 1)
+        row = got[material]
+        assert row.last_quarter == points[-1][2]
+        assert math.isclose(row.forecast_cost, expected, rel_tol=1e-6, abs_tol=1e-6)
+        nxt = int(t[-1]) + 1
+        assert row.forecast_quarter == f"Q{nxt % 4 + 1} {(nxt // 4) % 100:02d}"
