@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopfloor.functions.numbers import exact
 from shopfloor.functions.periods import is_period_key
@@ -156,16 +157,17 @@ class LastVendorTable:
                  if part.startswith("version=")]
         return max(found) if found else None
 
-    def current(self) -> DataFrame | None:
+    def current(self) -> DataFrame:
+        """The newest version of the table (empty before the first merge)."""
         if self.version is None:
-            return None
+            schema = StructType([SCHEMAS["vendor_history"][c] for c in VENDOR_COLUMNS])
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(f"{self.root}/version={self.version}").select(*VENDOR_COLUMNS)
 
     def merge(self, arriving: DataFrame) -> DataFrame:
         """Merge rows into the table: a material's row is replaced by a newer one."""
         rows = arriving.filter(is_period_key("period_key")).select(*VENDOR_COLUMNS)
-        current = self.current()
-        both = rows if current is None else current.unionByName(rows)
+        both = self.current().unionByName(rows)
         ordered = with_period_order(both)
         newest_first = F.struct(F.negative("year"), F.negative("period"), F.col("row_seq"))
         merged = (ordered.groupBy("material")
