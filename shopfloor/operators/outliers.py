@@ -1,11 +1,13 @@
 """Exact quartiles and interquartile-range fences per group.
 
 Prices are first counted per ``(group, price)``, so map-side aggregation
-shrinks a hot material to its distinct prices before anything is shuffled, and
-the exact ``percentile`` aggregate then weighs each distinct price by its
-count.  Quartiles and fences are computed in cents: for prices with at most two
-decimals every quartile, IQR and fence is then an exact binary fraction, so a
-price sitting exactly on a fence is never misjudged by rounding.
+shrinks a hot material to its distinct prices before anything is shuffled.
+The order statistics are then found from running counts over the sorted
+distinct prices (a window that spills to disk) and picked out with plain
+aggregates, so no group's values are ever held in memory at once.  Quartiles
+and fences are computed in cents: for prices with at most two decimals every
+quartile, IQR and fence is then an exact binary fraction, so a price sitting
+exactly on a fence is never misjudged by rounding.
 """
 
 from __future__ import annotations
@@ -30,18 +32,61 @@ def _cents(price: str) -> F.Column:
     return (F.col(price) * F.lit(100)).cast("double")
 
 
+def _ranked(counts: DataFrame, groups: Sequence[str], price: str) -> DataFrame:
+    """Counts with ``_cents``, ``_upto`` (rows up to this price) and ``_total`` per group.
+
+    A sort-based window over the group's distinct prices: it spills to disk, so
+    a group with many distinct prices never has to fit in memory.
+    """
+    df = counts.withColumn("_cents", _cents(price))
+    upto = Window.partitionBy(*groups).orderBy("_cents").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return df.select("*", F.sum("n").over(upto).alias("_upto"),
+                     F.sum("n").over(_whole_group(groups)).alias("_total"))
+
+
+def _whole_group(groups: Sequence[str]) -> Window:
+    """The whole group in price order: the running count's sort serves every window."""
+    return (Window.partitionBy(*groups).orderBy("_cents")
+                  .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+
+def _order_statistic(rank: F.Column) -> F.Column:
+    """Aggregate: the price (in cents) at a 0-based rank, from ``_ranked`` rows."""
+    covers = (rank >= F.col("_upto") - F.col("n")) & (rank < F.col("_upto"))
+    return F.max(F.when(covers, F.col("_cents")))
+
+
+def _percentile_columns(ranked: DataFrame, groups: Sequence[str], fractions: Sequence[float]) -> DataFrame:
+    """Per group: ``_total`` and ``_q<i>`` (cents), linear between the two nearest order statistics."""
+    total = F.col("_total")
+    aggs = [F.max("_total").alias("_t")]
+    for i, f in enumerate(fractions):
+        pos = (total - 1) * F.lit(f)
+        aggs += [_order_statistic(F.floor(pos)).alias(f"_lo{i}"), _order_statistic(F.ceil(pos)).alias(f"_hi{i}")]
+    per_group = ranked.groupBy(*groups).agg(*aggs)
+    for i, f in enumerate(fractions):
+        pos = (F.col("_t") - 1) * F.lit(f)
+        frac = pos - F.floor(pos)
+        per_group = per_group.withColumn(
+            f"_q{i}", F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * frac)
+    return per_group.drop(*[f"_lo{i}" for i in range(len(fractions))],
+                          *[f"_hi{i}" for i in range(len(fractions))])
+
+
 def quartiles(counts: DataFrame, groups: Sequence[str], price: str = "price",
               fractions: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Linearly interpolated percentiles per group from ``price_counts`` output.
 
-    Returns ``groups``, ``prices`` (the count) and one column per fraction,
-    named ``p25``, ``p50`` and so on.
+    For ``n`` prices and fraction ``p`` the percentile sits at 0-based position
+    ``p (n - 1)`` between the two nearest order statistics.  Returns ``groups``,
+    ``prices`` (the count) and one column per fraction, named ``p25``, ``p50``
+    and so on.
     """
-    pct = F.percentile(_cents(price), list(fractions), F.col("n"))
-    out = counts.groupBy(*groups).agg(F.sum("n").alias("prices"), pct.alias("_q"))
-    cols = [F.col("_q")[i] / F.lit(100.0) for i in range(len(fractions))]
-    return out.select(*groups, "prices",
-                      *[c.alias(f"p{int(round(f * 100))}") for c, f in zip(cols, fractions)])
+    per_group = _percentile_columns(_ranked(counts, groups, price), groups, fractions)
+    return per_group.select(*groups, F.col("_t").alias("prices"),
+                            *[(F.col(f"_q{i}") / F.lit(100.0)).alias(f"p{int(round(f * 100))}")
+                              for i, f in enumerate(fractions)])
 
 
 def with_fences(counts: DataFrame, groups: Sequence[str], price: str = "price",
@@ -49,20 +94,29 @@ def with_fences(counts: DataFrame, groups: Sequence[str], price: str = "price",
     """Add ``lower_fence``, ``upper_fence`` and ``keep`` to ``price_counts`` output.
 
     ``keep`` is true for prices from ``q1 - factor*IQR`` to ``q3 + factor*IQR``
-    inclusive.  The quartiles are a window aggregate over the group, so the
-    rows are shuffled once, by group, and the kept rows are already in place
-    for a following ``groupBy(groups)``.
+    inclusive.  The quartiles are window aggregates over the group, so the
+    counts are shuffled once, by group, sorted once, and a following
+    ``groupBy(groups)`` reuses that partitioning.
     """
-    pct = F.percentile(_cents(price), [0.25, 0.75], F.col("n")).over(Window.partitionBy(*groups))
-    df = counts.withColumn("_q", pct)
-    q1, q3 = F.col("_q")[0], F.col("_q")[1]
+    whole = _whole_group(groups)
+    df = _ranked(counts, groups, price)
+    statistics, quartile = [], {}
+    for name, f in (("q1", 0.25), ("q3", 0.75)):
+        pos = (F.col("_total") - 1) * F.lit(f)
+        statistics += [_order_statistic(F.floor(pos)).over(whole).alias(f"_{name}_lo"),
+                       _order_statistic(F.ceil(pos)).over(whole).alias(f"_{name}_hi")]
+        quartile[name] = (F.col(f"_{name}_lo")
+                          + (F.col(f"_{name}_hi") - F.col(f"_{name}_lo")) * (pos - F.floor(pos)))
+    df = df.select("*", *statistics)
+    q1, q3 = quartile["q1"], quartile["q3"]
     lower = q1 - F.lit(factor) * (q3 - q1)
     upper = q3 + F.lit(factor) * (q3 - q1)
-    cents = _cents(price)
-    return (df.withColumn("keep", (cents >= lower) & (cents <= upper))
-              .withColumn("lower_fence", lower / F.lit(100.0))
-              .withColumn("upper_fence", upper / F.lit(100.0))
-              .drop("_q"))
+    return (df.withColumn("_lower", lower).withColumn("_upper", upper)
+              .withColumn("keep", (F.col("_cents") >= F.col("_lower")) & (F.col("_cents") <= F.col("_upper")))
+              .withColumn("lower_fence", F.col("_lower") / F.lit(100.0))
+              .withColumn("upper_fence", F.col("_upper") / F.lit(100.0))
+              .drop("_cents", "_upto", "_total", "_lower", "_upper",
+                    "_q1_lo", "_q1_hi", "_q3_lo", "_q3_hi"))
 
 
 def robust_mean(counts: DataFrame, groups: Sequence[str], price: str = "price",
