@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopfloor.functions.numbers import exact
 from shopfloor.functions.periods import is_period_key
 from shopfloor.operators.sequence import with_period_order
 from shopfloor.plans import labor as labor_plans
@@ -48,16 +47,16 @@ def work_center_load_stream(spark: SparkSession, bookings: DataFrame, rates: Dat
                             output: str, checkpoint: str) -> DataFrame:
     """Keep the monthly work-center load current while bookings arrive.
 
-    The stateful aggregate holds one exact sum per (month, work center), a
-    table bounded by months times work centers; after each batch the whole
-    load table is rebuilt from it and replaces the result.
+    The stateful aggregate holds one exact sum per (period text, work center),
+    a table bounded by periods times work centers; after each batch the periods
+    are parsed and the whole load table is rebuilt from it and replaces the
+    result.
     """
-    sums = (load.load_rows(bookings)
-            .groupBy("year_text", "month_text", "month_label", "work_center")
-            .agg(F.coalesce(F.sum(exact("hours_worked")), F.lit(0)).alias("hours")))
+    sums = load.booked_by_period(bookings, "hours_worked")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        load.load_from_monthly(batch, rates).write.mode("overwrite").parquet(output)
+        monthly = load.monthly_from_periods(batch)
+        load.load_from_monthly(monthly, rates).write.mode("overwrite").parquet(output)
 
     _run(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     return spark.read.parquet(output)
