@@ -206,10 +206,11 @@ def unrouted_bookings(labor: DataFrame, routing: DataFrame) -> DataFrame:
               .filter(F.coalesce(F.col("operation").rlike("^[0-9]+$"), F.lit(False)))
               .withColumn("operation", F.col("operation").try_cast("long")))
     steps = routing.select("material", "operation").distinct()
-    return (booked.join(steps, ["material", "operation"], "left_anti")
-                  .groupBy("material", "operation")
-                  .agg(F.count(F.lit(1)).alias("bookings"),
-                       F.coalesce(F.sum("hours_worked"), F.lit(0.0)).alias("hours")))
+    # Aggregate first: the anti join then sees one row per booked pair, not every booking.
+    pairs = (booked.groupBy("material", "operation")
+                   .agg(F.count(F.lit(1)).alias("bookings"),
+                        F.coalesce(F.sum("hours_worked"), F.lit(0.0)).alias("hours")))
+    return pairs.join(steps, ["material", "operation"], "left_anti")
 
 
 # Names of the booking checks, in report order.
