@@ -172,7 +172,7 @@ def last_vendor(vendors: DataFrame, purchases: DataFrame, frame_parts: DataFrame
     """Vendor of each material's most recent purchase within a window of purchase periods.
 
     ``window='oldest'`` takes the ten oldest periods of the purchase history
-    (the selection the original job makes); ``'newest'`` the ten newest.  Fails
+    (the report's established selection); ``'newest'`` the ten newest.  Fails
     when a selected period has no vendor rows.
     """
     if window not in ("oldest", "newest"):
