@@ -117,3 +117,12 @@ def test_partitioned_jdbc_read_returns_every_row_once(spark, odd):
     df = source.table("labor_bookings")
     assert df.rdd.getNumPartitions() == 4
     assert_same_rows(rows(df), rows(odd.table("labor_bookings")), rel=0, abs_=0)
+
+
+def test_database_round_trip_keeps_null_text_and_repeats(spark, odd):
+    url, props = jdbc_settings(spark, database=f"t{uuid.uuid4().hex[:8]}")
+    store = JdbcStore(url, props)
+    store.write(odd.table("outside_orders"), "outside_orders")
+    back = JdbcSource(spark, url, props).table("outside_orders")
+    assert back.filter(F.col("vendor").isNull() | F.col("operation").isNull()).count() > 0
+    assert_same_rows(rows(back), rows(odd.table("outside_orders")), rel=0, abs_=0)
