@@ -24,10 +24,14 @@ log = logging.getLogger(__name__)
 
 
 class Source(Protocol):
+    """Anything that hands out input tables by name (Parquet folder, database)."""
+
     def table(self, name: str) -> DataFrame: ...
 
 
 class Store(Protocol):
+    """Anything that replaces and reads back output tables by name."""
+
     def write(self, df: DataFrame, name: str) -> str: ...
 
     def read(self, spark: SparkSession, name: str) -> DataFrame: ...

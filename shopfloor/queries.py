@@ -30,104 +30,126 @@ class _Tables:
 # Labor hours ---------------------------------------------------------------
 
 def work_order_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Actual hours per unit for each work order, with the order's fiscal period."""
     t = _Tables(spark, root)
     return labor.work_order_trends(t.labor_bookings, t.burden_rates)
 
 
 def work_order_trends_unique_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Work-order trends with each booking counted at most once against repeated rate rows."""
     t = _Tables(spark, root)
     return labor.work_order_trends(t.labor_bookings, t.burden_rates, unique_rates=True)
 
 
 def planned_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Planned hours per unit for each routed material, overhead steps skipped."""
     t = _Tables(spark, root)
     return labor.planned_hours(t.routing_steps, t.labor_bookings, t.burden_rates)
 
 
 def planned_hours_unique_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Planned hours with each booking and routing step counted at most once against rates."""
     t = _Tables(spark, root)
     return labor.planned_hours(t.routing_steps, t.labor_bookings, t.burden_rates, unique_rates=True)
 
 
 def planned_vs_actual_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Each material's planned hours per unit beside the mean actual hours per unit of its orders."""
     t = _Tables(spark, root)
     return labor.planned_vs_actual_hours(t.routing_steps, t.labor_bookings, t.burden_rates)
 
 
 def step_hours_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Planned against actual hours per unit for each (material, operation) routing step."""
     t = _Tables(spark, root)
     return labor.step_hours_variance(t.routing_steps, t.labor_bookings, t.burden_rates)
 
 
 def material_hours_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Mean actual hours per unit per material and fiscal month, from the work-order trends."""
     t = _Tables(spark, root)
     return labor.material_hours_trend(t.labor_bookings, t.burden_rates)
 
 
 def rated_labor_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every booking paired with its burden-rate rows, zero-rate (overhead) pairs removed."""
     t = _Tables(spark, root)
     return labor.rated_labor_rows(t.labor_bookings, t.burden_rates)
 
 
 def order_last_booking(spark: SparkSession, root: str) -> DataFrame:
+    """Each work order's last booking in export order (largest ``row_seq``)."""
     return labor.order_last_booking(_Tables(spark, root).labor_bookings)
 
 
 def work_order_quantity_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Work orders booked with two or more different operation quantities."""
     return labor.work_order_quantity_conflicts(_Tables(spark, root).labor_bookings)
 
 
 def work_order_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """Whole days from a work order's first to its last booking end, over all its bookings."""
     return labor.work_order_lead_time(_Tables(spark, root).labor_bookings)
 
 
 def unrouted_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Booked (material, operation) pairs that no routing step lists, with their hours."""
     t = _Tables(spark, root)
     return labor.unrouted_bookings(t.labor_bookings, t.routing_steps)
 
 
 def labor_booking_checks(spark: SparkSession, root: str) -> DataFrame:
+    """How many raw bookings fail each check the jobs rely on (always all nine rows)."""
     return labor.labor_booking_checks(_Tables(spark, root).labor_bookings)
 
 
 def labor_period_parsing(spark: SparkSession, root: str) -> DataFrame:
+    """How the trend parser and the load parser read each distinct labor period text."""
     return labor.labor_period_parsing(_Tables(spark, root).labor_bookings)
 
 
 def routing_step_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """(material, operation) routing steps listed more than once."""
     return labor.routing_step_repeats(_Tables(spark, root).routing_steps)
 
 
 def burden_rate_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Activity keys listed more than once in the burden rates, with the spread of their rates."""
     return labor.burden_rate_conflicts(_Tables(spark, root).burden_rates)
 
 
 # Process and wait days -----------------------------------------------------
 
 def process_days(spark: SparkSession, root: str) -> DataFrame:
+    """Typical process and wait days per routing step, from the last ``days`` days of bookings."""
     t = _Tables(spark, root)
     return process.process_days(t.labor_bookings, t.routing_steps)
 
 
 def process_days_unique_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Process and wait days with repeated routing entries reported once."""
     t = _Tables(spark, root)
     return process.process_days(t.labor_bookings, t.routing_steps, unique_steps=True)
 
 
 def order_step_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per (material, work order, activity key, operation): first and last end, process and wait days."""
     return process.order_step_days(_Tables(spark, root).labor_bookings)
 
 
 def recent_labor_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Usable bookings inside the 210-day window, with the cutoff."""
     return process.recent_labor_bookings(_Tables(spark, root).labor_bookings).select(
         "row_seq", "end_date", "cutoff")
 
 
 def process_wait_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The averages in long form, one row per measure, before matching to routing."""
     return process.process_wait_rows(_Tables(spark, root).labor_bookings)
 
 
 def material_lead_days(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of typical process and wait days over each material's routed steps."""
     t = _Tables(spark, root)
     return process.material_lead_days(t.labor_bookings, t.routing_steps)
 
@@ -135,188 +157,227 @@ def material_lead_days(spark: SparkSession, root: str) -> DataFrame:
 # Work-center load ----------------------------------------------------------
 
 def work_center_load(spark: SparkSession, root: str) -> DataFrame:
+    """Hours booked per work center and fiscal month, beside its average monthly hours."""
     t = _Tables(spark, root)
     return load.work_center_load(t.labor_bookings, t.burden_rates)
 
 
 def work_center_load_unique_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly work-center load, each work center once however many rates it lists."""
     t = _Tables(spark, root)
     return load.work_center_load(t.labor_bookings, t.burden_rates, unique_rates=True)
 
 
 def work_center_load_change(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month change in hours per work center, over the months it has."""
     return load.work_center_load_change(_Tables(spark, root).labor_bookings)
 
 
 def busiest_work_centers(spark: SparkSession, root: str) -> DataFrame:
+    """The ``top`` work centers by booked hours in each fiscal month."""
     return load.busiest_work_centers(_Tables(spark, root).labor_bookings)
 
 
 def work_center_monthly_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Hours, labor cost and overhead cost booked per work center and fiscal month."""
     return load.work_center_monthly_cost(_Tables(spark, root).labor_bookings)
 
 
 def booking_hours_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of hours per booking for each work center."""
     return load.booking_hours_percentiles_approx(_Tables(spark, root).labor_bookings)
 
 
 # Outside services ----------------------------------------------------------
 
 def outside_cost_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly outside-service cost per material with the change from its previous quarter."""
     t = _Tables(spark, root)
     return outside.outside_cost_trend(t.outside_orders, t.routing_steps, t.fiscal_calendar)
 
 
 def outside_cost_trend_unique_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly outside cost trend with repeated routing entries counted once."""
     t = _Tables(spark, root)
     return outside.outside_cost_trend(t.outside_orders, t.routing_steps, t.fiscal_calendar,
                                       unique_steps=True)
 
 
 def outside_cost_trend_regular_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly outside cost trend without lines posted to months outside 1-12."""
     t = _Tables(spark, root)
     return outside.outside_cost_trend(t.outside_orders, t.routing_steps, t.fiscal_calendar,
                                       regular_periods=True)
 
 
 def outside_cost_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest outside cost per material for quoting, rejecting tenfold jumps."""
     t = _Tables(spark, root)
     return outside.outside_cost_latest(t.outside_orders, t.routing_steps, t.fiscal_calendar)
 
 
 def outside_cost_latest_circular(spark: SparkSession, root: str) -> DataFrame:
+    """Latest plausible outside cost, a material's first quarter checked against its last."""
     t = _Tables(spark, root)
     return outside.outside_cost_latest(t.outside_orders, t.routing_steps, t.fiscal_calendar,
                                        baseline="circular")
 
 
 def outside_cost_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Trend rows rejected as spikes: at least ``spike_factor`` times the previous quarter."""
     t = _Tables(spark, root)
     return outside.outside_cost_spikes(t.outside_orders, t.routing_steps, t.fiscal_calendar)
 
 
 def outside_cost_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-quarter outside-service cost per material, for quotes ahead of a purchase order."""
     t = _Tables(spark, root)
     return outside.outside_cost_forecast(t.outside_orders, t.routing_steps, t.fiscal_calendar)
 
 
 def outside_operation_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The mean outside-service price per quarter, material and operation text."""
     return outside.outside_operation_prices(_Tables(spark, root).outside_orders)
 
 
 def outside_period_labels(spark: SparkSession, root: str) -> DataFrame:
+    """How each distinct outside-order period text parses into month, year and quarter."""
     return outside.outside_period_labels(_Tables(spark, root).outside_orders)
 
 
 def calendar_quarter_order(spark: SparkSession, root: str) -> DataFrame:
+    """Quarter labels of the fiscal calendar in the order of the first month each covers."""
     return outside.calendar_quarter_order(_Tables(spark, root).fiscal_calendar)
 
 
 def outside_line_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase-order lines that occur more than once, identical in every column."""
     return outside.outside_line_repeats(_Tables(spark, root).outside_orders)
 
 
 def outside_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Outside-order lines per first reason they are left out of the cost trend ('kept' if none)."""
     return outside.outside_line_rejects(_Tables(spark, root).outside_orders)
 
 
 def unrouted_outside_operations(spark: SparkSession, root: str) -> DataFrame:
+    """Outside operations bought for a material whose routing has no such outside step."""
     t = _Tables(spark, root)
     return outside.unrouted_outside_operations(t.outside_orders, t.routing_steps)
 
 
 def outside_spend_by_vendor(spark: SparkSession, root: str) -> DataFrame:
+    """Outside-service spend per vendor and quarter on the lines the cost trend accepts."""
     return outside.outside_spend_by_vendor(_Tables(spark, root).outside_orders)
 
 
 # Purchasing ----------------------------------------------------------------
 
 def purchase_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Price history per material, each price compared with the material's next (or previous) price."""
     return purchasing.purchase_price_trend(_Tables(spark, root).purchase_history)
 
 
 def purchase_price_trend_previous(spark: SparkSession, root: str) -> DataFrame:
+    """Price history, each price compared with the material's previous price."""
     return purchasing.purchase_price_trend(_Tables(spark, root).purchase_history, compare_to="previous")
 
 
 def purchase_price_trend_excluding_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Price history without materials listed as frame parts."""
     t = _Tables(spark, root)
     return purchasing.purchase_price_trend(t.purchase_history, frame_parts=t.frame_parts)
 
 
 def material_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Recent mean purchase price per material without outliers, exclusions and overrides applied."""
     t = _Tables(spark, root)
     return purchasing.material_cost(t.purchase_history, t.frame_parts, t.excluded_parts, t.cost_overrides)
 
 
 def material_cost_excluded(spark: SparkSession, root: str) -> DataFrame:
+    """Materials the exclusion lists remove from the material cost, with the cost they would have had."""
     t = _Tables(spark, root)
     return purchasing.material_cost_excluded(t.purchase_history, t.frame_parts, t.excluded_parts)
 
 
 def cost_override_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each hand-set cost beside the computed cost it replaces, if any."""
     t = _Tables(spark, root)
     return purchasing.cost_override_audit(t.purchase_history, t.frame_parts, t.excluded_parts,
                                           t.cost_overrides)
 
 
 def material_cost_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """The outlier-free mean price per material for every window of ``periods`` consecutive periods."""
     t = _Tables(spark, root)
     return purchasing.material_cost_by_period(t.purchase_history, t.frame_parts, t.excluded_parts)
 
 
 def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Prices of the newest periods outside their material's fences, with the fences."""
     return purchasing.price_outliers(_Tables(spark, root).purchase_history)
 
 
 def material_price_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact, linearly interpolated quartiles of each material's prices over the whole history."""
     return purchasing.material_price_quartiles(_Tables(spark, root).purchase_history)
 
 
 def material_price_quartiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of each material's prices, from mergeable per-task sketches."""
     return purchasing.material_price_quartiles_approx(_Tables(spark, root).purchase_history)
 
 
 def last_vendor(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor of each material's most recent purchase within a window of purchase periods."""
     t = _Tables(spark, root)
     return purchasing.last_vendor(t.vendor_history, t.purchase_history, t.frame_parts, t.excluded_parts)
 
 
 def last_vendor_newest(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor of each material's most recent purchase within the ten newest periods."""
     t = _Tables(spark, root)
     return purchasing.last_vendor(t.vendor_history, t.purchase_history, t.frame_parts, t.excluded_parts,
                                   window="newest")
 
 
 def vendor_switches(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a material's vendor differs from its vendor in the previous period bought."""
     return purchasing.vendor_switches(_Tables(spark, root).vendor_history)
 
 
 def purchase_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase period key with its year, quarter number, age rank and size."""
     return purchasing.purchase_periods(_Tables(spark, root).purchase_history)
 
 
 def excluded_materials(spark: SparkSession, root: str) -> DataFrame:
+    """The combined exclusion list, with the lists each material is on."""
     t = _Tables(spark, root)
     return purchasing.excluded_materials(t.frame_parts, t.excluded_parts)
 
 
 def price_text_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose non-NULL price text cannot be read as a number."""
     return purchasing.price_text_rejects(_Tables(spark, root).purchase_history)
 
 
 def period_material_counts_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct materials and vendors per purchase period."""
     t = _Tables(spark, root)
     return purchasing.period_material_counts_approx(t.purchase_history, t.vendor_history)
 
 
 def purchase_price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of each material's price for the quarter after its latest recorded quarter."""
     return forecast.purchase_price_forecast(_Tables(spark, root).purchase_history)
 
 
 # Quoting -------------------------------------------------------------------
 
 def quote_cost_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """One row per material found in any of the three results, NULL where a result lacks it."""
     t = _Tables(spark, root)
     return quote.quote_cost_inputs(
         purchasing.material_cost(t.purchase_history, t.frame_parts, t.excluded_parts, t.cost_overrides),
@@ -331,26 +392,31 @@ def quote_cost_inputs(spark: SparkSession, root: str) -> DataFrame:
 # named by ``spark.shopfloor.jdbc.url``.
 
 def labor_hours_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Write work-order trends and planned hours; report the rows written."""
     store = ParquetStore(warehouse_dir(spark, "labor_hours_refresh"))
     return refresh.labor_hours_refresh(spark, ParquetSource(spark, root), store)
 
 
 def purchasing_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Write the price trend, material cost and last vendor; report the rows written."""
     store = ParquetStore(warehouse_dir(spark, "purchasing_refresh"))
     return refresh.purchasing_refresh(spark, ParquetSource(spark, root), store)
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run every job once and report the nine output tables."""
     store = ParquetStore(warehouse_dir(spark, "full_refresh"))
     return refresh.full_refresh(spark, ParquetSource(spark, root), store)
 
 
 def work_center_load_database_copy(spark: SparkSession, root: str) -> DataFrame:
+    """Write the work-center load to a database table and read it back."""
     url, props = jdbc_settings(spark, database=f"shopfloor_{uuid.uuid4().hex[:8]}")
     return refresh.work_center_load_database_copy(spark, ParquetSource(spark, root), JdbcStore(url, props))
 
 
 def purchase_periods_store(spark: SparkSession, root: str) -> DataFrame:
+    """Store purchase and vendor history partitioned by period; report rows per period."""
     return refresh.store_period_tables(spark, ParquetSource(spark, root),
                                        warehouse_dir(spark, "purchase_periods_store"))
 
@@ -365,6 +431,7 @@ def _stream_location(root: str, name: str) -> str:
 
 
 def work_center_load_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly work-center load kept current from a stream of bookings."""
     work = scratch_path(spark, "work_center_load_stream")
     bookings = jobs.read_stream(spark, _stream_location(root, "labor_bookings"), "labor_bookings")
     return jobs.work_center_load_stream(spark, bookings, _Tables(spark, root).burden_rates,
@@ -372,6 +439,7 @@ def work_center_load_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_hours_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Running booked hours per work order from a stream of bookings."""
     work = scratch_path(spark, "order_hours_stream")
     bookings = jobs.read_stream(spark, _stream_location(root, "labor_bookings"), "labor_bookings")
     return jobs.order_hours_stream(spark, bookings, _Tables(spark, root).burden_rates,
@@ -379,12 +447,14 @@ def order_hours_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outside_lines_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct outside-order line once, from a stream of lines."""
     work = scratch_path(spark, "outside_lines_dedup_stream")
     lines = jobs.read_stream(spark, _stream_location(root, "outside_orders"), "outside_orders")
     return jobs.outside_lines_dedup_stream(spark, lines, f"{work}/result", f"{work}/checkpoint")
 
 
 def process_days_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Process and wait days recomputed as bookings stream in."""
     work = scratch_path(spark, "process_days_stream")
     bookings = jobs.read_stream(spark, _stream_location(root, "labor_bookings"), "labor_bookings")
     return jobs.process_days_stream(spark, bookings, _Tables(spark, root).routing_steps,
