@@ -126,3 +126,11 @@ def test_database_round_trip_keeps_null_text_and_repeats(spark, odd):
     back = JdbcSource(spark, url, props).table("outside_orders")
     assert back.filter(F.col("vendor").isNull() | F.col("operation").isNull()).count() > 0
     assert_same_rows(rows(back), rows(odd.table("outside_orders")), rel=0, abs_=0)
+
+
+def test_command_line_runs_a_job(spark, scratch, capsys):
+    from shopfloor.jobs.__main__ import main
+
+    assert main(["labor", "--source", data_dir("odd"), "--warehouse", scratch]) == 0
+    lines = capsys.readouterr().out.strip().split("\n")
+    assert {line.split("\t")[0] for line in lines} == {"work_order_trends", "planned_hours"}
