@@ -57,18 +57,15 @@ def operation_means(outside: DataFrame, regular_periods: bool = False) -> DataFr
     """Mean PO price per (quarter, material, operation text) with the operation as a number.
 
     ``'0010'`` and ``'10'`` stay separate groups; unassigned operations and
-    groups without a price go.  ``mean_price`` is an exact decimal.  Lines are
-    summed per period text first, so the period parser runs on aggregated rows.
+    groups without a price go.  ``mean_price`` is an exact decimal.  Purchase-
+    order lines rarely repeat a (period, material, operation), so the period is
+    parsed per line and the lines are aggregated once.
     """
-    lines = (_amount_and_quality(outside)
+    lines = (accepted_lines(outside, regular_periods)
              .filter(F.col("material").isNotNull() & F.col("operation").isNotNull()))
-    per_period = (lines.groupBy("fiscal_period", "material", "operation")
-                       .agg(F.sum(exact("po_price")).alias("_total"), F.count("po_price").alias("_priced"),
-                            F.count(F.lit(1)).alias("_lines")))
-    means = (with_quarter(per_period, regular_periods, rows="_lines")
-             .groupBy("quarter", "material", "operation")
-             .agg(F.sum("_total").alias("_total"), F.sum("_priced").alias("_priced"),
-                  F.sum("_lines").alias("lines")))
+    means = (lines.groupBy("quarter", "material", "operation")
+                  .agg(F.sum(exact("po_price")).alias("_total"), F.count("po_price").alias("_priced"),
+                       F.count(F.lit(1)).alias("lines")))
     return (means.filter(F.col("_priced") > 0)
                  .filter(lacks_substring("operation", UNASSIGNED_MARK))
                  .withColumn("mean_price", exact_ratio(F.col("_total"), F.col("_priced")))
@@ -220,30 +217,24 @@ def outside_line_rejects(outside: DataFrame) -> DataFrame:
 
 def unrouted_outside_operations(outside: DataFrame, routing: DataFrame) -> DataFrame:
     """Outside operations bought for a material whose routing has no such outside step."""
-    lines = (_amount_and_quality(outside)
+    lines = (accepted_lines(outside)
              .filter(F.col("material").isNotNull() & (F.col("material") != "#"))
              .filter(F.col("operation").isNotNull() & lacks_substring("operation", UNASSIGNED_MARK))
-             .groupBy("fiscal_period", "material", "operation")
-             .agg(F.count(F.lit(1)).alias("lines"), F.sum(exact("po_amount")).alias("spend")))
-    lines = (with_quarter(lines, rows="lines")
              .withColumn("operation", operation_number())
              .filter(F.col("operation").isNotNull()))
-    steps = outside_steps(routing).distinct()
-    return (lines.join(steps, ["material", "operation"], "left_anti")
-                 .groupBy("material", "operation")
-                 .agg(F.sum("lines").alias("lines"), round2_exact(F.sum("spend")).alias("spend")))
+    # Aggregate first: the anti join then sees one row per bought pair, not every line.
+    pairs = (lines.groupBy("material", "operation")
+                  .agg(F.count(F.lit(1)).alias("lines"), round2_exact(F.sum(exact("po_amount"))).alias("spend")))
+    return pairs.join(outside_steps(routing).distinct(), ["material", "operation"], "left_anti")
 
 
 def outside_spend_by_vendor(outside: DataFrame) -> DataFrame:
     """Outside-service spend per vendor and quarter on the lines the cost trend accepts."""
     material = F.when(F.col("material") != "#", F.col("material"))
-    per_period = (_amount_and_quality(outside)
-                  .groupBy("fiscal_period", "vendor", material.alias("material"))
-                  .agg(F.count(F.lit(1)).alias("lines"), F.sum(exact("po_amount")).alias("spend")))
-    return (with_quarter(per_period, rows="lines")
+    return (accepted_lines(outside)
             .groupBy("quarter", "vendor")
-            .agg(F.sum("lines").alias("lines"), round2_exact(F.sum("spend")).alias("spend"),
-                 F.count_distinct("material").alias("materials")))
+            .agg(F.count(F.lit(1)).alias("lines"), round2_exact(F.sum(exact("po_amount"))).alias("spend"),
+                 F.count_distinct(material).alias("materials")))
 
 
 # Quarters of cost history the outside-cost trend line is fitted to.
