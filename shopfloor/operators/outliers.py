@@ -123,8 +123,8 @@ def robust_mean(counts: DataFrame, groups: Sequence[str], price: str = "price",
                 factor: float = IQR_FACTOR) -> DataFrame:
     """Mean of the prices inside the fences, per group, from ``price_counts`` output.
 
-    The price column should be an exact decimal; the mean is an exact quotient
-    returned as a double.
+    The price column should be an exact decimal: the sum is exact and only the
+    final division is rounded, in double precision.
     """
     fenced = with_fences(counts, groups, price, factor).filter("keep")
     total = F.sum(F.col(price) * F.col("n")).cast("double")
