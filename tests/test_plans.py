@@ -16,14 +16,15 @@ BATCH_QUERIES = [n for n in reference_sql_names()
                                                           "work_center_load_database_copy")]
 
 
-def executed_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
+def physical_plan(df) -> str:
+    """The physical plan after the query has run once (adaptive execution may re-plan joins)."""
+    df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)
 def test_plan_has_no_python_and_no_unbounded_nested_loop(spark, name):
-    plan = executed_plan(getattr(queries, name)(spark, data_dir("sf0.01")))
+    plan = physical_plan(getattr(queries, name)(spark, data_dir("sf0.01")))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "CartesianProduct" not in plan
     # The only nested-loop join allowed is the one-row cutoff of the 210-day window.
@@ -33,13 +34,13 @@ def test_plan_has_no_python_and_no_unbounded_nested_loop(spark, name):
 
 
 def test_period_selection_reaches_the_scan(spark):
-    plan = executed_plan(queries.material_cost(spark, data_dir("sf0.01")))
+    plan = physical_plan(queries.material_cost(spark, data_dir("sf0.01")))
     assert re.search(r"PushedFilters: \[[^\]]*In\(period_key", plan)
 
 
 def test_labor_scan_reads_only_needed_columns(spark):
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    plan = executed_plan(queries.work_center_load(spark, data_dir("sf0.01")))
+    plan = physical_plan(queries.work_center_load(spark, data_dir("sf0.01")))
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     schemas = re.findall(r"ReadSchema: struct<([^\n]*)", plan)
     labor = [s for s in schemas if "fiscal_period" in s]
