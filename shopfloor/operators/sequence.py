@@ -18,15 +18,37 @@ from shopfloor.functions.periods import is_period_key, period_number, period_yea
 
 def neighbour_value(df: DataFrame, value: str, keys: Sequence[str], split: Sequence[str],
                     split_order: Sequence[str], within_order: Sequence[str],
-                    direction: str = "next", alias: str | None = None) -> DataFrame:
+                    direction: str = "next", alias: str | None = None,
+                    rows_per_part: int | None = None) -> DataFrame:
     """Add the ``value`` of the next (or previous) row of the same ``keys``.
 
     Rows are ordered by ``split_order`` and then ``within_order``; ``split``
     columns must be constant within a split and ``split_order`` must order the
     splits.  The first (or last) row of a key gets NULL.  Keys must not be NULL.
+
+    With ``rows_per_part`` (and a single integral ``within_order`` column) a
+    split holding more rows is cut further into contiguous ranges of that
+    column of about that many rows each, so even one hot split is windowed by
+    many tasks; splits below the size stay whole.
     """
     if direction not in ("next", "previous"):
         raise ValueError("direction must be 'next' or 'previous'")
+    if rows_per_part is not None:
+        if len(within_order) != 1:
+            raise ValueError("rows_per_part needs a single integral within_order column")
+        order = within_order[0]
+        stats = (df.groupBy(*keys, *split)
+                   .agg(F.count(F.lit(1)).alias("_nb_rows"), F.min(order).alias("_nb_lo"),
+                        F.max(order).alias("_nb_hi")))
+        parts = F.ceil(F.col("_nb_rows") / F.lit(rows_per_part))
+        width = F.greatest(F.ceil((F.col("_nb_hi") - F.col("_nb_lo") + 1) / parts), F.lit(1))
+        stats = stats.select(*keys, *split, "_nb_lo", width.alias("_nb_width"))
+        df = (df.join(stats, [*keys, *split])
+                .withColumn("_nb_part", F.floor((F.col(order) - F.col("_nb_lo")) / F.col("_nb_width")))
+                .drop("_nb_lo", "_nb_width"))
+        result = neighbour_value(df, value, keys, [*split, "_nb_part"], [*split_order, "_nb_part"],
+                                 within_order, direction, alias)
+        return result.drop("_nb_part")
     alias = alias or f"{direction}_{value}"
     part = Window.partitionBy(*keys, *split).orderBy(*within_order)
     shift = F.lead if direction == "next" else F.lag

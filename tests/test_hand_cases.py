@@ -8,6 +8,8 @@ import pytest
 
 from shopfloor.plans import labor, load, outside, process, purchasing
 from shopfloor.sources.schemas import SCHEMAS
+from shopfloor.sources.tables import ParquetSource
+from tests.conftest import data_dir
 
 INF = float("inf")
 
@@ -210,3 +212,12 @@ def test_rounding_is_half_even_on_exact_values(spark):
     rates = table(spark, "burden_rates", [{"activity_key": "K", "work_center": "A", "rate": 1.0}])
     got = rows_of(load.work_center_load(labor_rows, rates), "month_label", "monthly_avg_hours")
     assert got == [("01 23", 0.02), ("02 23", 0.02)]
+
+
+@pytest.mark.parametrize("direction", ["next", "previous"])
+def test_price_trend_split_into_parts_equals_whole_splits(spark, direction):
+    purchases = ParquetSource(spark, data_dir("odd")).table("purchase_history")
+    whole = purchasing.purchase_price_trend(purchases, compare_to=direction, rows_per_part=None)
+    parts = purchasing.purchase_price_trend(purchases, compare_to=direction, rows_per_part=3)
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(map(tuple, parts.collect()), key=key) == sorted(map(tuple, whole.collect()), key=key)
