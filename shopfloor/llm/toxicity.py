@@ -7,6 +7,7 @@ word that was never seen still shares most n-grams with its model.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,7 +28,7 @@ TRAINING_ROWS = 3000
 TRAINING_CHARS = 8000
 HELD_OUT = 5
 
-_EPOCHS, _BATCH, _RATE = 8, 64, 0.05
+_STEPS, _BATCH, _RATE = 900, 64, 0.05
 _BYTES_AT_ONCE = 1 << 22
 #: ASCII letters in lower case, digits and all bytes of other letters; the rest separates words.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
@@ -80,7 +81,7 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     softmax = random.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias, squares = np.zeros(2, np.float32), np.full((buckets, DIMENSIONS), 1e-8, np.float32)
     softmax_squares, bias_squares = np.full_like(softmax, 1e-8), np.full_like(bias, 1e-8)
-    for _ in range(_EPOCHS):
+    for _ in range(math.ceil(_STEPS * _BATCH / len(bags))):
         order = random.permutation(len(bags))
         for at in range(0, len(order), _BATCH):
             rows = [i for i in order[at:at + _BATCH] if len(bags[i])]
