@@ -72,12 +72,6 @@ def round2_exact(c: Column | str) -> Column:
 MEAN = DecimalType(38, 20)
 
 
-def exact_mean(c: Column | str) -> Column:
-    """Aggregate: the mean of non-NULL values as a 20-digit decimal (NULL if none)."""
-    c = _col(c)
-    return F.sum(exact(c)).cast(MEAN) / F.count(c).cast(DecimalType(19, 0))
-
-
 def exact_ratio(total: Column, count: Column) -> Column:
     """``total / count`` for an exact decimal total and an integer count, as a 20-digit decimal."""
     return total.cast(MEAN) / count.cast(DecimalType(19, 0))
@@ -92,18 +86,21 @@ def ieee_divide(a: Column | str, b: Column | str) -> Column:
             .when(a < 0, F.lit(-INF)))
 
 
+def rounded_change(value: Column | str, base: Column | str) -> Column:
+    """``(value - base) / base`` of decimal amounts, exactly rounded half to even at two places.
+
+    NULL when either side is NULL or ``base`` is 0.
+    """
+    value, base = exact(value), exact(base)
+    return F.when(base != 0, round2_exact((value - base).cast(MEAN) / base))
+
+
 def finite_or_null(c: Column | str) -> Column:
     """Replace +/-infinity and NaN with NULL."""
     c = _col(c)
     return F.when(F.abs(c) < F.lit(INF), c)
 
 
-def safe_divide(a: Column | str, b: Column | str) -> Column:
-    """``a / b``, NULL when ``b`` is 0 or either side is NULL."""
-    a, b = _col(a), _col(b)
-    return F.when(b != 0, a / b)
-
-
 def whole_days(start: Column | str, end: Column | str) -> Column:
     """Whole 24-hour days from ``start`` to ``end`` (times of day count, no time zone)."""
     return F.timestamp_diff("DAY", _col(start), _col(end))

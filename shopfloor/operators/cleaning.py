@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.functions.numbers import exact
+
 # The export's marker for "not assigned" in key columns.
 MARKER = "#"
 
@@ -49,5 +51,5 @@ def trailing_window(df: DataFrame, ts_column: str, days: int,
 
 
 def below_spike(value: str, baseline: str, factor: float) -> Column:
-    """True when ``value < baseline * factor``; a NULL baseline fails."""
-    return F.coalesce(F.col(value) < F.col(baseline) * F.lit(factor), F.lit(False))
+    """True when ``value < baseline * factor`` in decimal arithmetic; a NULL baseline fails."""
+    return F.coalesce(exact(value) < exact(baseline) * exact(F.lit(factor)), F.lit(False))

@@ -15,15 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Join condition that treats NULL keys as equal, as a pandas merge does."""
-    cond = None
-    for lcol, rcol in pairs:
-        term = left[lcol].eqNullSafe(right[rcol])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def usable_rates(rates: DataFrame) -> DataFrame:
     """Burden-rate rows with at least one value, renamed for joining."""
     return (rates.na.drop("all")
@@ -90,21 +81,3 @@ def apply_overrides(df: DataFrame, overrides: DataFrame, key: str = "material",
     return (df.join(o, df[key] == o["_okey"], "left")
               .withColumn(value, F.coalesce(F.col("_ovalue"), F.col(value)))
               .drop("_okey", "_ovalue"))
-
-
-def require_unique(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
-    """Fail the job when ``keys`` repeat, checked lazily while the plan runs.
-
-    On a DataFrame already partitioned by ``keys`` (the output of a
-    ``groupBy(keys)``) the check adds a sort but no shuffle.
-    """
-    counted = df.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    guard = (F.when(F.col("_key_rows") > 1,
-                    F.raise_error(F.lit(f"{what}: more than one row per {', '.join(keys)}")))
-              .otherwise(F.lit(True)))
-    return counted.filter(guard).drop("_key_rows")
-
-
-def attach_group_mean(df: DataFrame, value: str, keys: Sequence[str], alias: str) -> DataFrame:
-    """Put each group's mean of ``value`` on every row of the group."""
-    return df.withColumn(alias, F.avg(value).over(Window.partitionBy(*keys)))

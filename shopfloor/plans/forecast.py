@@ -2,9 +2,9 @@
 
 Each material's quarterly price is the median of its distinct price
 observations in that quarter (robust to the 10x and 0.1x keying errors the
-history carries).  A least-squares line through the most recent quarterly
-prices, indexed by quarter number, is extended one quarter ahead; a material
-with a single quarter is forecast at that quarter's price.
+history carries).  A least-squares line through all quarterly prices, indexed by
+quarter number, is extended to the quarter after the newest one of any material,
+within the prices the material has had.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from shopfloor.operators.outliers import price_counts, quartiles
 from shopfloor.operators.trend import linear_forecast
 from shopfloor.plans.purchasing import price_triples
 
-# Quarters of history the trend line is fitted to.
-FIT_QUARTERS = 8
 QUARTERS_PER_YEAR = 4
 
 
@@ -31,14 +29,12 @@ def quarterly_prices(purchases: DataFrame) -> DataFrame:
                       (F.col("year") * QUARTERS_PER_YEAR + F.col("period") - 1).alias("t"))
 
 
-def purchase_price_forecast(purchases: DataFrame, fit_quarters: int = FIT_QUARTERS) -> DataFrame:
-    """Forecast of each material's price for the quarter after its latest recorded quarter."""
-    fit = linear_forecast(quarterly_prices(purchases), ["material"], "t", "price", fit_quarters,
-                          carry=["period_key"])
-    next_t = F.col("last_t") + 1
-    next_year = F.floor(next_t / QUARTERS_PER_YEAR).cast("int")
-    next_period = (next_t % QUARTERS_PER_YEAR + 1).cast("int")
+def purchase_price_forecast(purchases: DataFrame) -> DataFrame:
+    """Forecast of every material's price for the quarter after the newest recorded one."""
+    fit = linear_forecast(quarterly_prices(purchases), ["material"], "t", "price", carry=["period_key"])
+    year = F.floor(F.col("forecast_t") / QUARTERS_PER_YEAR).cast("int")
+    period = (F.col("forecast_t") % QUARTERS_PER_YEAR + 1).cast("int")
     return fit.select("material", F.col("period_key").alias("last_period_key"),
-                      F.format_string("%02d%04d", next_period, next_year).alias("forecast_period_key"),
+                      F.format_string("%02d%04d", period, year).alias("forecast_period_key"),
                       F.col("last_value").alias("last_price"), F.col("forecast").alias("forecast_price"),
                       F.col("points").alias("quarters"), "slope")

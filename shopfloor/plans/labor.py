@@ -14,7 +14,7 @@ from shopfloor.functions.numbers import finite_or_null, ieee_divide
 from shopfloor.functions.periods import (load_month, load_month_text, load_year_text,
                                          month_label, trend_month, trend_year)
 from shopfloor.operators.cleaning import drop_marker_rows, not_marker, require_values
-from shopfloor.operators.relational import exclude_zero_rate, pair_with_rates, require_unique
+from shopfloor.operators.relational import exclude_zero_rate, pair_with_rates
 from shopfloor.sources.tables import trim_column_names
 
 # Run times in this unit are hours; any other unit (or none) means minutes.
@@ -62,7 +62,6 @@ def work_order_trends(labor: DataFrame, rates: DataFrame, unique_rates: bool = F
                                    hpu.alias("hours_per_unit")))
     orders = (groups.groupBy("work_order")
                     .agg(F.max("_last").alias("_last"), F.max(best).alias("_best")))
-    orders = require_unique(orders, ["work_order"], "work_order_trends")
     period = F.col("_last.fiscal_period")
     return (orders.filter(trend_month(period).isNotNull() & trend_year(period).isNotNull())
                   .select(period.alias("fiscal_period"), "work_order",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.numbers import exact, exact_ratio, round2, round2_exact
+from shopfloor.functions.numbers import exact, exact_ratio, round2_exact, rounded_change
 from shopfloor.functions.periods import load_month, load_year_text, quarter_label
 from shopfloor.operators.cleaning import below_spike, lacks_substring, not_marker
 from shopfloor.operators.sequence import calendar_positions, quarter_order
@@ -105,7 +105,7 @@ def _ordered_trend(outside: DataFrame, routing: DataFrame, calendar: DataFrame,
     change = (F.when(F.col("previous_cost").isNull(), F.lit(0.0))
                .when(F.col("previous_cost") == 0,
                      F.when(F.col("cost") == 0, F.lit(0.0)))
-               .otherwise(round2((F.col("cost") - F.col("previous_cost")) / F.col("previous_cost"))))
+               .otherwise(rounded_change("cost", "previous_cost")))
     return (costs.withColumn("previous_cost", prev)
                  .withColumn("change", change))
 
@@ -159,7 +159,7 @@ def outside_cost_spikes(outside: DataFrame, routing: DataFrame, calendar: DataFr
     """Trend rows rejected as spikes: at least ``spike_factor`` times the previous quarter."""
     trend = outside_cost_trend(outside, routing, calendar)
     spikes = trend.filter(F.col("previous_cost").isNotNull()
-                          & (F.col("cost") >= F.col("previous_cost") * F.lit(spike_factor)))
+                          & ~below_spike("cost", "previous_cost", spike_factor))
     return spikes.select("quarter", "material", "cost", "previous_cost",
                          F.when(F.col("previous_cost") != 0,
                                 F.col("cost") / F.col("previous_cost")).alias("ratio"))
@@ -237,23 +237,37 @@ def outside_spend_by_vendor(outside: DataFrame) -> DataFrame:
                  F.count_distinct(material).alias("materials")))
 
 
-# Quarters of cost history the outside-cost trend line is fitted to.
-FORECAST_QUARTERS = 8
-
-
-def outside_cost_forecast(outside: DataFrame, routing: DataFrame, calendar: DataFrame,
-                          fit_quarters: int = FORECAST_QUARTERS) -> DataFrame:
+def outside_cost_forecast(outside: DataFrame, routing: DataFrame, calendar: DataFrame) -> DataFrame:
     """Next-quarter outside-service cost per material, for quotes ahead of a purchase order.
 
-    A least-squares line through the material's newest quarterly costs (quarters
-    the calendar lists, indexed by its first month) is extended one quarter; a
-    material with one quarter is forecast at that cost.
+    A line through all of the material's quarterly costs (quarters the calendar
+    lists, indexed by its first month) is extended to the quarter after the newest
+    one of any material, within the costs the material has had.
     """
     trend = _ordered_trend(outside, routing, calendar).filter(F.col("first_year").isNotNull())
     indexed = trend.withColumn("t", F.col("first_year") * 4 + F.floor((F.col("first_month") - 1) / 3))
-    fit = linear_forecast(indexed, ["material"], "t", "cost", fit_quarters, carry=["quarter"])
-    next_t = F.col("last_t") + 1
-    label = F.format_string("Q%d %02d", (next_t % 4 + 1).cast("int"), (F.floor(next_t / 4) % 100).cast("int"))
+    fit = linear_forecast(indexed, ["material"], "t", "cost", carry=["quarter"])
+    t = F.col("forecast_t")
+    label = F.format_string("Q%d %02d", (t % 4 + 1).cast("int"), (F.floor(t / 4) % 100).cast("int"))
     return fit.select("material", F.col("quarter").alias("last_quarter"), label.alias("forecast_quarter"),
                       F.col("last_value").alias("last_cost"), F.col("forecast").alias("forecast_cost"),
                       F.col("points").alias("quarters"), "slope")
+
+
+def vendor_price_comparison(outside: DataFrame) -> DataFrame:
+    """Mean price of each vendor for the same material and outside operation, cheapest first.
+
+    Lines without a price, vendor, material or operation are no offers.  Names that
+    differ in case or outer spaces are one vendor, in the spelling that sorts first.
+    """
+    lines = (accepted_lines(outside)
+             .filter((F.col("po_price") > 0) & (F.col("material") != "#") & F.col("vendor").isNotNull())
+             .filter(F.col("operation").isNotNull() & lacks_substring("operation", UNASSIGNED_MARK))
+             .select("material", operation_number().alias("operation"), F.trim("vendor").alias("vendor"), "po_price"))
+    offers = (lines.groupBy("material", "operation", F.lower("vendor").alias("_name"))
+                   .agg(F.min("vendor").alias("vendor"), F.count(F.lit(1)).alias("lines"),
+                        F.sum(exact("po_price")).alias("_total"))
+                   .withColumn("mean_price", round2_exact(exact_ratio(F.col("_total"), F.col("lines")))))
+    cheapest_first = Window.partitionBy("material", "operation").orderBy("mean_price")
+    return offers.select("material", "operation", "vendor", "lines", "mean_price",
+                         F.rank().over(cheapest_first).alias("price_rank"))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.numbers import ieee_divide, is_valid_price_text, parse_price, parse_price_exact, round2
+from shopfloor.functions.numbers import (ieee_divide, is_valid_price_text, parse_price, parse_price_exact, round2,
+                                         rounded_change)
 from shopfloor.functions.periods import is_period_key, period_number, period_year
 from shopfloor.operators.outliers import price_counts, quartiles, robust_mean, with_fences
 from shopfloor.operators.relational import (apply_overrides, exclusion_list, keep_listed,
@@ -22,8 +23,6 @@ from shopfloor.operators.sequence import neighbour_value, select_period_keys, wi
 COST_PERIODS = 5
 VENDOR_PERIODS = 10
 TREND_COLUMNS = ["period_key", "material", "cost", "compared_cost", "change"]
-# Largest number of price rows of one (material, period) compared in a single task.
-ROWS_PER_PART = 1_000_000
 
 
 def period_rows(df: DataFrame) -> DataFrame:
@@ -40,15 +39,13 @@ def price_triples(purchases: DataFrame) -> DataFrame:
 
 
 def purchase_price_trend(purchases: DataFrame, compare_to: str = "next",
-                         frame_parts: DataFrame | None = None,
-                         rows_per_part: int | None = ROWS_PER_PART) -> DataFrame:
+                         frame_parts: DataFrame | None = None) -> DataFrame:
     """Price history per material, each price compared with the material's next (or previous) price.
 
     Rows are ordered by (year, period, row_seq) within a material.  The
     comparison uses unrounded prices; ``cost`` and ``change`` are rounded to
     two places, ``compared_cost`` is not.  ``frame_parts`` optionally removes
-    listed materials first.  A material's period with more than
-    ``rows_per_part`` distinct prices is compared in several parallel parts.
+    listed materials first.
     """
     triples = price_triples(purchases)
     if frame_parts is not None:
@@ -56,10 +53,10 @@ def purchase_price_trend(purchases: DataFrame, compare_to: str = "next",
     priced = triples.withColumn("_cost", parse_price("price_text"))
     compared = neighbour_value(priced, "_cost", keys=["material"], split=["period_key"],
                                split_order=["year", "period"], within_order=["row_seq"],
-                               direction=compare_to, alias="compared_cost", rows_per_part=rows_per_part)
-    change = ieee_divide(F.col("_cost") - F.col("compared_cost"), F.col("compared_cost"))
+                               direction=compare_to, alias="compared_cost")
+    change = F.coalesce(rounded_change("_cost", "compared_cost"), ieee_divide("_cost", "compared_cost"))
     return compared.select("period_key", "material", round2("_cost").alias("cost"), "compared_cost",
-                           F.coalesce(round2(change), F.lit(0.0)).alias("change"))
+                           F.coalesce(change, F.lit(0.0)).alias("change"))
 
 
 def period_prices(purchases: DataFrame, keys: list[str]) -> DataFrame:

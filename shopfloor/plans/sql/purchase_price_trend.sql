@@ -12,7 +12,8 @@ WITH keyed AS (
 )
 SELECT period_key, material, round_even(c * 100, 0) / 100 AS cost, compared_cost,
        coalesce(CASE WHEN c IS NULL OR compared_cost IS NULL THEN NULL
-                     WHEN compared_cost <> 0 THEN round_even((c - compared_cost) / compared_cost * 100, 0) / 100
+                     WHEN compared_cost <> 0 THEN sign(c - compared_cost) * sign(compared_cost) * (n // d + CASE WHEN 2 * (n % d) > d OR 2 * (n % d) = d AND (n // d) % 2 = 1 THEN 1 ELSE 0 END) / 100
                      WHEN c > 0 THEN CAST('inf' AS DOUBLE)
                      WHEN c < 0 THEN CAST('-inf' AS DOUBLE) END, 0.0) AS change
-FROM compared
+FROM (SELECT *, abs(CAST(round(10000 * c) - round(10000 * compared_cost) AS HUGEINT)) * 100 AS n,
+             abs(CAST(round(10000 * compared_cost) AS HUGEINT)) AS d FROM compared)

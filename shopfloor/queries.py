@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.jobs import refresh
-from shopfloor.plans import forecast, labor, load, outside, process, purchasing, quote
+from shopfloor.plans import forecast, labor, load, orders, outside, process, purchasing, quote
 from shopfloor.session import scratch_path, warehouse_dir
 from shopfloor.sources.tables import JdbcStore, ParquetSource, ParquetStore, jdbc_settings
 from shopfloor.streaming import jobs
@@ -426,14 +426,14 @@ def purchase_periods_store(spark: SparkSession, root: str) -> DataFrame:
 # Each run streams the table's files from the start with a new checkpoint, so
 # the returned table reflects the whole input.
 
-def _stream_location(root: str, name: str) -> str:
-    return ParquetSource(None, root).location(name)
+def _stream_location(spark: SparkSession, root: str, name: str) -> str:
+    return ParquetSource(spark, root).location(name)
 
 
 def work_center_load_stream(spark: SparkSession, root: str) -> DataFrame:
     """Monthly work-center load kept current from a stream of bookings."""
     work = scratch_path(spark, "work_center_load_stream")
-    bookings = jobs.read_stream(spark, _stream_location(root, "labor_bookings"), "labor_bookings")
+    bookings = jobs.read_stream(spark, _stream_location(spark, root, "labor_bookings"), "labor_bookings")
     return jobs.work_center_load_stream(spark, bookings, _Tables(spark, root).burden_rates,
                                         f"{work}/result", f"{work}/checkpoint")
 
@@ -441,7 +441,7 @@ def work_center_load_stream(spark: SparkSession, root: str) -> DataFrame:
 def order_hours_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running booked hours per work order from a stream of bookings."""
     work = scratch_path(spark, "order_hours_stream")
-    bookings = jobs.read_stream(spark, _stream_location(root, "labor_bookings"), "labor_bookings")
+    bookings = jobs.read_stream(spark, _stream_location(spark, root, "labor_bookings"), "labor_bookings")
     return jobs.order_hours_stream(spark, bookings, _Tables(spark, root).burden_rates,
                                    f"{work}/result", f"{work}/checkpoint")
 
@@ -449,14 +449,14 @@ def order_hours_stream(spark: SparkSession, root: str) -> DataFrame:
 def outside_lines_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct outside-order line once, from a stream of lines."""
     work = scratch_path(spark, "outside_lines_dedup_stream")
-    lines = jobs.read_stream(spark, _stream_location(root, "outside_orders"), "outside_orders")
+    lines = jobs.read_stream(spark, _stream_location(spark, root, "outside_orders"), "outside_orders")
     return jobs.outside_lines_dedup_stream(spark, lines, f"{work}/result", f"{work}/checkpoint")
 
 
 def process_days_stream(spark: SparkSession, root: str) -> DataFrame:
     """Process and wait days recomputed as bookings stream in."""
     work = scratch_path(spark, "process_days_stream")
-    bookings = jobs.read_stream(spark, _stream_location(root, "labor_bookings"), "labor_bookings")
+    bookings = jobs.read_stream(spark, _stream_location(spark, root, "labor_bookings"), "labor_bookings")
     return jobs.process_days_stream(spark, bookings, _Tables(spark, root).routing_steps,
                                     f"{work}/result", f"{work}/checkpoint")
 
@@ -469,3 +469,22 @@ def last_vendor_upsert(spark: SparkSession, root: str) -> DataFrame:
     for key in keys + keys[:1]:
         target.merge(vendors.filter(vendors.period_key == key))
     return target.current().select("material", "period_key", "vendor")
+
+
+# Planning against what happened ----------------------------------------------
+
+def vendor_price_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Mean outside-service price per vendor for the same material and operation, ranked."""
+    return outside.vendor_price_comparison(_Tables(spark, root).outside_orders)
+
+
+def burden_absorption(spark: SparkSession, root: str) -> DataFrame:
+    """Overhead absorbed at burden rates per work center and month, against the overhead booked."""
+    t = _Tables(spark, root)
+    return load.burden_absorption(t.labor_bookings, t.burden_rates)
+
+
+def lead_time_adherence(spark: SparkSession, root: str) -> DataFrame:
+    """Planned and actual lead time of each work order, and its days late."""
+    t = _Tables(spark, root)
+    return orders.lead_time_adherence(t.work_orders, t.labor_bookings)

@@ -1,6 +1,6 @@
 """Declared input schemas, one per source table, with snake_case names."""
 
-from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
 
@@ -44,6 +44,13 @@ VENDOR_HISTORY = _schema(
     ("vendor", StringType()),
 )
 
+WORK_ORDERS = _schema(
+    ("work_order", StringType()), ("material", StringType()), ("order_qty", DoubleType()),
+    ("planned_start", DateType()), ("due_date", DateType()),
+)
+
+PLANNED_WORK_CENTERS = _schema(("material", StringType()), ("operation", StringType()), ("work_center", StringType()))
+
 PART_LIST = _schema(("material", StringType()))
 
 COST_OVERRIDES = _schema(("material", StringType()), ("cost", DoubleType()))
@@ -52,6 +59,8 @@ COST_OVERRIDES = _schema(("material", StringType()), ("cost", DoubleType()))
 SCHEMAS: dict[str, StructType] = {
     "labor_bookings": LABOR,
     "routing_steps": ROUTING,
+    "work_orders": WORK_ORDERS,
+    "planned_work_centers": PLANNED_WORK_CENTERS,
     "burden_rates": BURDEN_RATES,
     "outside_orders": OUTSIDE_ORDERS,
     "fiscal_calendar": FISCAL_CALENDAR,

@@ -7,11 +7,11 @@ covers the relational database the daily jobs read from and write to.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shopfloor.sources.schemas import SCHEMAS
 
@@ -21,12 +21,17 @@ def trim_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[name.strip() for name in df.columns])
 
 
-def _parquet_location(root: str, name: str) -> str:
-    """``<root>/<name>.parquet`` (a file or folder), else the folder ``<root>/<name>``."""
-    candidate = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return f"{root.rstrip('/')}/{name}"
+def folder_entries(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds, in any storage Spark can reach; none if it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in store.listStatus(folder)] if store.exists(folder) else []
+
+
+def _parquet_location(spark: SparkSession, root: str, name: str) -> str:
+    """``<root>/<name>.parquet`` (a file or folder), else the folder ``<root>/<name>`` that a store writes."""
+    root = root.rstrip("/")
+    return f"{root}/{name}" if name in folder_entries(spark, root) else f"{root}/{name}.parquet"
 
 
 @dataclass
@@ -42,18 +47,21 @@ class ParquetSource:
     locations: dict[str, str] = field(default_factory=dict)
 
     def location(self, name: str) -> str:
-        return self.locations.get(name) or _parquet_location(self.root, name)
+        return self.locations.get(name) or _parquet_location(self.spark, self.root, name)
 
     def table(self, name: str) -> DataFrame:
         path = self.location(name)
         schema = SCHEMAS.get(name)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(path)
-        if schema is not None:
-            df = df.select(*schema.fieldNames())
-        return df
+        stored = self.spark.read.parquet(path)
+        if schema is None:
+            return stored
+        # Exported headers are often padded with white space.
+        headers = {column.strip(): column for column in stored.columns}
+        missing = [column for column in schema.fieldNames() if column not in headers]
+        if missing:
+            raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
+        as_stored = StructType([StructField(headers[f.name], f.dataType, f.nullable) for f in schema.fields])
+        return self.spark.read.schema(as_stored).parquet(path).select(*[F.col(f"`{c}`") for c in as_stored.names]).toDF(*schema.names)
 
 
 @dataclass

@@ -9,8 +9,6 @@ late bookings simply update the aggregates they belong to.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +18,7 @@ from shopfloor.operators.sequence import with_period_order
 from shopfloor.plans import labor as labor_plans
 from shopfloor.plans import load, process
 from shopfloor.sources.schemas import SCHEMAS
+from shopfloor.sources.tables import folder_entries
 
 
 def read_stream(spark: SparkSession, path: str, name: str,
@@ -31,9 +30,10 @@ def read_stream(spark: SparkSession, path: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+    folder, _, file = path.rpartition("/")
+    if folder_entries(spark, path) == [file]:  # a file lists itself
+        reader = reader.option("pathGlobFilter", file)
+        path = folder
     return reader.parquet(path)
 
 
@@ -148,13 +148,10 @@ class LastVendorTable:
         self.version = self._discover_version()
 
     def _discover_version(self) -> int | None:
-        """Newest version already stored, from the file listing (read once, no data read)."""
-        if "://" not in self.root and not os.path.exists(self.root):
-            return None
-        files = self.spark.read.parquet(self.root).inputFiles()
-        found = [int(part.split("=", 1)[1]) for path in files for part in path.split("/")
-                 if part.startswith("version=")]
-        return max(found) if found else None
+        """Newest version whose write was completed; a stopped merge leaves no success mark."""
+        versions = sorted((int(name.split("=", 1)[1]) for name in folder_entries(self.spark, self.root)
+                           if name.startswith("version=")), reverse=True)
+        return next((v for v in versions if "_SUCCESS" in folder_entries(self.spark, f"{self.root}/version={v}")), None)
 
     def current(self) -> DataFrame:
         """The newest version of the table (empty before the first merge)."""

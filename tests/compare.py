@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["labor_bookings", "routing_steps", "burden_rates", "outside_orders", "fiscal_calendar",
-          "purchase_history", "vendor_history", "frame_parts", "excluded_parts", "cost_overrides"]
+          "purchase_history", "vendor_history", "work_orders", "frame_parts", "excluded_parts", "cost_overrides"]
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

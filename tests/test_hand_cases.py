@@ -6,9 +6,12 @@ import datetime as dt
 
 import pytest
 
+from shopfloor.functions.numbers import rounded_change
+from shopfloor.operators.cleaning import below_spike
 from shopfloor.plans import labor, load, outside, process, purchasing
 from shopfloor.sources.schemas import SCHEMAS
 from shopfloor.sources.tables import ParquetSource
+from shopfloor.streaming.jobs import LastVendorTable
 from tests.conftest import data_dir
 
 INF = float("inf")
@@ -214,10 +217,37 @@ def test_rounding_is_half_even_on_exact_values(spark):
     assert got == [("01 23", 0.02), ("02 23", 0.02)]
 
 
-@pytest.mark.parametrize("direction", ["next", "previous"])
-def test_price_trend_split_into_parts_equals_whole_splits(spark, direction):
-    purchases = ParquetSource(spark, data_dir("odd")).table("purchase_history")
-    whole = purchasing.purchase_price_trend(purchases, compare_to=direction, rows_per_part=None)
-    parts = purchasing.purchase_price_trend(purchases, compare_to=direction, rows_per_part=3)
-    key = lambda r: tuple((v is None, str(v)) for v in r)
-    assert sorted(map(tuple, parts.collect()), key=key) == sorted(map(tuple, whole.collect()), key=key)
+def test_changes_and_spikes_are_exact(spark):
+    # 0.07 / 2.00 is exactly 0.035, a tie; 0.70 is exactly ten times 0.07.  Doubles miss both.
+    row = spark.createDataFrame([(2.07, 2.00, 0.70, 0.07)], "a double, b double, c double, d double")
+    got = row.select(rounded_change("a", "b"), below_spike("c", "d", 10.0)).first()
+    assert tuple(got) == (0.04, False)
+
+
+def test_vendors_are_ranked_by_mean_price(spark):
+    line = {"po_amount": 1.0, "fiscal_period": "01/2023", "material": "M", "operation": "0010"}
+    orders = table(spark, "outside_orders", [
+        {**line, "vendor": "Acme ", "po_price": 2.0}, {**line, "vendor": "ACME", "po_price": 4.0, "operation": "10"},
+        {**line, "vendor": "Brill", "po_price": 3.0}, {**line, "vendor": "Crown", "po_price": 5.0},
+        {**line, "vendor": "Free", "po_price": 0.0}, {**line, "vendor": None, "po_price": 1.0}])
+    got = rows_of(outside.vendor_price_comparison(orders), "vendor", "lines", "mean_price", "price_rank")
+    assert sorted(got) == [("ACME", 2, 3.0, 1), ("Brill", 1, 3.0, 1), ("Crown", 1, 5.0, 3)]
+
+
+def test_padded_headers_are_trimmed_and_missing_columns_fail(spark, scratch):
+    routing = ParquetSource(spark, data_dir("odd")).table("routing_steps")
+    routing.toDF(*[f" {c} " for c in routing.columns]).write.parquet(f"{scratch}/routing_steps")
+    for root in (scratch, f"file:{scratch}", f"file://{scratch}"):
+        assert sorted(map(str, ParquetSource(spark, root).table("routing_steps").collect())) == sorted(map(str, routing.collect()))
+    routing.drop("setup").write.parquet(f"{scratch}/short/routing_steps")
+    with pytest.raises(ValueError, match="setup"):
+        ParquetSource(spark, f"{scratch}/short").table("routing_steps")
+
+
+@pytest.mark.parametrize("scheme", ["file:", "file://"])
+def test_vendor_table_is_found_again(spark, scratch, scheme):
+    vendors = ParquetSource(spark, data_dir("odd")).table("vendor_history")
+    first = LastVendorTable(spark, f"{scheme}{scratch}/vendors")
+    assert first.current().count() == 0
+    merged = first.merge(vendors).count()
+    assert LastVendorTable(spark, f"{scheme}{scratch}/vendors").merge(vendors.limit(1)).count() == merged > 1

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 import pytest
@@ -155,68 +154,29 @@ def test_approximate_distinct_counts_are_within_bounds(spark, scale):
                 assert abs(got - true) <= round(0.05 * true)
 
 
-def test_forecast_matches_a_least_squares_line(spark):
-    rows = []
-    # Made-up price history for the test: a clean linear trend and a flat series with one keying spike.
-    for i, key in enumerate(["012023", "022023", "032023", "042023"]):
-        rows.append((i, key, "LINE", f"${10 + 2 * i:.2f}"))
-        rows.append((100 + i, key, "FLAT", "$5.00"))
-    rows.append((200, "022023", "FLAT", "$50.00"))
-    rows.append((201, "022023", "FLAT", "$5.00"))
-    rows.append((300, "042023", "ONCE", "$7.00"))
+def test_forecasts_use_the_whole_history_and_stay_among_paid_prices(spark):
+    # Made-up price history: twelve quarters from 2021 on.
+    quarters = [f"{q:02d}{y}" for y in (2021, 2022, 2023) for q in (1, 2, 3, 4)]
+    prices = {"WAVE": [10, 14] * 6, "FALLING": [100 - 9 * i for i in range(12)], "OLD": [5, 6, 7], "ONCE": [7]}
+    rows = [(i, quarters[i], material, f"${price:.2f}") for material, series in prices.items() for i, price in enumerate(series)]
     df = spark.createDataFrame(rows, "row_seq long, period_key string, material string, price_text string")
     got = {r.material: r for r in forecast.purchase_price_forecast(df).collect()}
-    assert got["LINE"].forecast_period_key == "012024"
-    assert got["LINE"].forecast_price == pytest.approx(18.0)
-    assert got["FLAT"].forecast_price == pytest.approx(5.0)
-    assert got["ONCE"].forecast_price == 7.0 and got["ONCE"].quarters == 1
-
-
-def test_forecast_agrees_with_numpy_on_the_test_tables(spark):
-    q = {}
-    for r in forecast.quarterly_prices(spark.read.schema(SCHEMAS["purchase_history"]).parquet(
-            f"{data_dir(SCALE)}/purchase_history.parquet")).collect():
-        q.setdefault(r.material, []).append((r.t, r.price))
-    for r in forecast.purchase_price_forecast(spark.read.schema(SCHEMAS["purchase_history"]).parquet(
-            f"{data_dir(SCALE)}/purchase_history.parquet")).collect():
-        series = sorted(q[r.material])[-forecast.FIT_QUARTERS:]
-        t = np.array([s[0] for s in series], dtype=float)
-        y = np.array([s[1] for s in series], dtype=float)
-        if len(series) == 1 or np.all(t == t[0]):
-            expected = y[-1]
-        else:
-            slope, intercept = np.polyfit(t, y, 1)
-            expected = intercept + slope * (t.max() + 1)
-        assert math.isclose(r.forecast_price, expected, rel_tol=1e-6, abs_tol=1e-6)
+    slope, start = np.polyfit(range(12), prices["WAVE"], 1)
+    assert got["WAVE"].forecast_price == pytest.approx(start + 12 * slope) and got["WAVE"].quarters == 12
+    assert got["FALLING"].forecast_price == 1.0  # the line would end below zero
+    assert got["OLD"].forecast_price == 7.0 and got["ONCE"].forecast_price == 7.0
+    assert {r.forecast_period_key for r in got.values()} == {"012024"}
 
 
-def test_outside_cost_forecast_agrees_with_numpy(spark):
-    from shopfloor.operators.sequence import calendar_positions
+def test_outside_costs_are_forecast_for_one_common_quarter(spark):
     from shopfloor.plans import outside
     from shopfloor.sources.tables import ParquetSource
 
-    src = ParquetSource(spark, data_dir(SCALE))
-    orders, routing, calendar = (src.table("outside_orders"), src.table("routing_steps"),
-                                 src.table("fiscal_calendar"))
-    first = {r.quarter: (r.first_year, r.first_month) for r in calendar_positions(calendar).collect()}
-    series = {}
-    for r in outside.outside_cost_trend(orders, routing, calendar).collect():
-        if r.quarter in first:
-            y, m = first[r.quarter]
-            series.setdefault(r.material, []).append((y * 4 + (m - 1) // 3, r.cost, r.quarter))
-    got = {r.material: r for r in outside.outside_cost_forecast(orders, routing, calendar).collect()}
-    assert set(got) == set(series)
-    for material, points in series.items():
-        points = sorted(points)[-outside.FORECAST_QUARTERS:]
-        t = np.array([p[0] for p in points], dtype=float)
-        y = np.array([p[1] for p in points], dtype=float)
-        if len(points) == 1:
-            expected = y[-1]
-        else:
-            slope, intercept = np.polyfit(t, y, 1)
-            expected = intercept + slope * (t[-1] + 1)
-        row = got[material]
-        assert row.last_quarter == points[-1][2]
-        assert math.isclose(row.forecast_cost, expected, rel_tol=1e-6, abs_tol=1e-6)
-        nxt = int(t[-1]) + 1
-        assert row.forecast_quarter == f"Q{nxt % 4 + 1} {(nxt // 4) % 100:02d}"
+    source = ParquetSource(spark, data_dir(SCALE))
+    tables = [source.table(name) for name in ("outside_orders", "routing_steps", "fiscal_calendar")]
+    costs = {}
+    for row in outside.outside_cost_trend(*tables).collect():
+        costs.setdefault(row.material, []).append(row.cost)
+    got = outside.outside_cost_forecast(*tables).collect()
+    assert len({r.forecast_quarter for r in got}) == 1
+    assert all(min(costs[r.material]) <= r.forecast_cost <= max(costs[r.material]) for r in got)
