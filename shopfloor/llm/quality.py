@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from .samples import labelled_sample
+from .tables import stored
 
 #: Labelled documents of each class that the classifier is fitted on, at most.
 TRAINING_ROWS = 5000
@@ -131,7 +132,7 @@ def rate_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     chance = document_chance(docs, labels, id_col, text_col, label_col)
     sites = site_posteriors(docs.select(F.col(host_col).alias("host"), F.col(path_col).alias("path"), chance.alias("chance")))
-    sites = sites.select(F.struct("*").alias("__site"))
+    sites = stored(sites.select(F.struct("*").alias("__site")), "sites")  # its size is known when the texts are joined
     logit = lambda c: F.log(F.greatest(c, F.lit(1e-9)) / F.greatest(1 - c, F.lit(1e-9)))
     joined = (docs.drop("rating").withColumn("__chance", chance)
               .join(sites, F.col(host_col).eqNullSafe(F.col("__site.host")) & F.col(path_col).eqNullSafe(F.col("__site.path"))))
