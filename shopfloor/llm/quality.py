@@ -109,8 +109,8 @@ def site_posteriors(chances: DataFrame) -> DataFrame:
     ``chances`` has ``host``, ``path`` and ``chance``.  Also returns ``corpus``, the
     mean over all documents.  Only sums per group are shuffled.
     """
-    paths = chances.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("chance").alias("total"),
-                                                F.sum(F.col("chance") ** 2).alias("squares"))
+    paths = stored(chances.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("chance").alias("total"),
+                                                       F.sum(F.col("chance") ** 2).alias("squares")), "paths")
     corpus = paths.agg(F.sum("total") / F.sum("n")).first()[0]
     hosts = (paths.groupBy("host").agg(*(F.sum(c).alias(c) for c in ("n", "total", "squares")))
              .withColumn("prior", F.lit(corpus).cast("double")))
