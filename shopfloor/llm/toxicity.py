@@ -29,6 +29,7 @@ TRAINING_CHARS = 8000
 HELD_OUT = 5
 
 _STEPS, _BATCH, _RATE = 900, 64, 0.05
+_LEAST_DOCUMENTS = 3
 _BYTES_AT_ONCE = 1 << 22
 #: ASCII letters in lower case, digits and all bytes of other letters; the rest separates words.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
@@ -76,6 +77,7 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     bags = [distinct_buckets(t.encode("utf-8", "replace"), flags).astype(np.int32) for t in texts]
     documents = np.bincount(np.concatenate(bags), minlength=buckets)
     weights = (np.log((len(bags) + 1) / (documents + 1)) ** 2).astype(np.float32)  # what every text has says little
+    weights[documents < _LEAST_DOCUMENTS] = 0  # too rare to have learned anything from
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.1, (buckets, DIMENSIONS)).astype(np.float32)
     softmax = random.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
