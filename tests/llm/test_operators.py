@@ -149,7 +149,8 @@ def test_toxicity_on_unseen_spellings(spark):
     # Made-up texts with mild insults; the held-out ones misspell them.
     rng = random.Random(2)
     insult = lambda i: rng.choice(["blockhead", "nincompoop"] if zlib.crc32(str(i).encode()) % 5 else ["blockhaed", "nincompooop"])
-    rows = [(i, prose(rng, 20) + f" {insult(i)} " * (i % 2) + prose(rng, 20), i % 2) for i in range(400)]
+    plain = lambda: " ".join(rng.choices(WORDS, k=20))
+    rows = [(i, f"{plain()} {insult(i) if i % 2 else 'the'} {plain()}", i % 2) for i in range(400)]
     docs = spark.createDataFrame([r[:2] for r in rows] + [(900, None), (901, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
     got = toxicity.score_toxicity(docs, labels).collect()
