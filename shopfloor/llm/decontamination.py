@@ -34,6 +34,7 @@ _STEPS, _SAMPLED = 16, 10
 _LEAST_ADVANCE = 6
 _DAMAGED_WORDS = 0.05
 _BYTES_AT_ONCE = 4 << 20
+_STARTS_AT_ONCE = 1 << 14  # the arrays of so many walks stay in a core's cache
 _END = np.uint64(0)
 
 
@@ -51,8 +52,27 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words), np.uint64, len(words)) + np.uint64(1)
 
 
-def walk_keys(hashes: np.ndarray, starts: np.ndarray, repetition: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of the random walk from each start, and where it ends; windows hold ``width`` words.
+def _walk(mixed: np.ndarray, starts: np.ndarray, walk: tuple[np.ndarray, np.ndarray], steps: range,
+          sampled: set[int], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Take ``steps`` further; ``walk`` holds the hashes so far and the places reached."""
+    keys, at = (part.copy() for part in walk)
+    for step in steps:
+        word = mixed[at]
+        if step >= width:  # no walk leaves its window earlier
+            word[at >= starts + width] = _END
+        if step in sampled:
+            keys ^= word
+            keys *= np.uint64(0x100000001B3)
+            keys ^= keys >> np.uint64(29)
+        word >>= np.uint64(40 + step)
+        word &= np.uint64(1)
+        at += word.view(np.int64)
+    return keys, at
+
+
+def walk_keys(hashes: np.ndarray, starts: np.ndarray, repetition: int,
+              widths: list[int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By width of window in words: a hash of the random walk from each start, and where it ends.
 
     ``hashes`` must go on for ``_STEPS`` values after the last start.
     """
@@ -62,16 +82,11 @@ def walk_keys(hashes: np.ndarray, starts: np.ndarray, repetition: int, width: in
     mixed = hashes * odd
     mixed ^= mixed >> np.uint64(31)
     mixed *= np.uint64(0x9E3779B97F4A7C15)
-    at, keys = starts.copy(), np.zeros(len(starts), np.uint64)
-    for step in range(_STEPS):
-        word = mixed[at]
-        if width < _STEPS:
-            word[at >= starts + width] = _END
-        if step in sampled:
-            keys = (keys ^ word) * np.uint64(0x100000001B3)
-            keys ^= keys >> np.uint64(29)
-        at += ((word >> np.uint64(40 + step)) & np.uint64(1)).astype(np.int64)
-    return keys, at
+    shared, taken, walks = (np.zeros(len(starts), np.uint64), starts), 0, {}
+    for width in sorted(widths):  # windows of all widths share the steps that none can end in
+        shared, taken = _walk(mixed, starts, shared, range(taken, width), sampled, width), width
+        walks[width] = _walk(mixed, starts, shared, range(width, _STEPS), sampled, width)
+    return walks
 
 
 @dataclass
@@ -95,7 +110,7 @@ def index_items(items: list[tuple[object, str | None]], recall: float = RECALL)
         padded = [np.concatenate([_hashes(w), np.zeros(_STEPS, np.uint64)]) for _, w in words]
         base = np.cumsum([0, *map(len, padded)])[:-1]
         for repetition in range(repetitions(recall)):
-            keys, end = walk_keys(np.concatenate(padded), base[item] + offset, repetition, width)
+            keys, end = walk_keys(np.concatenate(padded), base[item] + offset, repetition, [width])[width]
             order = np.argsort(keys, kind="stable")
             if width == _STEPS:  # walks that hardly leave a common word would match everywhere
                 order = order[(end - base[item] - offset)[order] >= _LEAST_ADVANCE]
@@ -131,16 +146,21 @@ def fewest_edits(item: str, text: str) -> int:
 
 def _candidates(hashes: np.ndarray, starts: np.ndarray, index: ItemIndex) -> np.ndarray:
     """Distinct rows of item and the place where it would begin."""
-    found = [np.empty((0, 2), np.int64)]
-    for (width, repetition), (keys, item, offset) in index.tables.items():
-        walked, _ = walk_keys(hashes, starts, repetition, width)
-        bits = np.uint64(44)
-        likely = np.zeros(1 << 20, bool)
-        likely[keys >> bits] = True
-        places = np.flatnonzero(likely[walked >> bits])
-        low, high = (np.searchsorted(keys, walked[places], side) for side in ("left", "right"))
-        for place, a, b in zip(starts[places[low < high]], low[low < high], high[low < high]):
-            found.append(np.column_stack([item[a:b], place - offset[a:b]]))
+    found, bits = [np.empty((0, 2), np.int64)], np.uint64(44)
+    likely = {table: np.zeros(1 << 20, bool) for table in index.tables}
+    for table, (keys, _, _) in index.tables.items():
+        likely[table][keys >> bits] = True
+    widths, repeated = (sorted(set(part)) for part in zip(*index.tables)) if index.tables else ([], [])
+    for first in range(0, len(starts), _STARTS_AT_ONCE):
+        block = starts[first:first + _STARTS_AT_ONCE]
+        near = hashes[block[0]:block[-1] + _STEPS + 1]
+        for repetition in repeated:
+            for width, (walked, _) in walk_keys(near, block - block[0], repetition, widths).items():
+                keys, item, offset = index.tables[width, repetition]
+                places = np.flatnonzero(likely[width, repetition][walked >> bits])
+                low, high = (np.searchsorted(keys, walked[places], side) for side in ("left", "right"))
+                for place, a, b in zip(block[places[low < high]], low[low < high], high[low < high]):
+                    found.append(np.column_stack([item[a:b], place - offset[a:b]]))
     return np.unique(np.concatenate(found), axis=0)
 
 
