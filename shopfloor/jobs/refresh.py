@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators.sequence import calendar_positions
 from shopfloor.plans import labor, load, outside, process, purchasing
+from shopfloor.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -62,11 +64,7 @@ def with_retry(task: Callable[[], None], retries: int = 1, name: str = "task",
 
 
 def labor_hours_refresh(spark: SparkSession, source: Source, store: Store) -> DataFrame:
-    """Write ``work_order_trends`` and ``planned_hours`` from one read of bookings, routing and rates.
-
-    The work-order result carries a lazy one-row-per-order check, so a
-    duplicate fails the write before the table is committed.
-    """
+    """Write ``work_order_trends`` and ``planned_hours`` from one read of bookings, routing and rates."""
     bookings = source.table("labor_bookings")
     routing = source.table("routing_steps")
     rates = source.table("burden_rates")
@@ -167,9 +165,32 @@ def store_period_tables(spark: SparkSession, source: Source, root: str) -> DataF
     counts = []
     for name in ("purchase_history", "vendor_history"):
         target = f"{root.rstrip('/')}/{name}"
-        source.table(name).write.mode("overwrite").partitionBy("period_key").parquet(target)
+        # Tasks get whole periods, so that small ones are one file; large periods are split.
+        source.table(name).hint("rebalance", "period_key").write.mode("overwrite").partitionBy("period_key").parquet(target)
         back = spark.read.schema(source.table(name).schema).parquet(target)
         counts.append(back.groupBy("period_key").agg(F.count(F.lit(1)).alias("row_count"))
                           .select(F.concat(F.lit(f"{name}/"), F.col("period_key")).alias("table_name"),
                                   "row_count"))
     return counts[0].unionByName(counts[1])
+
+
+def source_snapshot(spark: SparkSession, source: Source, root: str) -> DataFrame:
+    """Copy every source table whole to ``root``, so that all jobs of a run start from the same data.
+
+    All tables are looked up first: one that is missing or lacks a column fails the job
+    before anything stored is replaced.  Purchase and vendor history are stored by
+    ``period_key``, which stays text.  Returns ``table_name, row_count, column_count``
+    of what is read back.
+    """
+    tables = {name: source.table(name) for name in SCHEMAS}
+    reports = []
+    for name, table in tables.items():
+        target = f"{root.rstrip('/')}/{name}"
+        if "period_key" in table.columns:
+            table.hint("rebalance", "period_key").write.mode("overwrite").partitionBy("period_key").parquet(target)
+        else:
+            table.write.mode("overwrite").parquet(target)
+        back = spark.read.schema(table.schema).parquet(target)
+        reports.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count", F.lit(len(back.columns)).cast("long").alias("column_count")))
+    return reduce(DataFrame.unionByName, reports)

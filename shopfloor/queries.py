@@ -488,3 +488,10 @@ def lead_time_adherence(spark: SparkSession, root: str) -> DataFrame:
     """Planned and actual lead time of each work order, and its days late."""
     t = _Tables(spark, root)
     return orders.lead_time_adherence(t.work_orders, t.labor_bookings)
+
+
+def work_center_capacity(spark: SparkSession, root: str) -> DataFrame:
+    """Hours booked per work center and month, against the hours planned from work orders and routing."""
+    t = _Tables(spark, root)
+    return load.work_center_capacity(t.labor_bookings, t.routing_steps, t.burden_rates, t.work_orders,
+                                     t.planned_work_centers)

@@ -85,12 +85,24 @@ class ParquetStore:
         return spark.read.parquet(self.path(name))
 
 
+#: Text keys of growing tables without ``row_seq``; their last digit deals the rows out.
+DIGIT_KEYS = {"outside_orders": "po_number", "work_orders": "work_order", "routing_steps": "material",
+              "planned_work_centers": "material"}
+
+
+def last_digit_predicates(column: str) -> list[str]:
+    """SQL conditions of which every row meets exactly one: the last digit of ``column``, or none."""
+    digits = [f"{column} LIKE '%{digit}'" for digit in range(10)]
+    return [*digits, f"{column} IS NULL OR NOT ({' OR '.join(digits)})"]
+
+
 @dataclass
 class JdbcSource:
     """Reads whole database tables over JDBC.
 
-    ``partitioning`` maps a table to ``(column, lower, upper, partitions)`` so a
-    large table is read by many tasks in parallel instead of one connection.
+    Growing tables are read by many tasks, each over its own connection: in ranges of
+    ``row_seq``, else by the last digit of a text key.  ``partitioning`` maps a table to
+    other ranges, as ``(column, lower, upper, partitions)``.
     """
 
     spark: SparkSession
@@ -106,12 +118,15 @@ class JdbcSource:
             props.setdefault("pushDownPredicate", "false")
         return props
 
+    def _quoted(self, column: str) -> str:
+        return f"`{column}`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else f'"{column}"'
+
     def partitioned_by(self, name: str, column: str, partitions: int) -> "JdbcSource":
         """Read ``name`` in ``partitions`` parallel ranges of an integer ``column`` (e.g. ``row_seq``).
 
         The range bounds come from one ``min``/``max`` query, a single row.
         """
-        quoted = f"`{column}`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else f'"{column}"'
+        quoted = self._quoted(column)
         bounds = self.spark.read.jdbc(
             self.url, f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {name}) b",
             properties=self._read_properties()).first()
@@ -121,12 +136,19 @@ class JdbcSource:
 
     def table(self, name: str) -> DataFrame:
         props = self._read_properties()
+        whole = self.spark.read.jdbc(self.url, name, properties=props)
+        stored = {c.strip().lower(): c for c in whole.columns}
+        if "row_seq" in stored and name not in self.partitioning:
+            self.partitioned_by(name, stored["row_seq"], self.spark.sparkContext.defaultParallelism)
         if name in self.partitioning:
             column, lower, upper, parts = self.partitioning[name]
             df = self.spark.read.jdbc(self.url, name, column=column, lowerBound=lower,
                                       upperBound=upper, numPartitions=parts, properties=props)
+        elif (key := DIGIT_KEYS.get(name)) in stored:
+            df = self.spark.read.jdbc(self.url, name, predicates=last_digit_predicates(self._quoted(stored[key])),
+                                      properties=props)
         else:
-            df = self.spark.read.jdbc(self.url, name, properties=props)
+            df = whole
         df = df.toDF(*[c.strip().lower() for c in df.columns])
         schema = SCHEMAS.get(name)
         if schema is None:

@@ -9,6 +9,8 @@ late bookings simply update the aggregates they belong to.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,12 +39,32 @@ def read_stream(spark: SparkSession, path: str, name: str,
     return reader.parquet(path)
 
 
-def _run(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop (restartable from ``checkpoint``)."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Process everything available now, then stop (restartable from ``checkpoint``).
+
+    New checkpoints keep their state in RocksDB, on disk, so that it may outgrow the
+    executors' memory.
+    """
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
     query.awaitTermination()
 
 
+def _newest_complete(spark: SparkSession, folder: str, key: str) -> int | None:
+    """The highest ``<key>=<number>`` below ``folder`` whose write was completed; a stopped one has no success mark."""
+    numbers = sorted((int(name.split("=", 1)[1]) for name in folder_entries(spark, folder)
+                      if name.startswith(f"{key}=")), reverse=True)
+    return next((n for n in numbers if "_SUCCESS" in folder_entries(spark, f"{folder}/{key}={n}")), None)
+
+
 def work_center_load_stream(spark: SparkSession, bookings: DataFrame, rates: DataFrame,
                             output: str, checkpoint: str) -> DataFrame:
     """Keep the monthly work-center load current while bookings arrive.
@@ -58,17 +80,18 @@ def work_center_load_stream(spark: SparkSession, bookings: DataFrame, rates: Dat
         monthly = load.monthly_from_periods(batch)
         load.load_from_monthly(monthly, rates).write.mode("overwrite").parquet(output)
 
-    _run(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(spark, sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     return spark.read.parquet(output)
 
 
 def order_hours_stream(spark: SparkSession, bookings: DataFrame, rates: DataFrame,
-                       output: str, checkpoint: str) -> DataFrame:
+                       output: str, checkpoint: str, compact_every: int = 50) -> DataFrame:
     """Running booked hours per (material, work order), overhead activities excluded.
 
     Only groups changed by a batch are emitted (update mode) and written to a
     change log keyed by batch id; the current table is the newest version of
-    each key in that log.
+    each key in that log.  After every ``compact_every`` batches the current table is
+    stored, and changes up to then are not read again.
     """
     cleaned = labor_plans.cleaned_bookings(bookings, rates)
     totals = (cleaned.filter(F.col("material").isNotNull() & F.col("work_order").isNotNull())
@@ -76,18 +99,32 @@ def order_hours_stream(spark: SparkSession, bookings: DataFrame, rates: DataFram
               .agg(F.count(F.lit(1)).alias("bookings"),
                    F.coalesce(F.sum("hours_worked"), F.lit(0.0)).alias("hours"),
                    F.max("row_seq").alias("last_row_seq")))
-    changes = f"{output.rstrip('/')}/changes"
+    root = output.rstrip("/")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            current_order_hours(spark, root).write.mode("overwrite").parquet(
+                f"{root}/compacted/batch_id={batch_id}")
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    _run(spark, totals.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
     return current_order_hours(spark, output)
 
 
+def order_hours_log(spark: SparkSession, output: str) -> DataFrame:
+    """The newest compacted table and the changes since, each row with its ``batch_id``."""
+    root = output.rstrip("/")
+    compacted = _newest_complete(spark, f"{root}/compacted", "batch_id")
+    changes = spark.read.parquet(f"{root}/changes")
+    if compacted is None:
+        return changes
+    table = spark.read.parquet(f"{root}/compacted/batch_id={compacted}").withColumn("batch_id", F.lit(compacted))
+    return changes.filter(F.col("batch_id") > compacted).unionByName(table)
+
+
 def current_order_hours(spark: SparkSession, output: str) -> DataFrame:
-    """The latest totals per (material, work order) from the change log."""
-    log = spark.read.parquet(f"{output.rstrip('/')}/changes")
+    """The latest totals per (material, work order)."""
+    log = order_hours_log(spark, output)
     latest = F.max_by(F.struct("bookings", "hours", "last_row_seq"), F.col("batch_id")).alias("_row")
     return (log.groupBy("material", "work_order").agg(latest)
                .select("material", "work_order", "_row.bookings", "_row.hours", "_row.last_row_seq"))
@@ -102,32 +139,46 @@ def outside_lines_dedup_stream(spark: SparkSession, lines: DataFrame, output: st
     exactly once.
     """
     distinct = lines.dropDuplicates()
-    _run(distinct.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
+    _run(spark, distinct.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
     return spark.read.schema(SCHEMAS["outside_orders"]).parquet(output)
 
 
 PROCESS_COLUMNS = ["material", "work_order", "activity_key", "operation", "end_date"]
 
 
+def stored_bookings(spark: SparkSession, store: str, days: int) -> DataFrame | None:
+    """Bookings of the last ``days`` days in a store partitioned by ``end_day``; None if it is empty."""
+    stored = [date.fromisoformat(name.split("=", 1)[1]) for name in folder_entries(spark, store)
+              if name.startswith("end_day=")]
+    if not stored:
+        return None
+    first = max(stored) - timedelta(days=days)
+    return (spark.read.option("basePath", store).parquet(*[f"{store}/end_day={d}" for d in sorted(stored) if d >= first])
+                 .select(*PROCESS_COLUMNS))
+
+
 def process_days_stream(spark: SparkSession, bookings: DataFrame, routing: DataFrame,
                         output: str, checkpoint: str, days: int = process.LOOKBACK_DAYS) -> DataFrame:
     """Process and wait days per routing step, recomputed as bookings arrive.
 
-    Usable bookings are appended to a store, one folder per batch; after each
-    batch the trailing window is measured back from the latest end date stored
-    so far and the days are recomputed, so a late booking that moves the window
-    changes earlier results.
+    Usable bookings are stored by the day they end on; after each batch the trailing
+    window is measured back from the latest end date stored so far and the days are
+    recomputed, so a late booking that moves the window changes earlier results.  The
+    latest day only rises: days that left the window are not read again and may be deleted.
     """
     store = f"{output.rstrip('/')}/bookings"
     result = f"{output.rstrip('/')}/result"
     usable = process.usable_bookings(bookings).select(*PROCESS_COLUMNS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
-        stored = spark.read.parquet(store).select(*PROCESS_COLUMNS)
-        process.process_days(stored, routing, days).write.mode("overwrite").parquet(result)
-
-    _run(usable.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
+        # Only this batch's own part of each day is replaced, if the batch is run again.
+        (batch.withColumns({"end_day": F.to_date("end_date"), "batch_id": F.lit(batch_id)})
+              .hint("rebalance", "end_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("end_day", "batch_id").parquet(store))
+        stored = stored_bookings(spark, store, days)
+        process.process_days(batch if stored is None else stored, routing, days).write.mode("overwrite").parquet(result)
+
+    _run(spark, usable.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
     return spark.read.parquet(result)
 
 
@@ -145,13 +196,7 @@ class LastVendorTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version = self._discover_version()
-
-    def _discover_version(self) -> int | None:
-        """Newest version whose write was completed; a stopped merge leaves no success mark."""
-        versions = sorted((int(name.split("=", 1)[1]) for name in folder_entries(self.spark, self.root)
-                           if name.startswith("version=")), reverse=True)
-        return next((v for v in versions if "_SUCCESS" in folder_entries(self.spark, f"{self.root}/version={v}")), None)
+        self.version = _newest_complete(spark, self.root, "version")
 
     def current(self) -> DataFrame:
         """The newest version of the table (empty before the first merge)."""

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["labor_bookings", "routing_steps", "burden_rates", "outside_orders", "fiscal_calendar",
+TABLES = ["labor_bookings", "routing_steps", "planned_work_centers", "burden_rates", "outside_orders", "fiscal_calendar",
           "purchase_history", "vendor_history", "work_orders", "frame_parts", "excluded_parts", "cost_overrides"]
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shopfloor.jobs import refresh
 from shopfloor.plans import labor, load, purchasing
-from shopfloor.sources.tables import JdbcSource, JdbcStore, ParquetSource, ParquetStore, jdbc_settings
+from shopfloor.sources.schemas import SCHEMAS
+from shopfloor.sources.tables import DIGIT_KEYS, JdbcSource, JdbcStore, ParquetSource, ParquetStore, jdbc_settings
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -134,3 +135,25 @@ def test_command_line_runs_a_job(spark, scratch, capsys):
     assert main(["labor", "--source", data_dir("odd"), "--warehouse", scratch]) == 0
     lines = capsys.readouterr().out.strip().split("\n")
     assert {line.split("\t")[0] for line in lines} == {"work_order_trends", "planned_hours"}
+
+
+def test_snapshot_copies_growing_tables_over_several_connections(spark, odd, scratch):
+    url, props = jdbc_settings(spark, database=f"snap_{uuid.uuid4().hex[:8]}")
+    for name in SCHEMAS:
+        JdbcStore(url, props).write(odd.table(name), name)
+    source = JdbcSource(spark, url, props)
+    for name in ("labor_bookings", "purchase_history", *DIGIT_KEYS):
+        assert source.table(name).rdd.getNumPartitions() > 1
+    first = rows(refresh.source_snapshot(spark, source, f"{scratch}/snapshot"))
+    assert first == rows(refresh.source_snapshot(spark, source, f"{scratch}/snapshot"))
+    assert {r[0]: r[2] for r in first} == {name: len(schema) for name, schema in SCHEMAS.items()}
+    copy = ParquetSource(spark, f"{scratch}/snapshot")
+    for name in SCHEMAS:
+        assert copy.table(name).exceptAll(odd.table(name)).count() == 0 == odd.table(name).exceptAll(copy.table(name)).count()
+
+
+def test_snapshot_keeps_what_is_stored_if_a_column_is_missing(spark, odd, scratch):
+    odd.table("fiscal_calendar").write.parquet(f"{scratch}/fiscal_calendar")
+    with pytest.raises(Exception):
+        refresh.source_snapshot(spark, ParquetSource(spark, scratch), scratch)
+    assert ParquetSource(spark, scratch).table("fiscal_calendar").count() == odd.table("fiscal_calendar").count()

@@ -120,3 +120,28 @@ def test_last_vendor_table_merges_periods_in_any_order(spark, odd, scratch):
         if r.material not in best or rank < best[r.material][0]:
             best[r.material] = (rank, (r.material, r.period_key, r.vendor, r.row_seq))
     assert once == ordered(v[1] for v in best.values())
+
+
+def test_order_hours_are_the_same_from_a_compacted_log(spark, odd, scratch):
+    bookings, rates = odd.table("labor_bookings").limit(300), odd.table("burden_rates")
+    for write in drop_files(bookings.orderBy("row_seq"), f"{scratch}/in", "row_seq", 3):
+        write()
+    results = []
+    for name, every in (("plain", 50), ("compacted", 2)):
+        stream = jobs.read_stream(spark, f"{scratch}/in", "labor_bookings", 1)
+        result = jobs.order_hours_stream(spark, stream, rates, f"{scratch}/{name}", f"{scratch}/{name}-cp", every)
+        results.append([tuple(r) for r in result.collect()])
+    assert_same_rows(results[1], results[0], abs_=1e-6)
+    read = jobs.order_hours_log(spark, f"{scratch}/compacted").select("batch_id").distinct().collect()
+    assert {r.batch_id for r in read} <= {1, 2}
+
+
+def test_days_before_the_window_are_not_read(spark, scratch):
+    rows = spark.sql("""select 'M' material, 'W' work_order, 'K' activity_key, '0010' operation, d end_date, to_date(d) end_day
+                        from values (timestamp_ntz '2023-01-01 10:00'), (timestamp_ntz '2023-01-05 10:00'),
+                                    (timestamp_ntz '2023-01-09 23:00') as t(d)""")
+    assert jobs.stored_bookings(spark, f"{scratch}/store", 4) is None
+    rows.write.partitionBy("end_day").parquet(f"{scratch}/store")
+    stored = jobs.stored_bookings(spark, f"{scratch}/store", 4)
+    assert sorted(r.end_date.day for r in stored.collect()) == [5, 9]
+    assert not any("2023-01-01" in file for file in stored.inputFiles())
