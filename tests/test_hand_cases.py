@@ -251,3 +251,22 @@ def test_vendor_table_is_found_again(spark, scratch, scheme):
     assert first.current().count() == 0
     merged = first.merge(vendors).count()
     assert LastVendorTable(spark, f"{scheme}{scratch}/vendors").merge(vendors.limit(1)).count() == merged > 1
+
+
+def test_capacity_counts_repeated_steps_once(spark):
+    bookings = table(spark, "labor_bookings", [
+        {"row_seq": 1, "fiscal_period": "03/2023", "material": "X", "work_order": "1", "activity_key": "K", "work_center": "B",
+         "hours_worked": 2.0}])
+    step = {"material": "M", "base_qty": 1.0, "setup": 0.0, "run_unit": "H", "setup_unit": "H"}
+    routing = table(spark, "routing_steps", [
+        {**step, "operation": 10, "labor_run": 2.0}, {**step, "operation": 10, "labor_run": 3.0},
+        {**step, "operation": 10, "labor_run": 9.0, "base_qty": 0.0}, {**step, "operation": 20, "labor_run": 5.0}])
+    start = dt.date(2023, 3, 15)
+    orders = table(spark, "work_orders", [
+        {"work_order": "1", "material": "M", "order_qty": 4.0, "planned_start": start},
+        {"work_order": "2", "material": "M", "order_qty": 0.0, "planned_start": start},
+        {"work_order": "3", "material": "M", "order_qty": 7.0}])
+    centers = table(spark, "planned_work_centers", [{"material": "M", "operation": "0010", "work_center": "A"},
+                                                    {"material": "M", "operation": "0020"}])
+    got = load.work_center_capacity(bookings, routing, table(spark, "burden_rates", []), orders, centers)
+    assert sorted(tuple(r) for r in got.collect()) == [("03 23", "A", 0.0, 12.0, 0.0), ("03 23", "B", 2.0, 0.0, None)]
