@@ -29,7 +29,7 @@ TRAINING_CHARS = 8000
 HELD_OUT = 5
 
 _STEPS, _BATCH, _RATE = 900, 64, 0.05
-_LEAST_DOCUMENTS = 3
+_CHANCE = 12  # squared standard deviations that an n-gram's count may be off by chance
 _BYTES_AT_ONCE = 1 << 22
 #: ASCII letters in lower case, digits and all bytes of other letters; the rest separates words.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
@@ -67,6 +67,18 @@ def distinct_buckets(text: bytes, seen: np.ndarray) -> np.ndarray:
     return found
 
 
+def ngram_weights(bags: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """How much each bucket counts in a text's average: 0 if toxic texts have it about as often as others.
+
+    Without this, a single insult would drown in the average of a long text.
+    """
+    owner = np.repeat(labels, [len(bag) for bag in bags])
+    documents, toxic = (np.bincount(np.concatenate(bags), w, 1 << BUCKET_BITS) for w in (None, owner))
+    rate = labels.mean()
+    surprise = (toxic - documents * rate) ** 2 / np.maximum(documents * rate * (1 - rate), 1e-9)
+    return np.sqrt(np.maximum(surprise - _CHANCE, 0)).astype(np.float32)
+
+
 def train(texts: list[str], labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     """Fit n-gram vectors and softmax by stochastic gradient descent with per-weight rates."""
     buckets = 1 << BUCKET_BITS
@@ -75,9 +87,7 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 0) -> ToxicityModel:
                              float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))))
     flags = np.zeros(buckets, bool)
     bags = [distinct_buckets(t.encode("utf-8", "replace"), flags).astype(np.int32) for t in texts]
-    documents = np.bincount(np.concatenate(bags), minlength=buckets)
-    weights = (np.log((len(bags) + 1) / (documents + 1)) ** 2).astype(np.float32)  # what every text has says little
-    weights[documents < _LEAST_DOCUMENTS] = 0  # too rare to have learned anything from
+    weights = ngram_weights(bags, labels)
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.1, (buckets, DIMENSIONS)).astype(np.float32)
     softmax = random.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
