@@ -55,20 +55,21 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def added_spans(text: str, known: list[Span], model: tuple[np.ndarray, np.ndarray]) -> list[Span]:
-    """What the random field finds outside the ``known`` spans."""
-    taken = sorted((start, end) for _, start, end in known)
-    hints = [m.span() for pattern in (_NUMBERS, _DISGUISED) for m in pattern.finditer(text)]
+    """What the random field finds between the ``known`` spans."""
     found, at = [], 0
-    for start, end in sorted(hints):
-        start = _WORD_START.search(text, max(at, start - _WORD), start).start()
-        if start < at or any(a < end and start < b for a, b in taken):
-            continue
-        left = max([0, start - _BEFORE, *(b for _, b in taken if b <= start)])
-        right = min([len(text), end + _AFTER, *(a for a, _ in taken if a >= end)])
-        for kind, a, b in best_spans(text[left:right], *model):
-            if left + a >= at:
-                found.append((kind, left + a, left + b))
-                at = left + b
+    for gap_end, next_at in sorted((start, end) for _, start, end in [*known, ("", len(text), len(text))]):
+        gap = at
+        hints = [m.span() for pattern in (_NUMBERS, _DISGUISED) for m in pattern.finditer(text, gap, max(gap, gap_end))]
+        for start, end in sorted(hints):
+            if end <= at:
+                continue
+            start = _WORD_START.search(text, max(at, start - _WORD), max(at, start)).start()
+            left, right = max(gap, start - _BEFORE), min(gap_end, end + _AFTER)
+            for kind, a, b in best_spans(text[left:right], *model):
+                if left + a >= at:
+                    found.append((kind, left + a, left + b))
+                    at = left + b
+        at = max(at, next_at)
     return found
 
 

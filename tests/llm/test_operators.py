@@ -195,6 +195,13 @@ def test_personal_data(spark):
     assert masked[1].startswith("Mail <email> or <ip>, not") and "9f86" not in masked[1] and masked[2] is None
 
 
+def test_numbers_next_to_others_are_masked():
+    # All addresses and numbers are made up.
+    model = spans.trained()
+    assert personal_data.masked("call +1 (826) 555-4081 10.20.30.40 now", model) == "call <phone> <ip> now"
+    assert personal_data.masked("to a.77@mail.example.com 5755695738806562 and", model) == "to <email> <card> and"
+
+
 def test_span_model_on_new_examples():
     model, examples = spans.trained(), spans._examples(200, random.Random(99))
     right = sum([(spans.KINDS[k], a, b) for a, b, k in marked] == spans.best_spans(text, *model) for text, marked in examples)
