@@ -31,17 +31,29 @@ MIN_WORDS = 5
 ITEM_BYTES_PER_PASS = 4 << 20
 
 _STEPS, _SAMPLED = 16, 10
+_GRAM = 4
+_WIDTHS = (16, 10, 6, 4, 3, 2, 1)  # few, as each one costs walks over all documents
 _LEAST_ADVANCE = 6
-_DAMAGED_WORDS = 0.05
+_HASHES = 2  # of each window; walks differ in where they stay and what they sample
 _BYTES_AT_ONCE = 4 << 20
 _STARTS_AT_ONCE = 1 << 14  # the arrays of so many walks stay in a core's cache
 _END = np.uint64(0)
 
 
-def repetitions(recall: float) -> int:
-    """How many hashes find a window with a twentieth of its words damaged with the chance ``recall``."""
-    once = (1 - _DAMAGED_WORDS) ** _SAMPLED
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - once)))
+def whole_window_chance(size: int, damaged: int, width: int) -> float:
+    """The chance that ``damaged`` random words of ``size`` leave ``width`` words in a row whole."""
+    ways = sum((-1) ** (k + 1) * math.comb(damaged + 1, k) * math.comb(size - k * width, damaged)
+               for k in range(1, min(damaged + 1, (size - damaged) // width) + 1))
+    return ways / math.comb(size, damaged)
+
+
+def window_width(size: int, max_edits: float, recall: float) -> int:
+    """The widest window of which an item of ``size`` words keeps a whole one with the chance ``recall``.
+
+    The share ``max_edits`` of its words, rounded up, is damaged.
+    """
+    damaged = math.ceil(size * max_edits - 1e-9)
+    return next((width for width in _WIDTHS if whole_window_chance(size, damaged, width) >= recall), _WIDTHS[-1])
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -89,6 +101,11 @@ def walk_keys(hashes: np.ndarray, starts: np.ndarray, repetition: int,
     return walks
 
 
+def _telling(starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    """Which walks are worth looking up: those that hardly leave a common word would match everywhere."""
+    return ends - starts >= min(width, _LEAST_ADVANCE)
+
+
 @dataclass
 class ItemIndex:
     """The hashes of a block of items, by window width and repetition, with item and offset of each."""
@@ -99,21 +116,25 @@ class ItemIndex:
     tables: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def index_items(items: list[tuple[object, str | None]], recall: float = RECALL) -> ItemIndex:
-    """Index items from each of their words on, so that damage in one place does not hide the rest."""
+def index_items(items: list[tuple[object, str | None]], max_edits: float = MAX_EDITS, recall: float = RECALL) -> ItemIndex:
+    """Index items from each of their words on, so that damage in one place does not hide the rest.
+
+    The shorter an item, the narrower its windows, so that some of them escape the damage.
+    """
     words = [(i, w) for i, text in items if len(w := _words(text)) >= MIN_WORDS]
+    width_of = [window_width(len(w), max_edits, recall) for _, w in words]
+    padded = [np.concatenate([_hashes(w), np.zeros(_STEPS, np.uint64)]) for _, w in words]
+    base = np.cumsum([0, *map(len, padded)])[:-1]
     tables = {}
-    for width in sorted({min(len(w), _STEPS) for _, w in words}):
-        rows = [(k, offset) for k, (_, w) in enumerate(words) if min(len(w), _STEPS) == width
+    for width in sorted(set(width_of)):
+        rows = [(k, offset) for k, (_, w) in enumerate(words) if width_of[k] == width
                 for offset in range(len(w) - width + 1)]
         item, offset = np.array(rows).T
-        padded = [np.concatenate([_hashes(w), np.zeros(_STEPS, np.uint64)]) for _, w in words]
-        base = np.cumsum([0, *map(len, padded)])[:-1]
-        for repetition in range(repetitions(recall)):
-            keys, end = walk_keys(np.concatenate(padded), base[item] + offset, repetition, [width])[width]
+        starts = base[item] + offset
+        for repetition in range(_HASHES):
+            keys, ends = walk_keys(np.concatenate(padded), starts, repetition, [width])[width]
             order = np.argsort(keys, kind="stable")
-            if width == _STEPS:  # walks that hardly leave a common word would match everywhere
-                order = order[(end - base[item] - offset)[order] >= _LEAST_ADVANCE]
+            order = order[_telling(starts, ends, width)[order]]
             tables[width, repetition] = keys[order], item[order], offset[order]
     return ItemIndex([i for i, _ in words], [b" ".join(w).decode("utf-8", "replace") for _, w in words],
                      [len(w) for _, w in words], tables)
@@ -144,6 +165,13 @@ def fewest_edits(item: str, text: str) -> int:
     return best
 
 
+def may_hold(item: str, text: str, edits: int) -> bool:
+    """False only if no part of ``text`` is within ``edits`` of ``item``: each edit changes at most ``_GRAM`` of its n-grams."""
+    grams = set(map("".join, zip(*(text[i:] for i in range(_GRAM)))))
+    shared = sum(map(grams.__contains__, map("".join, zip(*(item[i:] for i in range(_GRAM))))))
+    return shared >= len(item) - _GRAM + 1 - _GRAM * edits
+
+
 def _candidates(hashes: np.ndarray, starts: np.ndarray, index: ItemIndex) -> np.ndarray:
     """Distinct rows of item and the place where it would begin."""
     found, bits = [np.empty((0, 2), np.int64)], np.uint64(44)
@@ -184,9 +212,12 @@ def _search(texts: list[str | None], index: ItemIndex, max_edits: float) -> Iter
             current, words = doc, _words(texts[doc])
         first = place - int(begins[doc])
         part = b" ".join(words[max(0, first - slack):max(0, first) + size + slack]).decode("utf-8", "replace")
-        edits = fewest_edits(index.texts[item], part)
         checked[key] = place
-        if edits <= max_edits * len(index.texts[item]):
+        most = max_edits * len(index.texts[item])
+        if not may_hold(index.texts[item], part, int(most)):
+            continue
+        edits = fewest_edits(index.texts[item], part)
+        if edits <= most:
             best[key] = min(edits, best.get(key, edits))
     for (doc, item), edits in best.items():
         yield doc, item, edits
@@ -228,6 +259,8 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     Returns the document's id, the item's id, ``edits`` (characters changed in the best
     passage, up to ``max_edits`` of the item's length) and ``item_chars``.  NULL and empty
     texts hold nothing, and items of fewer than ``MIN_WORDS`` words are not searched for.
+    A passage is found with the chance ``recall`` or better if at most the share ``max_edits``
+    of the item's words differ, wherever they are; small edits in more words than that can hide it.
     Repeated documents and items each give their own rows; other columns are ignored.
 
     Items go to the executors in blocks of bounded size, with a pass over the
@@ -236,7 +269,7 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     id_type, item_type = docs.schema[id_col].dataType, items.schema[item_col].dataType
     schema = f"id {id_type.simpleString()}, item {item_type.simpleString()}, edits int, item_chars int"
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    passes = [texts.mapInArrow(partial(_search_batches, index=index_items(block, recall), max_edits=max_edits,
+    passes = [texts.mapInArrow(partial(_search_batches, index=index_items(block, max_edits, recall), max_edits=max_edits,
                                        item_type=to_arrow_type(item_type)), schema)
               for block in _item_blocks(items.select(item_col, item_text_col))]
     return reduce(DataFrame.union, passes).withColumnsRenamed({"id": id_col, "item": item_col})

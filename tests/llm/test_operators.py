@@ -171,6 +171,35 @@ def test_leaks_are_found_whole_and_edited(spark):
     assert found <= {(i, i % 20) for i in range(60)} and len(found) >= 57
 
 
+def test_leaks_of_every_length_are_found_with_a_fifth_of_the_words_changed(spark):
+    # Made-up items, copied with damaged words.
+    rng = random.Random(9)
+    sizes, items, texts = (5, 8, 12, 16, 20, 25, 40), [], []
+    for size in sizes:
+        for _ in range(40):
+            words = ["".join(rng.choices("abcdefghijklm", k=rng.randrange(4, 10))) for _ in range(size)]
+            items.append((len(items), " ".join(words)))
+            for places in ([0], rng.sample(range(size), size // 5)):
+                copy = [f'"{w}' if i in places else w for i, w in enumerate(words)]
+                texts.append((len(texts), f"{prose(rng, 20)} {' '.join(copy)} {prose(rng, 20)}"))
+    got = decontamination.find_passages(spark.createDataFrame(texts, "doc_id long, text string"),
+                                        spark.createDataFrame(items, "item_id long, text string")).collect()
+    found = {(r.doc_id, r.item_id) for r in got}
+    for k, size in enumerate(sizes):
+        for change in (0, 1):
+            assert sum((2 * i + change, i) in found for i in range(40 * k, 40 * k + 40)) >= 38, (size, change)
+
+
+def test_only_texts_without_a_near_passage_are_left_out_early():
+    rng = random.Random(10)
+    for _ in range(300):
+        item, text = ("".join(rng.choice("abcd") for _ in range(rng.randrange(12, 40))) for _ in range(2))
+        text += item[:9] + "x" + item[10:]
+        edits = decontamination.fewest_edits(item, text)
+        assert decontamination.may_hold(item, text, edits)
+    assert not decontamination.may_hold("abcdefghijkl", "mnopqrstuvwxyz", 2)
+
+
 def test_fewest_edits_matches_the_distance_table():
     rng = random.Random(6)
     for _ in range(200):
