@@ -22,12 +22,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every group of near copies: the one with the smallest id.
 
-    Documents without an id stay only if no other document is like them.
+    Documents without an id stay only if no document with an id is like them, one of each
+    group.  Different texts stay, also if they share an id.
     """
-    groups = simhash.near_duplicates(docs)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return (docs.join(kept.withColumnRenamed("doc_id", "kept_id"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .dropDuplicates(["doc_id"]).select(docs.columns))
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    groups = simhash.near_duplicates(rows.select(key.alias("key"), F.col("doc.text").alias("text")), "key")
+    kept = groups.filter("key = component_id").select("key.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,0 +1,19 @@
+"""Stages of the corpus pipeline on documents without an id and on ids that repeat."""
+
+import random
+
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string"
+
+
+def prose(seed: int) -> str:
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices("abcdefghijklm", k=6)) for _ in range(40))
+
+
+def test_only_near_copies_are_dropped(spark, tmp_path):
+    a, b, c, d, e = map(prose, range(5))
+    rows = [(1, a), (2, a), (None, a), (None, b), (None, c), (None, c), (3, d), (3, e), (3, e)]
+    got = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, a), (None, b), (None, c), (3, d), (3, e)], key=str)
