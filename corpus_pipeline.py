@@ -33,9 +33,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    leaked = decontamination.find_passages(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """Drop the documents that hold a benchmark item, whether or not they have an id of their own."""
+    digest = F.sha2("text", 256)
+    leaked = decontamination.find_passages(docs.select(digest.alias("digest"), "text"),
+                                           read_table(spark, folder, "benchmark"), "digest").select("digest").distinct()
+    return docs.join(leaked, digest == leaked["digest"], "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,3 +17,11 @@ def test_only_near_copies_are_dropped(spark, tmp_path):
     rows = [(1, a), (2, a), (None, a), (None, b), (None, c), (None, c), (3, d), (3, e), (3, e)]
     got = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()
     assert sorted(map(tuple, got), key=str) == sorted([(1, a), (None, b), (None, c), (3, d), (3, e)], key=str)
+
+
+def test_leaked_documents_are_dropped_without_an_id_too(spark, tmp_path):
+    item, a, b = map(prose, range(3))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, f"{a} {item}"), (None, a), (None, None), (5, f"{item} {b}"), (5, b)]
+    got = corpus_pipeline.drop_leaked(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(None, a), (None, None), (5, b)], key=str)
