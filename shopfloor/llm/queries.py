@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from shopfloor.session import scratch_path
 
-from . import (decontamination, language_model, packing, personal_data, quality, simhash, token_counts, toxicity,
-               vector_search, warc)
+from . import (decontamination, importance, language_model, packing, personal_data, quality, simhash, spelling,
+               token_counts, toxicity, vector_links, vector_search, warc)
 from .tables import read_table
 
 
@@ -71,3 +71,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance of being good, by its text and the record of its source and language."""
     rated = quality.rate_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return rated.select("doc_id", "rating.*")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its number of near duplicates and the smallest id in its group."""
+    return vector_links.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def word_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every long word of the documents with the more frequent spelling it is a variant of."""
+    return spelling.spelling_variants(read_table(spark, folder, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and its rank if it was drawn."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
