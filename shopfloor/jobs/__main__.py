@@ -16,7 +16,8 @@ import sys
 
 from shopfloor.jobs import refresh
 from shopfloor.session import create_session
-from shopfloor.sources.tables import JdbcSource, JdbcStore, ParquetSource, ParquetStore, jdbc_settings
+from shopfloor.sources.database import JdbcSource, JdbcStore, jdbc_settings
+from shopfloor.sources.tables import ParquetSource, ParquetStore
 
 JOBS = {
     "labor": refresh.labor_hours_refresh,

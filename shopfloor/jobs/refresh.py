@@ -2,9 +2,9 @@
 
 Each job reads its inputs from a *source* (Parquet folder or database), writes
 every output to a *store*, replacing only that output, and returns one row per
-table written with the row count read back from the store.  Outputs are
-written with Spark's overwrite mode, so a rerun after a stop part way replaces
-whatever a stopped run left behind and ends with complete tables.
+table written with the row count read back from the store.  Stores switch to new
+rows once all are written, so a run that fails or is stopped part way leaves complete
+tables, and a rerun ends with the same ones as an uninterrupted run.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators.sequence import calendar_positions
 from shopfloor.plans import labor, load, outside, process, purchasing
+from shopfloor.sources.database import JdbcStore
 from shopfloor.sources.schemas import SCHEMAS
+from shopfloor.sources.tables import ParquetStore
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,8 @@ class Store(Protocol):
 
     def write(self, df: DataFrame, name: str) -> str: ...
 
+    def replace(self, tables: dict[str, DataFrame]) -> None: ...
+
     def read(self, spark: SparkSession, name: str) -> DataFrame: ...
 
 
@@ -64,12 +68,15 @@ def with_retry(task: Callable[[], None], retries: int = 1, name: str = "task",
 
 
 def labor_hours_refresh(spark: SparkSession, source: Source, store: Store) -> DataFrame:
-    """Write ``work_order_trends`` and ``planned_hours`` from one read of bookings, routing and rates."""
+    """Replace ``work_order_trends`` and ``planned_hours``, once both are complete.
+
+    Fails before it replaces a table if a work order would have two rows.
+    """
     bookings = source.table("labor_bookings")
     routing = source.table("routing_steps")
     rates = source.table("burden_rates")
-    store.write(labor.work_order_trends(bookings, rates), "work_order_trends")
-    store.write(labor.planned_hours(routing, bookings, rates), "planned_hours")
+    store.replace({"work_order_trends": labor.work_order_trends(bookings, rates),
+                   "planned_hours": labor.planned_hours(routing, bookings, rates)})
     return written_counts(spark, store, ["work_order_trends", "planned_hours"])
 
 
@@ -107,9 +114,9 @@ def purchasing_refresh(spark: SparkSession, source: Source, store: Store) -> Dat
     if rejects:
         raise ValueError(f"unreadable price text, e.g. {[r.price_text for r in rejects]}")
     vendor = purchasing.last_vendor(vendors, purchases, frames, excluded)
-    store.write(purchasing.purchase_price_trend(purchases), "purchase_price_trend")
-    store.write(purchasing.material_cost(purchases, frames, excluded, overrides), "material_cost")
-    store.write(vendor, "last_vendor")
+    store.replace({"purchase_price_trend": purchasing.purchase_price_trend(purchases),
+                   "material_cost": purchasing.material_cost(purchases, frames, excluded, overrides),
+                   "last_vendor": vendor})
     return written_counts(spark, store, ["purchase_price_trend", "material_cost", "last_vendor"])
 
 
@@ -129,6 +136,30 @@ def daily_refresh(spark: SparkSession, source: Source, store: Store, retries: in
                                          "process_days", "work_center_load"])
 
 
+def original_database_refresh(spark: SparkSession, source: Source, store: JdbcStore) -> DataFrame:
+    """The scheduled jobs on a database with its own names, whose four result tables are replaced together.
+
+    All results are written before any old table goes, so charts and quotes never see results of different
+    runs.  Returns one row per column of the tables as they are read back: ``table_name, position`` (from 1),
+    ``column_name, row_count, filled`` (values that are not NULL).
+    """
+    orders, routing, calendar = (source.table(t) for t in ("outside_orders", "routing_steps", "fiscal_calendar"))
+    bookings, rates = source.table("labor_bookings"), source.table("burden_rates")
+    results = {"outside_cost_trend": outside.outside_cost_trend(orders, routing, calendar),
+               "outside_cost_latest": outside.outside_cost_latest(orders, routing, calendar),
+               "process_days": process.process_days(bookings, routing),
+               "work_center_load": load.work_center_load(bookings, rates)}
+    store.replace(results)
+    reports = []
+    for name in results:
+        back, names = store.read(spark, name), store.names[name]
+        filled = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(theirs).alias("column_name"), F.count(ours).alias("filled"))
+                           for i, (ours, theirs) in enumerate(names.columns.items(), 1)])
+        reports.append(back.agg(F.count("*").alias("row_count"), filled.alias("columns"))
+                       .select(F.lit(names.name).alias("table_name"), "row_count", F.inline("columns")))
+    return reduce(DataFrame.unionByName, reports).select("table_name", "position", "column_name", "row_count", "filled")
+
+
 # The nine outputs of a full refresh, in the order they are written.
 FULL_REFRESH_TABLES = ["work_order_trends", "planned_hours", "outside_cost_trend", "outside_cost_latest",
                        "purchase_price_trend", "material_cost", "last_vendor", "process_days",
@@ -162,12 +193,12 @@ def store_period_tables(spark: SparkSession, source: Source, root: str) -> DataF
     table is replaced as a whole.  Returns the rows per stored partition, read
     back from the written tables.
     """
-    counts = []
+    counts, store = [], ParquetStore(root)
     for name in ("purchase_history", "vendor_history"):
-        target = f"{root.rstrip('/')}/{name}"
+        table = source.table(name)
         # Tasks get whole periods, so that small ones are one file; large periods are split.
-        source.table(name).hint("rebalance", "period_key").write.mode("overwrite").partitionBy("period_key").parquet(target)
-        back = spark.read.schema(source.table(name).schema).parquet(target)
+        store.write(table.hint("rebalance", "period_key"), name, ["period_key"])
+        back = store.read(spark, name, table.schema)
         counts.append(back.groupBy("period_key").agg(F.count(F.lit(1)).alias("row_count"))
                           .select(F.concat(F.lit(f"{name}/"), F.col("period_key")).alias("table_name"),
                                   "row_count"))
@@ -183,14 +214,13 @@ def source_snapshot(spark: SparkSession, source: Source, root: str) -> DataFrame
     of what is read back.
     """
     tables = {name: source.table(name) for name in SCHEMAS}
-    reports = []
+    reports, store = [], ParquetStore(root)
     for name, table in tables.items():
-        target = f"{root.rstrip('/')}/{name}"
         if "period_key" in table.columns:
-            table.hint("rebalance", "period_key").write.mode("overwrite").partitionBy("period_key").parquet(target)
+            store.write(table.hint("rebalance", "period_key"), name, ["period_key"])
         else:
-            table.write.mode("overwrite").parquet(target)
-        back = spark.read.schema(table.schema).parquet(target)
+            store.write(table, name)
+        back = store.read(spark, name, table.schema)
         reports.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(len(back.columns)).cast("long").alias("column_count")))
     return reduce(DataFrame.unionByName, reports)

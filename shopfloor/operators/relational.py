@@ -15,6 +15,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
+def one_row_per_key(df: DataFrame, key: str, label: str) -> DataFrame:
+    """The same rows; running the plan fails if a key occurs twice (NULL is a key like any other).
+
+    The check is part of the plan and runs where the rows of a key already meet, so it costs one
+    sort and never collects keys.  A job that writes the result fails before it replaces anything.
+    """
+    place = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    message = F.concat(F.lit(f"{label}: more than one row for {key} "), F.coalesce(F.col(key).cast("string"), F.lit("NULL")))
+    return (df.withColumn("_place", place)
+              .filter(F.when(F.col("_place") == 1, True).otherwise(F.raise_error(message).cast("boolean")))
+              .drop("_place"))
+
+
+def join_one_to_one(left: DataFrame, right: DataFrame, key: str, labels: tuple[str, str]) -> DataFrame:
+    """Left join on a key that must be unique on both sides, NULL matching NULL; fails if it repeats on either."""
+    left = one_row_per_key(left, key, labels[0])
+    right = one_row_per_key(right, key, labels[1]).withColumnRenamed(key, "_key")
+    return left.join(right, left[key].eqNullSafe(right["_key"]), "left").drop("_key")
+
+
 def usable_rates(rates: DataFrame) -> DataFrame:
     """Burden-rate rows with at least one value, renamed for joining."""
     return (rates.na.drop("all")

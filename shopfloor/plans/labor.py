@@ -14,7 +14,7 @@ from shopfloor.functions.numbers import finite_or_null, ieee_divide
 from shopfloor.functions.periods import (load_month, load_month_text, load_year_text,
                                          month_label, trend_month, trend_year)
 from shopfloor.operators.cleaning import drop_marker_rows, not_marker, require_values
-from shopfloor.operators.relational import exclude_zero_rate, pair_with_rates
+from shopfloor.operators.relational import exclude_zero_rate, join_one_to_one, pair_with_rates
 from shopfloor.sources.tables import trim_column_names
 
 # Run times in this unit are hours; any other unit (or none) means minutes.
@@ -37,6 +37,39 @@ def cleaned_bookings(labor: DataFrame, rates: DataFrame, unique_rates: bool = Fa
     return exclude_zero_rate(booked, rates, "activity_key", unique=unique_rates)
 
 
+def order_groups(bookings: DataFrame) -> DataFrame:
+    """Hours and last booking of each (material, work order, quantity) in cleaned bookings."""
+    # The pass over all bookings uses only fixed-width aggregates (hash aggregation);
+    # the choice of the last period is made on the much smaller per-period rows.
+    per_period = (bookings.groupBy("material", "work_order", "operation_qty", "fiscal_period")
+                          .agg(F.sum("hours_worked").alias("_hours"), F.max("row_seq").alias("_last_seq")))
+    return (per_period.groupBy("material", "work_order", "operation_qty")
+                      .agg(F.coalesce(F.sum("_hours"), F.lit(0.0)).alias("hours_worked"),
+                           F.max(F.struct("_last_seq", "fiscal_period")).alias("_last")))
+
+
+def order_periods(groups: DataFrame) -> DataFrame:
+    """The fiscal period of each order's last booking; orders whose period does not parse are left out."""
+    period = F.col("_last.fiscal_period")
+    return (groups.groupBy("work_order").agg(F.max("_last").alias("_last"))
+                  .filter(trend_month(period).isNotNull() & trend_year(period).isNotNull())
+                  .select(period.alias("fiscal_period"), "work_order"))
+
+
+def usable_group() -> F.Column:
+    """Whether a group has its keys and finite hours per unit."""
+    return (F.col("material").isNotNull() & F.col("work_order").isNotNull() & F.col("operation_qty").isNotNull()
+            & finite_or_null(ieee_divide("hours_worked", "operation_qty")).isNotNull())
+
+
+def order_hours(groups: DataFrame) -> DataFrame:
+    """Each order's hours per unit, from its usable group with the greatest material and then quantity."""
+    measures = ["material", "operation_qty", "hours_worked", "hours_per_unit"]
+    hours_per_unit = ieee_divide("hours_worked", "operation_qty").alias("hours_per_unit")
+    best = F.max(F.struct("material", "operation_qty", "hours_worked", hours_per_unit)).alias("_best")
+    return groups.filter(usable_group()).groupBy("work_order").agg(best).select("work_order", *[f"_best.{m}" for m in measures])
+
+
 def work_order_trends(labor: DataFrame, rates: DataFrame, unique_rates: bool = False) -> DataFrame:
     """Actual hours per unit for each work order, with the order's fiscal period.
 
@@ -46,29 +79,10 @@ def work_order_trends(labor: DataFrame, rates: DataFrame, unique_rates: bool = F
     orders whose period does not parse are left out, and orders without a
     usable group keep NULL measures.  Everything is aggregation, so a hot work
     order or material is combined map-side and never sits in one window partition.
+    Periods and hours are joined one to one: the plan fails if an order repeats on either side.
     """
-    cb = cleaned_bookings(labor, rates, unique_rates)
-    # The pass over all bookings uses only fixed-width aggregates (hash aggregation);
-    # the choice of the last period is made on the much smaller per-period rows.
-    per_period = (cb.groupBy("material", "work_order", "operation_qty", "fiscal_period")
-                    .agg(F.sum("hours_worked").alias("_hours"), F.max("row_seq").alias("_last_seq")))
-    groups = (per_period.groupBy("material", "work_order", "operation_qty")
-                        .agg(F.coalesce(F.sum("_hours"), F.lit(0.0)).alias("hours_worked"),
-                             F.max(F.struct("_last_seq", "fiscal_period")).alias("_last")))
-    hpu = ieee_divide("hours_worked", "operation_qty")
-    usable = (F.col("material").isNotNull() & F.col("work_order").isNotNull()
-              & F.col("operation_qty").isNotNull() & finite_or_null(hpu).isNotNull())
-    best = F.when(usable, F.struct("material", "operation_qty", "hours_worked",
-                                   hpu.alias("hours_per_unit")))
-    orders = (groups.groupBy("work_order")
-                    .agg(F.max("_last").alias("_last"), F.max(best).alias("_best")))
-    period = F.col("_last.fiscal_period")
-    return (orders.filter(trend_month(period).isNotNull() & trend_year(period).isNotNull())
-                  .select(period.alias("fiscal_period"), "work_order",
-                          F.col("_best.material").alias("material"),
-                          F.col("_best.operation_qty").alias("operation_qty"),
-                          F.col("_best.hours_worked").alias("hours_worked"),
-                          F.col("_best.hours_per_unit").alias("hours_per_unit")))
+    groups = order_groups(cleaned_bookings(labor, rates, unique_rates))
+    return join_one_to_one(order_periods(groups), order_hours(groups), "work_order", ("order periods", "order hours"))
 
 
 def planned_steps(routing: DataFrame, labor: DataFrame, rates: DataFrame,
@@ -79,11 +93,14 @@ def planned_steps(routing: DataFrame, labor: DataFrame, rates: DataFrame,
     (every copy counts), else the step's base quantity.  Setup is never
     converted; run time in a unit other than hours is minutes.
     """
-    steps = trim_column_names(routing).filter(not_marker("setup_unit"))
-    qty = (cleaned_bookings(labor, rates, unique_rates)
-           .filter(F.col("material").isNotNull())
-           .groupBy("material").agg(F.avg("operation_qty").alias("_mean_qty")))
-    steps = steps.join(qty, "material", "left")
+    return steps_with_hours(routing, cleaned_bookings(labor, rates, unique_rates)
+                            .filter(F.col("material").isNotNull())
+                            .groupBy("material").agg(F.avg("operation_qty").alias("_mean_qty")))
+
+
+def steps_with_hours(routing: DataFrame, quantities: DataFrame) -> DataFrame:
+    """:func:`planned_steps` for given mean quantities (``material, _mean_qty``)."""
+    steps = trim_column_names(routing).filter(not_marker("setup_unit")).join(quantities, "material", "left")
     quantity = F.coalesce(F.col("_mean_qty"), F.col("base_qty"))
     run_hours = F.when(F.col("run_unit") == HOURS_UNIT, F.col("labor_run")).otherwise(
         F.col("labor_run") / F.lit(MINUTES_PER_HOUR))
@@ -126,18 +143,32 @@ def step_hours_variance(routing: DataFrame, labor: DataFrame, rates: DataFrame)
     ``actual`` is the mean, over the material's reported work orders, of the
     order's booked hours on that operation divided by the order's quantity; an
     order with no bookings on the operation counts 0.
+
+    The bookings are read once: sums per (material, work order, quantity, period, operation) are gathered per
+    (material, work order), and the three results that need them are taken from there.
     """
-    planned = (planned_steps(routing, labor, rates)
+    sums = (cleaned_bookings(labor, rates).withColumn("operation", operation_number())
+            .groupBy("material", "work_order", "operation_qty", "fiscal_period", "operation")
+            .agg(F.sum("hours_worked").alias("hours_worked"), F.max("row_seq").alias("row_seq"), F.count("*").alias("_rows")))
+    # No filter or choice of columns reaches through the lists, so all readers share one scan and shuffle.
+    per_order = (sums.groupBy("material", "work_order").agg(F.collect_list(F.struct(*sums.columns)).alias("_sums"))
+                     .select(F.inline("_sums")))
+    quantities = (per_order.filter(F.col("material").isNotNull() & F.col("operation_qty").isNotNull()).groupBy("material")
+                  .agg((F.sum(F.col("operation_qty") * F.col("_rows")) / F.sum("_rows")).alias("_mean_qty")))
+    planned = (steps_with_hours(routing, quantities)
                .filter(F.col("material").isNotNull() & F.col("operation").isNotNull())
                .groupBy("material", "operation")
                .agg(F.coalesce(F.sum("step_hours"), F.lit(0.0)).alias("planned")))
-    trends = (work_order_trends(labor, rates)
-              .filter(F.col("hours_per_unit").isNotNull() & F.col("material").isNotNull())
-              .select("material", "work_order", "operation_qty"))
+    groups = (per_order.groupBy("material", "work_order", "operation_qty")
+              .agg(F.coalesce(F.sum("hours_worked"), F.lit(0.0)).alias("hours_worked"),
+                   F.max(F.struct("row_seq", "fiscal_period")).alias("_last")))
+    best = F.when(usable_group(), F.struct("material", "operation_qty"))
+    period = F.col("_last.fiscal_period")
+    trends = (groups.groupBy("work_order").agg(F.max("_last").alias("_last"), F.max(best).alias("_best"))
+              .filter(F.col("_best").isNotNull() & trend_month(period).isNotNull() & trend_year(period).isNotNull())
+              .select("_best.material", "work_order", "_best.operation_qty"))
     orders = trends.groupBy("material").agg(F.count(F.lit(1)).alias("orders"))
-    op_hours = (cleaned_bookings(labor, rates)
-                .withColumn("operation", operation_number())
-                .filter(F.col("operation").isNotNull() & F.col("work_order").isNotNull())
+    op_hours = (per_order.filter(F.col("operation").isNotNull() & F.col("work_order").isNotNull())
                 .groupBy("work_order", "operation")
                 .agg(F.coalesce(F.sum("hours_worked"), F.lit(0.0)).alias("_hours")))
     per_unit = (trends.join(op_hours, "work_order", "inner")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shopfloor.jobs import refresh
 from shopfloor.plans import forecast, labor, load, orders, outside, process, purchasing, quote
 from shopfloor.session import scratch_path, warehouse_dir
-from shopfloor.sources.tables import JdbcStore, ParquetSource, ParquetStore, jdbc_settings
+from shopfloor.sources.database import JdbcStore, jdbc_settings
+from shopfloor.sources.tables import ParquetSource, ParquetStore
 from shopfloor.streaming import jobs
 
 

@@ -1,8 +1,8 @@
-"""Table sources and stores.
+"""Table sources and stores in Parquet folders.
 
 A *source* hands out input tables by name with their declared schema; a *store*
-replaces output tables by name.  Parquet is the default on both sides; JDBC
-covers the relational database the daily jobs read from and write to.
+replaces output tables by name.  :mod:`shopfloor.sources.database` has their
+counterparts for relational databases.
 """
 
 from __future__ import annotations
@@ -21,17 +21,76 @@ def trim_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[name.strip() for name in df.columns])
 
 
+def _storage(spark: SparkSession, path: str):
+    """A Hadoop path and the file system it lies in, which may be any storage Spark can reach."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def folder_entries(spark: SparkSession, path: str) -> list[str]:
-    """Names of what a folder holds, in any storage Spark can reach; none if it does not exist."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    return [status.getPath().getName() for status in store.listStatus(folder)] if store.exists(folder) else []
+    """Names of what a folder holds; none if it does not exist."""
+    folder, storage = _storage(spark, path)
+    return [status.getPath().getName() for status in storage.listStatus(folder)] if storage.exists(folder) else []
+
+
+def _parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """Column names of a Parquet file, or of the first file in a folder with the keys it is partitioned by.
+
+    Reads one footer, which takes far less time than letting Spark infer the schema.
+    """
+    keys = []
+    while path.rpartition("/")[2] not in (entries := [e for e in folder_entries(spark, path) if e[0] not in "_."]):
+        if not entries:
+            raise FileNotFoundError(f"no Parquet files in {path}")
+        path = f"{path}/{entries[0]}"
+        if "=" in entries[0]:
+            keys.append(entries[0].partition("=")[0])
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(_storage(spark, path)[0], spark._jsc.hadoopConfiguration())
+    reader = parquet.ParquetFileReader.open(file)
+    try:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()] + keys
+    finally:
+        reader.close()
+
+
+#: The file that names the folder with a stored table's current rows.
+CURRENT = "_current"
+
+
+def current_folder(spark: SparkSession, table: str) -> str | None:
+    """The folder with the current rows of a table written by :class:`ParquetStore`; None if there is no such table."""
+    if CURRENT not in folder_entries(spark, table):
+        return None
+    path, storage = _storage(spark, f"{table}/{CURRENT}")
+    java = spark._jvm.java.io
+    reader = java.BufferedReader(java.InputStreamReader(storage.open(path)))
+    try:
+        return f"{table}/{reader.readLine()}"
+    finally:
+        reader.close()
+
+
+def _point_to(spark: SparkSession, table: str, folder: str) -> None:
+    """Make ``folder`` the current one of a table in a single step: readers see the old rows or the new ones."""
+    fs = spark._jvm.org.apache.hadoop.fs
+    draft, storage = _storage(spark, f"{table}/_next")
+    out = storage.create(draft, True)
+    out.write(folder.encode())
+    out.close()
+    rename = getattr(fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = fs.FileContext.getFileContext(draft.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(draft, fs.Path(f"{table}/{CURRENT}"), options)
 
 
 def _parquet_location(spark: SparkSession, root: str, name: str) -> str:
-    """``<root>/<name>.parquet`` (a file or folder), else the folder ``<root>/<name>`` that a store writes."""
+    """``<root>/<name>.parquet`` (a file or folder), else what a store wrote to the folder ``<root>/<name>``."""
     root = root.rstrip("/")
-    return f"{root}/{name}" if name in folder_entries(spark, root) else f"{root}/{name}.parquet"
+    if name in folder_entries(spark, root):
+        return current_folder(spark, f"{root}/{name}") or f"{root}/{name}"
+    return f"{root}/{name}.parquet"
 
 
 @dataclass
@@ -52,11 +111,10 @@ class ParquetSource:
     def table(self, name: str) -> DataFrame:
         path = self.location(name)
         schema = SCHEMAS.get(name)
-        stored = self.spark.read.parquet(path)
         if schema is None:
-            return stored
+            return self.spark.read.parquet(path)
         # Exported headers are often padded with white space.
-        headers = {column.strip(): column for column in stored.columns}
+        headers = {column.strip(): column for column in _parquet_columns(self.spark, path)}
         missing = [column for column in schema.fieldNames() if column not in headers]
         if missing:
             raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
@@ -66,132 +124,36 @@ class ParquetSource:
 
 @dataclass
 class ParquetStore:
-    """Writes each output table to its own folder ``<root>/<name>``, replacing only that folder."""
+    """Replaces output tables, each in a folder ``<root>/<name>`` of its own.
+
+    Two folders below it take turns, and a small file names the one that holds the current rows.  It is
+    switched after everything is written, so a write that fails or is stopped leaves the old table as it was,
+    and a reader that started on the old rows can finish until the table is written once more.
+    """
 
     root: str
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        target = self.path(name)
-        writer.parquet(target)
-        return target
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.path(name))
-
-
-#: Text keys of growing tables without ``row_seq``; their last digit deals the rows out.
-DIGIT_KEYS = {"outside_orders": "po_number", "work_orders": "work_order", "routing_steps": "material",
-              "planned_work_centers": "material"}
-
-
-def last_digit_predicates(column: str) -> list[str]:
-    """SQL conditions of which every row meets exactly one: the last digit of ``column``, or none."""
-    digits = [f"{column} LIKE '%{digit}'" for digit in range(10)]
-    return [*digits, f"{column} IS NULL OR NOT ({' OR '.join(digits)})"]
-
-
-@dataclass
-class JdbcSource:
-    """Reads whole database tables over JDBC.
-
-    Growing tables are read by many tasks, each over its own connection: in ranges of
-    ``row_seq``, else by the last digit of a text key.  ``partitioning`` maps a table to
-    other ranges, as ``(column, lower, upper, partitions)``.
-    """
+    def replace(self, tables: dict[str, DataFrame], partition_by: list[str] | None = None) -> None:
+        """Write all tables, then switch to them."""
+        written = {}
+        for name, df in tables.items():
+            current = current_folder(df.sparkSession, self.path(name)) or ""
+            written[name] = "rows-b" if current.endswith("/rows-a") else "rows-a"
+            df.write.mode("overwrite").partitionBy(*partition_by or ()).parquet(f"{self.path(name)}/{written[name]}")
+        for name, folder in written.items():
+            _point_to(tables[name].sparkSession, self.path(name), folder)
 
-    spark: SparkSession
-    url: str
-    properties: dict[str, str] = field(default_factory=dict)
-    partitioning: dict[str, tuple[str, int, int, int]] = field(default_factory=dict)
-
-    def _read_properties(self) -> dict[str, str]:
-        props = dict(self.properties)
-        if self.url.startswith("jdbc:derby:"):
-            # Derby stores text as CLOB, which cannot be compared in a WHERE clause,
-            # so filters run in Spark instead of being pushed into the query.
-            props.setdefault("pushDownPredicate", "false")
-        return props
-
-    def _quoted(self, column: str) -> str:
-        return f"`{column}`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else f'"{column}"'
-
-    def partitioned_by(self, name: str, column: str, partitions: int) -> "JdbcSource":
-        """Read ``name`` in ``partitions`` parallel ranges of an integer ``column`` (e.g. ``row_seq``).
-
-        The range bounds come from one ``min``/``max`` query, a single row.
-        """
-        quoted = self._quoted(column)
-        bounds = self.spark.read.jdbc(
-            self.url, f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {name}) b",
-            properties=self._read_properties()).first()
-        if bounds is not None and bounds[0] is not None:
-            self.partitioning[name] = (column, int(bounds[0]), int(bounds[1]) + 1, partitions)
-        return self
-
-    def table(self, name: str) -> DataFrame:
-        props = self._read_properties()
-        whole = self.spark.read.jdbc(self.url, name, properties=props)
-        stored = {c.strip().lower(): c for c in whole.columns}
-        if "row_seq" in stored and name not in self.partitioning:
-            self.partitioned_by(name, stored["row_seq"], self.spark.sparkContext.defaultParallelism)
-        if name in self.partitioning:
-            column, lower, upper, parts = self.partitioning[name]
-            df = self.spark.read.jdbc(self.url, name, column=column, lowerBound=lower,
-                                      upperBound=upper, numPartitions=parts, properties=props)
-        elif (key := DIGIT_KEYS.get(name)) in stored:
-            df = self.spark.read.jdbc(self.url, name, predicates=last_digit_predicates(self._quoted(stored[key])),
-                                      properties=props)
-        else:
-            df = whole
-        df = df.toDF(*[c.strip().lower() for c in df.columns])
-        schema = SCHEMAS.get(name)
-        if schema is None:
-            return df
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-@dataclass
-class JdbcStore:
-    """Replaces database tables: drop, recreate (no index) and insert."""
-
-    url: str
-    properties: dict[str, str] = field(default_factory=dict)
-
-    def write(self, df: DataFrame, name: str) -> str:
-        df.write.mode("overwrite").jdbc(self.url, name, properties=self.properties)
-        return name
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        df = spark.read.jdbc(self.url, name, properties=self.properties)
-        return df.toDF(*[c.lower() for c in df.columns])
-
-
-JDBC_URL_CONF = "spark.shopfloor.jdbc.url"
-JDBC_PREFIX = "spark.shopfloor.jdbc."
-
-
-def jdbc_settings(spark: SparkSession, database: str = "shopfloor") -> tuple[str, dict[str, str]]:
-    """JDBC url and connection properties from the session configuration.
-
-    ``spark.shopfloor.jdbc.url`` names the database; every other
-    ``spark.shopfloor.jdbc.<key>`` becomes a connection property (user, password,
-    driver, TLS options such as ``sslmode`` or ``trustStore``).  A local-mode
-    session without a url uses an in-memory Derby database inside the JVM.
-    """
-    url = spark.conf.get(JDBC_URL_CONF, None)
-    props: dict[str, str] = {}
-    for key, value in spark.sparkContext.getConf().getAll():
-        if key.startswith(JDBC_PREFIX) and key != JDBC_URL_CONF:
-            props[key[len(JDBC_PREFIX):]] = value
-    if not url:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {JDBC_URL_CONF} to the database the jobs use")
-        url = f"jdbc:derby:memory:{database};create=true"
-        props.setdefault("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
-    return url, props
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        self.replace({name: df}, partition_by)
+        return self.path(name)
+
+    def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
+        """The current rows; a ``schema`` keeps the types of partition keys."""
+        folder = current_folder(spark, self.path(name))
+        if folder is None:
+            raise FileNotFoundError(f"there is no table {self.path(name)}")
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(folder)

@@ -20,7 +20,7 @@ from shopfloor.operators.sequence import with_period_order
 from shopfloor.plans import labor as labor_plans
 from shopfloor.plans import load, process
 from shopfloor.sources.schemas import SCHEMAS
-from shopfloor.sources.tables import folder_entries
+from shopfloor.sources.tables import ParquetStore, folder_entries
 
 
 def read_stream(spark: SparkSession, path: str, name: str,
@@ -74,14 +74,14 @@ def work_center_load_stream(spark: SparkSession, bookings: DataFrame, rates: Dat
     are parsed and the whole load table is rebuilt from it and replaces the
     result.
     """
-    sums = load.booked_by_period(bookings, "hours_worked")
+    sums, store = load.booked_by_period(bookings, "hours_worked"), ParquetStore(output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         monthly = load.monthly_from_periods(batch)
-        load.load_from_monthly(monthly, rates).write.mode("overwrite").parquet(output)
+        store.write(load.load_from_monthly(monthly, rates), "work_center_load")
 
     _run(spark, sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
-    return spark.read.parquet(output)
+    return store.read(spark, "work_center_load")
 
 
 def order_hours_stream(spark: SparkSession, bookings: DataFrame, rates: DataFrame,
@@ -167,7 +167,7 @@ def process_days_stream(spark: SparkSession, bookings: DataFrame, routing: DataF
     latest day only rises: days that left the window are not read again and may be deleted.
     """
     store = f"{output.rstrip('/')}/bookings"
-    result = f"{output.rstrip('/')}/result"
+    results = ParquetStore(output)
     usable = process.usable_bookings(bookings).select(*PROCESS_COLUMNS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -176,10 +176,10 @@ def process_days_stream(spark: SparkSession, bookings: DataFrame, routing: DataF
               .hint("rebalance", "end_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("end_day", "batch_id").parquet(store))
         stored = stored_bookings(spark, store, days)
-        process.process_days(batch if stored is None else stored, routing, days).write.mode("overwrite").parquet(result)
+        results.write(process.process_days(batch if stored is None else stored, routing, days), "process_days")
 
     _run(spark, usable.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
-    return spark.read.parquet(result)
+    return results.read(spark, "process_days")
 
 
 VENDOR_COLUMNS = ["material", "period_key", "vendor", "row_seq"]

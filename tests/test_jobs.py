@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.jobs import refresh
-from shopfloor.plans import labor, load, purchasing
+from shopfloor.operators.relational import join_one_to_one
+from shopfloor.plans import labor, load, process, purchasing
+from shopfloor.sources.export_names import RESULT_TABLES, SOURCE_TABLES
 from shopfloor.sources.schemas import SCHEMAS
-from shopfloor.sources.tables import DIGIT_KEYS, JdbcSource, JdbcStore, ParquetSource, ParquetStore, jdbc_settings
+from shopfloor.sources.database import JdbcSource, JdbcStore, jdbc_settings
+from shopfloor.sources.tables import ParquetSource, ParquetStore
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -111,13 +114,95 @@ def test_period_store_round_trips_and_keeps_leading_zero(spark, odd, scratch):
     assert all(len(k) == 6 for k in keys)
 
 
-def test_partitioned_jdbc_read_returns_every_row_once(spark, odd):
+@pytest.fixture
+def database(spark):
     url, props = jdbc_settings(spark, database=f"t{uuid.uuid4().hex[:8]}")
-    JdbcStore(url, props).write(odd.table("labor_bookings"), "labor_bookings")
-    source = JdbcSource(spark, url, props).partitioned_by("labor_bookings", "row_seq", 4)
-    df = source.table("labor_bookings")
-    assert df.rdd.getNumPartitions() == 4
-    assert_same_rows(rows(df), rows(odd.table("labor_bookings")), rel=0, abs_=0)
+    return url, props
+
+
+@pytest.mark.parametrize("name, key", [("labor_bookings", "row_seq"), ("outside_orders", "po_number"), ("routing_steps", "material")])
+def test_split_read_returns_every_row_once_in_even_parts(spark, odd, database, name, key):
+    JdbcStore(*database).write(odd.table(name), name)
+    df = JdbcSource(spark, *database).partitioned_by(name, key, 4).table(name)
+    sizes = df.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert 3 <= len(sizes) <= 4 and sizes.max() < 0.5 * sizes.sum()
+    assert_same_rows(rows(df), rows(odd.table(name)), rel=0, abs_=0)
+
+
+def test_split_read_of_odd_keys(spark, database):
+    # Made-up keys: quotes, a missing one, one that most rows have.
+    keys = ["it's", 'say "x"', "", None, "ä", "Z", "z", "\\"] + ["hot"] * 30
+    frame = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "material string, n int")
+    JdbcStore(*database).write(frame, "keys")
+    got = JdbcSource(spark, *database, rows_per_read=5).table("keys")
+    assert got.rdd.getNumPartitions() == 3
+    assert_same_rows(rows(got), rows(frame))
+
+
+def failing(df):
+    """The same rows, but reading the last of them fails, as if the run was stopped."""
+    broken = F.when(F.monotonically_increasing_id() < 0, 1).otherwise(F.raise_error(F.lit("stopped")).cast("int"))
+    return df.unionByName(df.withColumn(df.columns[0], broken))
+
+
+def test_stopped_write_leaves_all_old_tables(spark, database, scratch):
+    old, new = spark.range(100).toDF("n"), spark.range(7).toDF("n")
+    for store in (ParquetStore(scratch), JdbcStore(*database)):
+        store.replace({"costs": old, "loads": old})
+        with pytest.raises(Exception, match="stopped"):
+            store.replace({"costs": new, "loads": failing(new.select(F.col("n").cast("int")))})
+        assert [store.read(spark, t).count() for t in ("costs", "loads")] == [100, 100]
+        reader = store.read(spark, "costs")
+        store.replace({"costs": new, "vendors": new})
+        assert [store.read(spark, t).count() for t in ("costs", "loads", "vendors")] == [7, 100, 7]
+        if isinstance(store, ParquetStore):
+            assert reader.count() == 100  # who started on the old rows can finish
+
+
+def test_a_table_can_be_computed_from_itself(spark, database, scratch):
+    for store in (ParquetStore(scratch), JdbcStore(*database)):
+        store.write(spark.range(5).toDF("n"), "numbers")
+        for _ in range(2):
+            store.write(store.read(spark, "numbers").selectExpr("n + 1 AS n"), "numbers")
+        assert sorted(rows(store.read(spark, "numbers"))) == [(n,) for n in range(2, 7)]
+
+
+def test_one_to_one_join_fails_if_a_key_repeats_on_either_side(spark):
+    single = spark.createDataFrame([("1", 1), ("2", 2), (None, 3)], "work_order string, a int")
+    other = single.withColumnRenamed("a", "b").filter("b != 2")
+    join = lambda a, b: rows(join_one_to_one(a, b, "work_order", ("hours", "periods")))
+    assert sorted(join(single, other), key=str) == [("1", 1, 1), ("2", 2, None), (None, 3, 3)]
+    for repeated in ("1", None):
+        extra = spark.createDataFrame([(repeated, 9)], "work_order string, x int")
+        with pytest.raises(Exception, match="hours: more than one row for work_order"):
+            join(single.union(extra), other)
+        with pytest.raises(Exception, match="periods: more than one row for work_order"):
+            join(single, other.union(extra))
+
+
+def test_labor_refresh_replaces_nothing_if_an_order_repeats(spark, odd, scratch, monkeypatch):
+    store = ParquetStore(scratch)
+    before = {r.table_name: r.row_count for r in refresh.labor_hours_refresh(spark, odd, store).collect()}
+    for side in ("order_periods", "order_hours"):
+        once = getattr(labor, side)
+        with monkeypatch.context() as patch:
+            patch.setattr(labor, side, lambda groups: once(groups).union(once(groups)))
+            with pytest.raises(Exception, match="more than one row for work_order"):
+                refresh.labor_hours_refresh(spark, odd, store)
+        assert {name: store.read(spark, name).count() for name in before} == before
+
+
+def test_original_database_keeps_its_names(spark, odd, database):
+    JdbcStore(*database, SOURCE_TABLES).replace({name: odd.table(name) for name in SOURCE_TABLES})
+    source, store = JdbcSource(spark, *database, SOURCE_TABLES, rows_per_read=2000), JdbcStore(*database, RESULT_TABLES)
+    report = rows(refresh.original_database_refresh(spark, source, store))
+    assert report == rows(refresh.original_database_refresh(spark, source, store))
+    assert [r[2] for r in report if r[0] == "ovs_trend"] == ["Q+YR", "MATERIAL", "OVS COST", "LAST Q COST", "DELTA %"]
+    stored = spark.read.jdbc(database[0], '"lbr_wc_load"', properties=database[1])
+    assert stored.columns == ["X", "Work Center", "Hours Worked", "MONTHLY AVG. HRS"]
+    assert_same_rows(rows(stored), rows(load.work_center_load(odd.table("labor_bookings"), odd.table("burden_rates"))))
+    assert_same_rows(rows(store.read(spark, "process_days")),
+                     rows(process.process_days(odd.table("labor_bookings"), odd.table("routing_steps"))))
 
 
 def test_database_round_trip_keeps_null_text_and_repeats(spark, odd):
@@ -141,8 +226,8 @@ def test_snapshot_copies_growing_tables_over_several_connections(spark, odd, scr
     url, props = jdbc_settings(spark, database=f"snap_{uuid.uuid4().hex[:8]}")
     for name in SCHEMAS:
         JdbcStore(url, props).write(odd.table(name), name)
-    source = JdbcSource(spark, url, props)
-    for name in ("labor_bookings", "purchase_history", *DIGIT_KEYS):
+    source = JdbcSource(spark, url, props, rows_per_read=200)
+    for name in ("labor_bookings", "purchase_history", "outside_orders", "work_orders", "routing_steps", "planned_work_centers"):
         assert source.table(name).rdd.getNumPartitions() > 1
     first = rows(refresh.source_snapshot(spark, source, f"{scratch}/snapshot"))
     assert first == rows(refresh.source_snapshot(spark, source, f"{scratch}/snapshot"))
