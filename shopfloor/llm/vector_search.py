@@ -194,11 +194,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
     they stay below 2^53).  Returns ``query_id, rank`` (from 1), the id and ``score``; all
     other rows, if there are fewer than ``k``.  Rows with a NULL id, and vectors that are NULL or
     hold a NULL or non-finite component, take no part.  Shorter vectors count as filled up
-    with zeros.  Repeated rows count once.  No queries or no vectors give no rows.
+    with zeros.  An id that repeats counts once, with the smallest of its vectors, and is a query if any of its rows is.  No queries or no vectors give no rows.
     """
     spark = vectors.sparkSession
     rows = stored(vectors.select(F.col(id_col).cast("long").alias("id"), whole_numbers(vector_col, scale).alias("vector"),
-                                 is_query.alias("query")).filter("id is not null and vector is not null"), "vectors")
+                                 is_query.alias("query")).filter("id is not null and vector is not null")
+                  .groupBy("id").agg(F.min("vector").alias("vector"), F.max("query").alias("query")), "vectors")
     width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
     schema = f"query_id long, rank int, {id_col} long, score long"
     if not width:
@@ -212,12 +213,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
     compare = lambda pairs: (data.groupBy("number").cogroup(pairs.groupBy("to"))
                              .applyInArrow(lambda a, b: _search_group(a, b, width, k), _FOUND))
 
-    # Each query group first meets a data group of its own region, which gives it good scores to beat.
+    # Each query group first meets a data group of its own region, which gives it good scores to beat; they are dealt out over its groups.
     if not first_queries[-1]:
         return spark.createDataFrame([], schema)
     region_starts = F.array(*map(F.lit, first_queries[1:]))
     region = F.size(F.filter(region_starts, lambda end: end <= F.col("number")))
-    home = F.element_at(F.array(*map(F.lit, first_group)), region + 1)
+    starts = F.array(*map(F.lit, first_group))
+    first, after = F.element_at(starts, region + 1), F.element_at(starts, region + 2)
+    home = (first + F.pmod(F.col("number"), F.greatest(after - first, F.lit(1)))).cast("int")
     near = stored(compare(queries.withColumns({"to": home, "worst": F.lit(None).cast("binary")})), "near-scores")
 
     # Then all other data groups that can hold a better one.
