@@ -6,9 +6,10 @@ import json
 from functools import lru_cache
 
 import tiktoken
+from tokenizers import Tokenizer
 
-#: How byte-level BPE vocabularies split text before merging.
-SPLIT = r" ?\p{L}+| ?\p{N}+|'(?:[sdmt]|ll|ve|re)| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: How byte-level BPE vocabularies split text before merging: the pattern published with GPT-2.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -38,3 +39,9 @@ def byte_bpe(path: str) -> tiktoken.Encoding:
     byte = _byte_of_character()
     ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+@lru_cache(maxsize=2)
+def plain_encoder(path: str) -> Tokenizer:
+    """A ``tokenizer.json`` as its own library reads it: slower, but without limits."""
+    return Tokenizer.from_file(path)

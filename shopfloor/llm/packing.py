@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .encoders import byte_bpe
+from .encoders import byte_bpe, plain_encoder
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
@@ -29,7 +29,10 @@ _PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
 def document_ids(text: str | None, tokenizer: str, end_token: int) -> np.ndarray:
-    ids = byte_bpe(tokenizer).encode_to_numpy(text or "", allowed_special="all")
+    try:
+        ids = byte_bpe(tokenizer).encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:  # the fast encoder gives up on white space that goes on for about a million characters
+        ids = np.array(plain_encoder(tokenizer).encode(text, add_special_tokens=False).ids, np.int64)
     return np.append(ids, end_token).astype("<u4")
 
 
