@@ -79,16 +79,19 @@ def write_archives(records: DataFrame, folder: str) -> None:
      .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(folder))
 
 
-def inflate(data: bytes) -> Iterator[bytes]:
-    """The content of a gzip file, whether it is one stream or many members, in bounded parts."""
-    while data:
-        stream = zlib.decompressobj(wbits=31)
-        while data and not stream.eof:
+def inflate(parts: Iterable[bytes]) -> Iterator[bytes]:
+    """The content of a gzip file that comes in parts, whether it is one stream or many members, in bounded parts."""
+    stream = None
+    for data in parts:
+        while data := data if stream else data.lstrip(b"\0"):  # zeros may fill up the space between members
+            stream = stream or zlib.decompressobj(wbits=31)
             yield stream.decompress(data, _CHUNK)
-            data = stream.unconsumed_tail
-        if not stream.eof:
-            raise ValueError("the archive ends within a gzip stream")
-        data = stream.unused_data.lstrip(b"\0")
+            data = stream.unused_data if stream.eof else stream.unconsumed_tail
+            stream = None if stream.eof else stream
+            if not data:
+                break
+    if stream:
+        raise ValueError("the archive ends within a gzip stream")
 
 
 def split_records(parts: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -104,8 +107,8 @@ def split_records(parts: Iterable[bytes]) -> Iterator[tuple[dict[str, str], byte
         return True
 
     while True:
-        until(lambda: len(held.lstrip(b"\r\n")) > 0)
-        del held[:len(held) - len(held.lstrip(b"\r\n"))]
+        while until(lambda: len(held) > 0) and held[0] in b"\r\n":
+            del held[0]
         if not held:
             return
         if not until(lambda: b"\r\n\r\n" in held):
@@ -126,16 +129,25 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder) if ":" in folder.split("/")[0] else (fs.LocalFileSystem(), folder)
 
 
-def _normalise_batches(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Rewrite each archive and its index; both appear under their names only when complete."""
-    store, root = _open(folder)
+def _read_parts(store: fs.FileSystem, path: str) -> Iterator[bytes]:
+    with store.open_input_stream(path, compression=None) as file:
+        while part := file.read(_CHUNK):
+            yield part
+
+
+def _normalise_batches(batches: Iterator[pa.RecordBatch], source: str, folder: str) -> Iterator[pa.RecordBatch]:
+    """Rewrite each archive and its index; both appear under their names only when complete.
+
+    Archives are read, inflated and written part by part, so memory holds one record at most.
+    """
+    (streams, stream_root), (store, root) = _open(source), _open(folder)
     for batch in batches:
-        for path, data in zip(batch.column(0), batch.column(1)):
+        for path in batch.column(0):
             name = posixpath.basename(path.as_py()).split(".")[0] + ".warc.gz"
             attempt = f"{root}/.{name}-{uuid.uuid4().hex}"
             offset, index = 0, []
             with store.open_output_stream(attempt, compression=None) as out:
-                for headers, record in split_records(inflate(data.as_py())):
+                for headers, record in split_records(inflate(_read_parts(streams, f"{stream_root}/{posixpath.basename(path.as_py())}"))):
                     packer = zlib.compressobj(_LEVEL, wbits=31)
                     member = packer.compress(record) + packer.flush()
                     out.write(member)
@@ -158,13 +170,14 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> int:
     """
     store, root = _open(target)
     store.create_dir(root)
-    archives = spark.read.format("binaryFile").load(source).select("path", "content")
-    done = archives.repartition("path").mapInArrow(partial(_normalise_batches, folder=target), "archive string, records long")
+    archives = spark.read.format("binaryFile").load(source).select("path")  # names only: no content is read here
+    done = archives.repartition("path").mapInArrow(partial(_normalise_batches, source=source, folder=target),
+                                                   "archive string, records long")
     return done.agg(F.sum("records")).first()[0] or 0
 
 
 def _parsed(data: bytes) -> tuple:
-    headers, record = next(split_records(inflate(data)))
+    headers, record = next(split_records(inflate([data])))
     _, http, payload = record[:-4].split(b"\r\n\r\n", 2)
     if headers["warc-type"] == "revisit":  # the payload's own size and digest, as its response has them
         length = next(line.split(b":")[1] for line in http.split(b"\r\n") if line.lower().startswith(b"content-length"))
