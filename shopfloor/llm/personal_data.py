@@ -33,6 +33,8 @@ _NUMBERS = re.compile(r"[0-9]{2}[^\s\"']*(?: [^\s\"']*[0-9]{2}[^\s\"']*)*")
 _DISGUISED = re.compile(r"\s[(\[]?(?:at|AT)[)\]]?\s[^\s.]+(?:\.|\s[(\[]?(?:dot|DOT)[)\]]?\s)[A-Za-z]{2,}")
 _WORD_START = re.compile(r"[^\s\"'=:]*\Z")
 _WORD, _BEFORE, _AFTER = 64, 24, 8
+#: Characters that the random field sees at once, and how many of them the next look sees again.
+_WINDOW, _OVERLAP = 2048, 256
 
 Span = tuple[str, int, int]
 
@@ -64,11 +66,17 @@ def added_spans(text: str, known: list[Span], model: tuple[np.ndarray, np.ndarra
             if end <= at:
                 continue
             start = _WORD_START.search(text, max(at, start - _WORD), max(at, start)).start()
-            left, right = max(gap, start - _BEFORE), min(gap_end, end + _AFTER)
-            for kind, a, b in best_spans(text[left:right], *model):
-                if left + a >= at:
-                    found.append((kind, left + a, left + b))
-                    at = left + b
+            left, stop = max(gap, start - _BEFORE), min(gap_end, end + _AFTER)
+            seen = left
+            while seen < stop:
+                right = min(left + _WINDOW, stop)
+                # What begins near the end of a window, or behind the hint, is left to the next look, which sees all of it.
+                settled = right if right == stop else right - _OVERLAP
+                for kind, a, b in best_spans(text[left:right], *model):
+                    if max(at, seen) <= left + a < min(settled, end):
+                        found.append((kind, left + a, left + b))
+                        at = left + b
+                seen, left = settled, settled - _BEFORE
         at = max(at, next_at)
     return found
 
