@@ -121,23 +121,23 @@ def site_posteriors(chances: DataFrame) -> DataFrame:
 
 def rate_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    host_col: str = "source", path_col: str = "lang", label_col: str = "quality",
-                   threshold: float = THRESHOLD) -> DataFrame:
-    """All rows and columns of ``docs`` with the struct ``rating`` beside them.
+                   threshold: float = THRESHOLD, rating_col: str = "rating") -> DataFrame:
+    """All rows and columns of ``docs`` with a struct ``rating_col`` beside them.
 
-    ``rating`` has ``document_chance`` (by the text alone), ``site_posterior`` (of the
+    It has ``document_chance`` (by the text alone), ``site_posterior`` (of the
     host and path), ``quality`` (both combined, 0 to 1) and ``keep``, whether that
     reaches ``threshold``.  A NULL or empty text is judged as an empty one; NULL hosts
     and paths are groups like any other; repeated rows stay.  Without labels of both
-    classes all documents get the same chance.  An existing column ``rating`` is replaced.
+    classes all documents get the same chance.  An existing column of its name is replaced.
     """
     chance = document_chance(docs, labels, id_col, text_col, label_col)
     sites = site_posteriors(docs.select(F.col(host_col).alias("host"), F.col(path_col).alias("path"), chance.alias("chance")))
     sites = stored(sites.select(F.struct("*").alias("__site")), "sites")  # its size is known when the texts are joined
     logit = lambda c: F.log(F.greatest(c, F.lit(1e-9)) / F.greatest(1 - c, F.lit(1e-9)))
-    joined = (docs.drop("rating").withColumn("__chance", chance)
+    joined = (docs.drop(rating_col).withColumn("__chance", chance)
               .join(sites, F.col(host_col).eqNullSafe(F.col("__site.host")) & F.col(path_col).eqNullSafe(F.col("__site.path"))))
     odds = logit(F.col("__chance")) + logit(F.col("__site.site_posterior")) - logit(F.col("__site.corpus"))
     quality = 1 / (1 + F.exp(-odds))
-    return joined.withColumn("rating", F.struct(
+    return joined.withColumn(rating_col, F.struct(
         F.col("__chance").alias("document_chance"), F.col("__site.site_posterior").alias("site_posterior"),
         quality.alias("quality"), (quality >= threshold).alias("keep"))).drop("__chance", "__site")

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.session import scratch_path
+from shopfloor.session import scratch_path, warehouse_dir
 
 from . import (decontamination, importance, language_model, packing, personal_data, quality, simhash, spelling,
                token_counts, toxicity, vector_links, vector_search, warc)
@@ -32,9 +32,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's length in bytes and tokens, and whether it exceeds 4096 tokens."""
+    """Every document's length in bytes and tokens, and whether it exceeds 4096 tokens.
+
+    Counts of texts seen before come from the warehouse folder, if one is configured.
+    """
     return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"),
-                                     scratch_path(spark, "token-counts"))
+                                     warehouse_dir(spark, "token-counts"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
