@@ -16,7 +16,9 @@ from shopfloor.llm.tables import read_table, stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return quality.rate_documents(docs, read_table(spark, folder, "labels")).filter("rating.keep").select(docs.columns)
+    rating = max(docs.columns, key=len) + "_rating"  # longer than any name there is
+    rated = quality.rate_documents(docs, read_table(spark, folder, "labels"), rating_col=rating)
+    return rated.filter(F.col(rating)["keep"]).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
