@@ -181,6 +181,56 @@ def step_hours_variance(routing: DataFrame, labor: DataFrame, rates: DataFrame)
                            "orders"))
 
 
+def last_booked_operations(labor: DataFrame) -> DataFrame:
+    """The greatest operation number booked on each work order, whatever the booking's material or activity."""
+    return labor.groupBy("work_order").agg(F.max(operation_number()).alias("last_operation"))
+
+
+def activity_hour_costs(labor: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Labor and overhead cost per booked hour: of each activity key, and one row for all bookings.
+
+    Missing values add nothing, repeated bookings count each time and reversals subtract.  Keys whose hours are not
+    above 0 have no cost of their own.
+    """
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0.0))
+    sums = labor.groupBy("activity_key").agg((total("labor_cost") + total("overhead_cost")).alias("cost"),
+                                             total("hours_worked").alias("hours"))
+    own = (sums.filter(F.col("activity_key").isNotNull() & (F.col("hours") > 0))
+               .select("activity_key", (F.col("cost") / F.col("hours")).alias("hour_cost")))
+    return own, sums.agg(F.try_divide(F.sum("cost"), F.sum("hours")).alias("any_hour_cost"))
+
+
+def planned_labor_cost(routing: DataFrame, labor: DataFrame, rates: DataFrame) -> DataFrame:
+    """What the planned labor of one unit of each material costs, overhead steps skipped.
+
+    Each (material, operation) counts once, with its greatest finite cost, so repeated routing rows change nothing.
+    """
+    steps = exclude_zero_rate(planned_steps(routing, labor, rates, unique_rates=True), rates, unique=True)
+    own, any_activity = activity_hour_costs(labor)
+    cost = F.col("step_hours") * F.coalesce("hour_cost", "any_hour_cost")
+    return (steps.filter(F.col("material").isNotNull()).join(own, "activity_key", "left")
+                 .crossJoin(F.broadcast(any_activity))  # one row
+                 .groupBy("material", "operation").agg(F.max(finite_or_null(cost)).alias("cost"))
+                 .filter(F.col("cost").isNotNull()).groupBy("material").agg(F.sum("cost").alias("cost")))
+
+
+def labor_profit_and_loss(labor: DataFrame, rates: DataFrame, labor_cost: DataFrame) -> DataFrame:
+    """What work orders earn at quoted labor cost against what was booked on them, per fiscal period and material.
+
+    ``labor_cost`` holds ``material, cost`` per unit; materials without one earn nothing.  A row with a NULL
+    material is the total of its period.
+    """
+    orders = work_order_trends(labor, rates).filter(F.col("hours_per_unit").isNotNull())
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0.0))
+    booked = labor.groupBy("work_order", "material").agg((total("labor_cost") + total("overhead_cost")).alias("booked"))
+    earned = F.coalesce(F.col("operation_qty") * F.col("cost"), F.lit(0.0))
+    results = (orders.join(labor_cost, "material", "left").join(booked, ["work_order", "material"], "left")
+                     .groupingSets([["fiscal_period", "material"], ["fiscal_period"]], "fiscal_period", "material")
+                     .agg(F.count("*").alias("orders"), F.sum(earned).alias("earned"), total("booked").alias("booked")))
+    return results.select("fiscal_period", "material", "orders", "earned", "booked",
+                          (F.col("earned") - F.col("booked")).alias("profit"))
+
+
 def material_hours_trend(labor: DataFrame, rates: DataFrame) -> DataFrame:
     """Mean actual hours per unit per material and fiscal month, from the work-order trends."""
     trends = work_order_trends(labor, rates).filter(

@@ -386,6 +386,25 @@ def quote_cost_inputs(spark: SparkSession, root: str) -> DataFrame:
         labor.planned_hours(t.routing_steps, t.labor_bookings, t.burden_rates))
 
 
+def _labor_cost(t: _Tables) -> DataFrame:
+    return labor.planned_labor_cost(t.routing_steps, t.labor_bookings, t.burden_rates)
+
+
+def unit_costs(spark: SparkSession, root: str) -> DataFrame:
+    """What one unit of each material costs, computed but not stored."""
+    t = _Tables(spark, root)
+    return quote.quote_unit_cost(
+        purchasing.material_cost(t.purchase_history, t.frame_parts, t.excluded_parts, t.cost_overrides),
+        outside.outside_cost_latest(t.outside_orders, t.routing_steps, t.fiscal_calendar), _labor_cost(t))
+
+
+def quote_unit_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the quote table with the unit cost of each material and read it back."""
+    store = ParquetStore(warehouse_dir(spark, "quotes"))
+    store.write(unit_costs(spark, root), "quote_unit_cost")
+    return store.read(spark, "quote_unit_cost")
+
+
 # Jobs that write tables ----------------------------------------------------
 #
 # Output tables go to the folder named by ``spark.shopfloor.warehouse.dir`` (or a
@@ -496,3 +515,21 @@ def work_center_capacity(spark: SparkSession, root: str) -> DataFrame:
     t = _Tables(spark, root)
     return load.work_center_capacity(t.labor_bookings, t.routing_steps, t.burden_rates, t.work_orders,
                                      t.planned_work_centers)
+
+
+def open_order_load(spark: SparkSession, root: str) -> DataFrame:
+    """Hours still to be worked on open work orders, per due month and planned work center."""
+    t = _Tables(spark, root)
+    return load.open_order_load(t.work_orders, t.routing_steps, t.planned_work_centers, t.labor_bookings, t.burden_rates)
+
+
+def order_finish_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected finish date of each open work order, and its days late."""
+    t = _Tables(spark, root)
+    return orders.order_finish_forecast(t.work_orders, t.routing_steps, t.labor_bookings)
+
+
+def labor_profit_and_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly labor profit or loss per material, with a total row for each fiscal period."""
+    t = _Tables(spark, root)
+    return labor.labor_profit_and_loss(t.labor_bookings, t.burden_rates, _labor_cost(t))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from shopfloor.session import scratch_path
 from shopfloor.sources.schemas import SCHEMAS
 
 
@@ -21,6 +22,13 @@ def trim_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[name.strip() for name in df.columns])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared working folder and read it back, which cuts its lineage."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _storage(spark: SparkSession, path: str):
     """A Hadoop path and the file system it lies in, which may be any storage Spark can reach."""
     path = spark._jvm.org.apache.hadoop.fs.Path(path)
