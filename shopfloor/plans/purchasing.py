@@ -86,6 +86,19 @@ def material_cost(purchases: DataFrame, frame_parts: DataFrame, excluded_parts:
     return apply_overrides(costs, overrides).select("material", "cost")
 
 
+def period_price_counts(purchases: DataFrame, keys: list[str]) -> DataFrame:
+    """``period_key, material, price, n`` of the given periods: counts that can be stored and added up later."""
+    return price_counts(period_prices(purchases, keys), ["period_key", "material"])
+
+
+def material_cost_from_counts(counts: DataFrame, frame_parts: DataFrame, excluded_parts: DataFrame,
+                              overrides: DataFrame) -> DataFrame:
+    """The material cost of the periods whose ``period_price_counts`` are given."""
+    merged = counts.groupBy("material", "price").agg(F.sum("n").alias("n"))
+    costs = remove_listed(robust_mean(merged, ["material"]), exclusion_list(frame_parts, excluded_parts))
+    return apply_overrides(costs, overrides).select("material", "cost")
+
+
 def material_cost_excluded(purchases: DataFrame, frame_parts: DataFrame, excluded_parts: DataFrame,
                            periods: int = COST_PERIODS) -> DataFrame:
     """Materials the exclusion lists remove from the material cost, with the cost they would have had."""

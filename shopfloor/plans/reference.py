@@ -12,6 +12,7 @@ from importlib import resources
 
 # Queries that end with the same rows as another query share its SQL.
 SAME_RESULT = {
+    "material_cost_refresh": "material_cost",
     "work_center_load_stream": "work_center_load",
     "work_center_load_database_copy": "work_center_load",
     "process_days_stream": "process_days",

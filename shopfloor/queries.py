@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.jobs import refresh
+from shopfloor.jobs import price_counts, refresh
 from shopfloor.plans import forecast, labor, load, orders, outside, process, purchasing, quote
 from shopfloor.session import scratch_path, warehouse_dir
 from shopfloor.sources.database import JdbcStore, jdbc_settings
@@ -423,6 +423,16 @@ def purchasing_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.purchasing_refresh(spark, ParquetSource(spark, root), store)
 
 
+def material_cost_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the material cost from price counts stored per period, and read it back.
+
+    With a configured warehouse, later runs count only the periods that are new or have changed.
+    """
+    store = ParquetStore(warehouse_dir(spark, "material_cost_refresh"))
+    price_counts.material_cost_refresh(spark, ParquetSource(spark, root), store)
+    return store.read(spark, "material_cost")
+
+
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run every job once and report the nine output tables."""
     store = ParquetStore(warehouse_dir(spark, "full_refresh"))

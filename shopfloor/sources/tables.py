@@ -7,6 +7,7 @@ counterparts for relational databases.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,16 @@ def folder_entries(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in storage.listStatus(folder)] if storage.exists(folder) else []
 
 
+def files_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all files at ``path``, which is another one once they change."""
+    location, storage = _storage(spark, path)
+    files, found = storage.listFiles(location, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:20]
+
+
 def _parquet_columns(spark: SparkSession, path: str) -> list[str]:
     """Column names of a Parquet file, or of the first file in a folder with the keys it is partitioned by.
 
