@@ -5,14 +5,15 @@ words of a window (the embedding of Chakraborty, Goldenberg and Koucky) turns a
 edit distance into a small Hamming distance: it repeats a word or moves on, as random
 bits of the word itself say, so two walks over similar texts soon step together again.
 Sampled steps of the walk make up a hash; windows that share one with an item are
-candidates, and their exact edit distance decides.
+candidates, and their exact edit distance decides.  A word that is one edit away from a
+word of an item takes part as that word, so single letters that differ do not lead a walk away.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -25,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 #: Edits that a passage may have, as a share of the item's characters.
 MAX_EDITS = 0.2
 RECALL = 0.95
-#: Items with fewer words are too common to tell a leak from chance.
+#: Items with fewer words are often too common to tell a leak from chance.
 MIN_WORDS = 5
 #: Text of the items that are searched for in one pass over the documents.
 ITEM_BYTES_PER_PASS = 4 << 20
@@ -38,6 +39,8 @@ _HASHES = 2  # of each window; walks differ in where they stay and what they sam
 _BYTES_AT_ONCE = 4 << 20
 _STARTS_AT_ONCE = 1 << 14  # the arrays of so many walks stay in a core's cache
 _END = np.uint64(0)
+_SHORTEST, _LONGEST = 3, 40  # characters of words that are compared letter by letter
+_REMEMBERED = 1 << 18
 
 
 def whole_window_chance(size: int, damaged: int, width: int) -> float:
@@ -60,8 +63,37 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(zlib.crc32, words), np.uint64, len(words)) + np.uint64(1)
+def _shortened(word: bytes) -> list[str]:
+    """The word itself and what is left without any one of its characters: words one edit apart share one of these."""
+    text = word.decode("utf-8", "replace")
+    if not _SHORTEST <= len(text) <= _LONGEST:
+        return []
+    return [text] + [text[:i] + text[i + 1:] for i in range(len(text))]
+
+
+class Symbols(dict):
+    """The number by which each word takes part in walks.
+
+    Words of the items have their own.  Another word has that of an item's word one edit away, if there is one.
+    """
+
+    def __init__(self, vocabulary: Iterable[bytes]):
+        super().__init__((word, zlib.crc32(word) + 1) for word in sorted(vocabulary))
+        self._near: dict[str, int] = {}
+        for word, symbol in self.items():
+            for text in _shortened(word):
+                self._near.setdefault(text, symbol)
+
+    def __missing__(self, word: bytes) -> int:
+        texts, symbol = _shortened(word), zlib.crc32(word) + 1
+        if not self._near.keys().isdisjoint(texts):
+            symbol = next(self._near[text] for text in texts if text in self._near)
+        if len(self) < _REMEMBERED:
+            self[word] = symbol
+        return symbol
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
 def _walk(mixed: np.ndarray, starts: np.ndarray, walk: tuple[np.ndarray, np.ndarray], steps: range,
@@ -114,16 +146,20 @@ class ItemIndex:
     texts: list[str]
     sizes: list[int]
     tables: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    vocabulary: set[bytes]
 
 
-def index_items(items: list[tuple[object, str | None]], max_edits: float = MAX_EDITS, recall: float = RECALL) -> ItemIndex:
+def index_items(items: list[tuple[object, str | None]], max_edits: float = MAX_EDITS, recall: float = RECALL,
+                min_words: int = MIN_WORDS) -> ItemIndex:
     """Index items from each of their words on, so that damage in one place does not hide the rest.
 
     The shorter an item, the narrower its windows, so that some of them escape the damage.
     """
-    words = [(i, w) for i, text in items if len(w := _words(text)) >= MIN_WORDS]
-    width_of = [window_width(len(w), max_edits, recall) for _, w in words]
-    padded = [np.concatenate([_hashes(w), np.zeros(_STEPS, np.uint64)]) for _, w in words]
+    words = [(i, w) for i, text in items if len(w := _words(text)) >= max(min_words, 1)]
+    width_of = [len(w) if len(w) < MIN_WORDS else window_width(len(w), max_edits, recall) for _, w in words]
+    symbols = Symbols({word for _, w in words for word in w})
+    vocabulary = set(symbols)
+    padded = [np.concatenate([symbols.of(w), np.zeros(_STEPS, np.uint64)]) for _, w in words]
     base = np.cumsum([0, *map(len, padded)])[:-1]
     tables = {}
     for width in sorted(set(width_of)):
@@ -137,7 +173,7 @@ def index_items(items: list[tuple[object, str | None]], max_edits: float = MAX_E
             order = order[_telling(starts, ends, width)[order]]
             tables[width, repetition] = keys[order], item[order], offset[order]
     return ItemIndex([i for i, _ in words], [b" ".join(w).decode("utf-8", "replace") for _, w in words],
-                     [len(w) for _, w in words], tables)
+                     [len(w) for _, w in words], tables, vocabulary)
 
 
 def fewest_edits(item: str, text: str) -> int:
@@ -192,9 +228,9 @@ def _candidates(hashes: np.ndarray, starts: np.ndarray, index: ItemIndex) -> np.
     return np.unique(np.concatenate(found), axis=0)
 
 
-def _search(texts: list[str | None], index: ItemIndex, max_edits: float) -> Iterator[tuple[int, int, int]]:
+def _search(texts: list[str | None], index: ItemIndex, symbols: Symbols, max_edits: float) -> Iterator[tuple[int, int, int]]:
     """Document, item and fewest edits of every passage found in ``texts``."""
-    hashes = [_hashes(_words(text)) for text in texts]
+    hashes = [symbols.of(_words(text)) for text in texts]
     ends = np.cumsum([len(h) + _STEPS for h in hashes])
     begins = ends - [len(h) + _STEPS for h in hashes]
     joined = np.concatenate([part for h in hashes for part in (h, np.zeros(_STEPS, np.uint64))])
@@ -225,6 +261,7 @@ def _search(texts: list[str | None], index: ItemIndex, max_edits: float) -> Iter
 
 def _search_batches(batches: Iterator[pa.RecordBatch], index: ItemIndex, max_edits: float,
                     item_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+    symbols = Symbols(index.vocabulary)
     for batch in batches:
         sizes = np.cumsum([len(text or "") for text in batch.column(1).to_pylist()])
         cuts = [0, *np.flatnonzero(np.diff(sizes // _BYTES_AT_ONCE)) + 1, batch.num_rows]
@@ -232,7 +269,7 @@ def _search_batches(batches: Iterator[pa.RecordBatch], index: ItemIndex, max_edi
             if start == end:
                 continue
             part = batch.slice(start, end - start)
-            rows = list(_search(part.column(1).to_pylist(), index, max_edits))
+            rows = list(_search(part.column(1).to_pylist(), index, symbols, max_edits))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array([r[0] for r in rows], pa.int64())),
                  pa.array([index.ids[r[1]] for r in rows], item_type), pa.array([r[2] for r in rows], pa.int32()),
@@ -252,15 +289,17 @@ def _item_blocks(items: DataFrame) -> Iterator[list[tuple[object, str | None]]]:
 
 def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text", max_edits: float = MAX_EDITS,
-                  recall: float = RECALL) -> DataFrame:
+                  recall: float = RECALL, min_words: int = MIN_WORDS) -> DataFrame:
     """Every document that holds an item's text with few edits, once per item.
 
     Words are what ASCII white space separates; the case of A-Z does not matter.
     Returns the document's id, the item's id, ``edits`` (characters changed in the best
     passage, up to ``max_edits`` of the item's length) and ``item_chars``.  NULL and empty
-    texts hold nothing, and items of fewer than ``MIN_WORDS`` words are not searched for.
+    texts hold nothing, and items of fewer than ``min_words`` words are not searched for.
     A passage is found with the chance ``recall`` or better if at most the share ``max_edits``
-    of the item's words differ, wherever they are; small edits in more words than that can hide it.
+    of the item's words differ by more than one character, wherever they are.  Words of one or two
+    characters differ once any character does.  Items of fewer than ``MIN_WORDS`` words are found if
+    none of their words differs so.
     Repeated documents and items each give their own rows; other columns are ignored.
 
     Items go to the executors in blocks of bounded size, with a pass over the
@@ -269,7 +308,7 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     id_type, item_type = docs.schema[id_col].dataType, items.schema[item_col].dataType
     schema = f"id {id_type.simpleString()}, item {item_type.simpleString()}, edits int, item_chars int"
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    passes = [texts.mapInArrow(partial(_search_batches, index=index_items(block, max_edits, recall), max_edits=max_edits,
+    passes = [texts.mapInArrow(partial(_search_batches, index=index_items(block, max_edits, recall, min_words), max_edits=max_edits,
                                        item_type=to_arrow_type(item_type)), schema)
               for block in _item_blocks(items.select(item_col, item_text_col))]
     return reduce(DataFrame.union, passes).withColumnsRenamed({"id": id_col, "item": item_col})

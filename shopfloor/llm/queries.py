@@ -62,7 +62,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much was edited."""
-    return decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"),
+                                         min_words=1)
 
 
 def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -190,6 +190,41 @@ def test_leaks_of_every_length_are_found_with_a_fifth_of_the_words_changed(spark
             assert sum((2 * i + change, i) in found for i in range(40 * k, 40 * k + 40)) >= 38, (size, change)
 
 
+def test_leaks_of_every_length_are_found_with_a_letter_changed_in_most_words(spark):
+    # Made-up items, copied with a letter replaced, added or left out in a share of their words.
+    rng = random.Random(12)
+    sizes, shares, items, texts = (5, 10, 16, 25, 40), (0.2, 0.5, 0.8), [], []
+    for size in sizes:
+        for _ in range(40):
+            words = ["".join(rng.choices("abcdefghijklm", k=rng.randrange(4, 10))) for _ in range(size)]
+            items.append((len(items), " ".join(words)))
+            for share in shares:
+                copy = list(words)
+                for k in rng.sample(range(size), round(size * share)):
+                    at = rng.randrange(len(copy[k]))
+                    copy[k] = copy[k][:at] + rng.choice(["", "x", copy[k][at] + "x"]) + copy[k][at + 1:]
+                texts.append((len(texts), f"{prose(rng, 20)} {' '.join(copy)} {prose(rng, 20)}"))
+    got = decontamination.find_passages(spark.createDataFrame(texts, "doc_id long, text string"),
+                                        spark.createDataFrame(items, "item_id long, text string")).collect()
+    found = {(r.doc_id, r.item_id) for r in got}
+    near = {(d, d // 3) for d, text in texts if decontamination.fewest_edits(items[d // 3][1], text) <= 0.2 * len(items[d // 3][1])}
+    assert found <= near
+    for k, size in enumerate(sizes):
+        for j, share in enumerate(shares):
+            these = {(3 * i + j, i) for i in range(40 * k, 40 * k + 40)} & near
+            assert len(these) > 20 and len(these & found) >= 0.95 * len(these), (size, share)
+
+
+def test_very_short_items_are_found_on_request(spark):
+    texts = [(1, "We sell blue widgets."), (2, "blue or green widgets"), (3, None), (4, "BLUE WIDGETS"), (5, "yes")]
+    items = [(1, "blue widgets"), (2, "yes"), (3, ""), (4, None)]
+    search = lambda **more: {(r.doc_id, r.item_id) for r in decontamination.find_passages(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"),
+        **more).collect()}
+    assert search() == set()
+    assert search(min_words=1) == {(1, 1), (4, 1), (5, 2)}
+
+
 def test_only_texts_without_a_near_passage_are_left_out_early():
     rng = random.Random(10)
     for _ in range(300):
