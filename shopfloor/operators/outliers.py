@@ -13,12 +13,16 @@ exactly on a fence is never misjudged by rounding.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Fence width in interquartile ranges.
 IQR_FACTOR = 1.5
+# Prices are looked up in ranges of so many cents, which hold at most as many distinct prices in whole cents.
+RANGE_CENTS = 1000
 
 
 def price_counts(rows: DataFrame, groups: Sequence[str], price: str = "price") -> DataFrame:
@@ -57,6 +61,28 @@ def _order_statistic(rank: F.Column) -> F.Column:
     return F.max(F.when(covers, F.col("_cents")))
 
 
+def _ranked_near(counts: DataFrame, groups: Sequence[str], price: str, fractions: Sequence[float]) -> DataFrame:
+    """The rows of ``_ranked`` that can hold one of the percentiles, found in two passes.
+
+    The first pass counts the rows of each price range, which says in which few ranges the percentiles
+    lie; the second ranks the prices of those ranges alone, each range in a task of its own.  A group with
+    millions of distinct prices is thus spread over many tasks.
+    """
+    cents = counts.select(*groups, "n", _cents(price).alias("_cents"))
+    cents = cents.withColumn("_range", F.floor(F.col("_cents") / RANGE_CENTS))
+    upto = Window.partitionBy(*groups).orderBy("_range")
+    ranges = (cents.groupBy(*groups, "_range").agg(F.sum("n").alias("_held"))
+                   .withColumn("_before", F.sum("_held").over(upto) - F.col("_held"))
+                   .withColumn("_total", F.sum("_held").over(
+                       upto.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
+    ranks = [edge((F.col("_total") - 1) * F.lit(f)) for f in fractions for edge in (F.floor, F.ceil)]
+    held = reduce(or_, [(r >= F.col("_before")) & (r < F.col("_before") + F.col("_held")) for r in ranks])
+    within = (Window.partitionBy(*groups, "_range").orderBy("_cents")
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (cents.join(ranges.filter(held).drop("_held"), [*groups, "_range"])
+                 .withColumn("_upto", F.col("_before") + F.sum("n").over(within)))
+
+
 def _percentile_columns(ranked: DataFrame, groups: Sequence[str], fractions: Sequence[float]) -> DataFrame:
     """Per group: ``_total`` and ``_q<i>`` (cents), linear between the two nearest order statistics."""
     total = F.col("_total")
@@ -81,9 +107,9 @@ def quartiles(counts: DataFrame, groups: Sequence[str], price: str = "price",
     For ``n`` prices and fraction ``p`` the percentile sits at 0-based position
     ``p (n - 1)`` between the two nearest order statistics.  Returns ``groups``,
     ``prices`` (the count) and one column per fraction, named ``p25``, ``p50``
-    and so on.
+    and so on.  Columns in ``groups`` must not be NULL.
     """
-    per_group = _percentile_columns(_ranked(counts, groups, price), groups, fractions)
+    per_group = _percentile_columns(_ranked_near(counts, groups, price, fractions), groups, fractions)
     return per_group.select(*groups, F.col("_t").alias("prices"),
                             *[(F.col(f"_q{i}") / F.lit(100.0)).alias(f"p{int(round(f * 100))}")
                               for i, f in enumerate(fractions)])
