@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.jobs import price_counts, refresh
+from shopfloor.jobs import booking_days, price_counts, refresh
 from shopfloor.plans import forecast, labor, load, orders, outside, process, purchasing, quote
 from shopfloor.session import scratch_path, warehouse_dir
 from shopfloor.sources.database import JdbcStore, jdbc_settings
@@ -433,6 +433,16 @@ def material_cost_refresh(spark: SparkSession, root: str) -> DataFrame:
     return store.read(spark, "material_cost")
 
 
+def process_days_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the process and wait days from bookings stored by end day, and read them back.
+
+    With a configured warehouse, later runs read only the bookings of the last 210 days.
+    """
+    store = ParquetStore(warehouse_dir(spark, "process_days_refresh"))
+    booking_days.process_days_refresh(spark, ParquetSource(spark, root), store)
+    return store.read(spark, "process_days")
+
+
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run every job once and report the nine output tables."""
     store = ParquetStore(warehouse_dir(spark, "full_refresh"))

@@ -42,6 +42,17 @@ def folder_entries(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in storage.listStatus(folder)] if storage.exists(folder) else []
 
 
+def newest_complete(spark: SparkSession, folder: str, key: str, before: int | None = None) -> int | None:
+    """The highest ``<key>=<number>`` below ``folder`` (and ``before``) whose write was completed.
+
+    A write that was stopped has no success mark.
+    """
+    numbers = sorted((int(name.split("=", 1)[1]) for name in folder_entries(spark, folder)
+                      if name.startswith(f"{key}=")), reverse=True)
+    return next((n for n in numbers if (before is None or n < before)
+                 and "_SUCCESS" in folder_entries(spark, f"{folder}/{key}={n}")), None)
+
+
 def files_state(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and times of all files at ``path``, which is another one once they change."""
     location, storage = _storage(spark, path)

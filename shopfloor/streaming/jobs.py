@@ -9,8 +9,6 @@ late bookings simply update the aggregates they belong to.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +18,8 @@ from shopfloor.operators.sequence import with_period_order
 from shopfloor.plans import labor as labor_plans
 from shopfloor.plans import load, process
 from shopfloor.sources.schemas import SCHEMAS
-from shopfloor.sources.tables import ParquetStore, folder_entries
+from shopfloor.sources.tables import ParquetStore, folder_entries, newest_complete
+from shopfloor.streaming.step_days import StepDaysTable
 
 
 def read_stream(spark: SparkSession, path: str, name: str,
@@ -58,13 +57,6 @@ def _run(spark: SparkSession, writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _newest_complete(spark: SparkSession, folder: str, key: str) -> int | None:
-    """The highest ``<key>=<number>`` below ``folder`` whose write was completed; a stopped one has no success mark."""
-    numbers = sorted((int(name.split("=", 1)[1]) for name in folder_entries(spark, folder)
-                      if name.startswith(f"{key}=")), reverse=True)
-    return next((n for n in numbers if "_SUCCESS" in folder_entries(spark, f"{folder}/{key}={n}")), None)
-
-
 def work_center_load_stream(spark: SparkSession, bookings: DataFrame, rates: DataFrame,
                             output: str, checkpoint: str) -> DataFrame:
     """Keep the monthly work-center load current while bookings arrive.
@@ -114,7 +106,7 @@ def order_hours_stream(spark: SparkSession, bookings: DataFrame, rates: DataFram
 def order_hours_log(spark: SparkSession, output: str) -> DataFrame:
     """The newest compacted table and the changes since, each row with its ``batch_id``."""
     root = output.rstrip("/")
-    compacted = _newest_complete(spark, f"{root}/compacted", "batch_id")
+    compacted = newest_complete(spark, f"{root}/compacted", "batch_id")
     changes = spark.read.parquet(f"{root}/changes")
     if compacted is None:
         return changes
@@ -143,42 +135,21 @@ def outside_lines_dedup_stream(spark: SparkSession, lines: DataFrame, output: st
     return spark.read.schema(SCHEMAS["outside_orders"]).parquet(output)
 
 
-PROCESS_COLUMNS = ["material", "work_order", "activity_key", "operation", "end_date"]
-
-
-def stored_bookings(spark: SparkSession, store: str, days: int) -> DataFrame | None:
-    """Bookings of the last ``days`` days in a store partitioned by ``end_day``; None if it is empty."""
-    stored = [date.fromisoformat(name.split("=", 1)[1]) for name in folder_entries(spark, store)
-              if name.startswith("end_day=")]
-    if not stored:
-        return None
-    first = max(stored) - timedelta(days=days)
-    return (spark.read.option("basePath", store).parquet(*[f"{store}/end_day={d}" for d in sorted(stored) if d >= first])
-                 .select(*PROCESS_COLUMNS))
-
-
 def process_days_stream(spark: SparkSession, bookings: DataFrame, routing: DataFrame,
                         output: str, checkpoint: str, days: int = process.LOOKBACK_DAYS) -> DataFrame:
-    """Process and wait days per routing step, recomputed as bookings arrive.
+    """Process and wait days per routing step, kept current as bookings arrive.
 
-    Usable bookings are stored by the day they end on; after each batch the trailing
-    window is measured back from the latest end date stored so far and the days are
-    recomputed, so a late booking that moves the window changes earlier results.  The
-    latest day only rises: days that left the window are not read again and may be deleted.
+    The trailing window is measured back from the latest end date seen so far, so a booking
+    that moves it changes earlier results, and a late one inside it still counts.  Each batch
+    recomputes only the orders that it or the moved window changes (:class:`StepDaysTable`).
     """
-    store = f"{output.rstrip('/')}/bookings"
-    results = ParquetStore(output)
-    usable = process.usable_bookings(bookings).select(*PROCESS_COLUMNS)
+    table, results = StepDaysTable(spark, output, days), ParquetStore(output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Only this batch's own part of each day is replaced, if the batch is run again.
-        (batch.withColumns({"end_day": F.to_date("end_date"), "batch_id": F.lit(batch_id)})
-              .hint("rebalance", "end_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("end_day", "batch_id").parquet(store))
-        stored = stored_bookings(spark, store, days)
-        results.write(process.process_days(batch if stored is None else stored, routing, days), "process_days")
-
-    _run(spark, usable.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
+        table.merge(batch, batch_id)
+        results.write(process.process_days_from_averages(table.averages(), routing), "process_days")
+
+    _run(spark, process.usable_bookings(bookings).writeStream.outputMode("append").foreachBatch(publish), checkpoint)
     return results.read(spark, "process_days")
 
 
@@ -196,7 +167,7 @@ class LastVendorTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version = _newest_complete(spark, self.root, "version")
+        self.version = newest_complete(spark, self.root, "version")
 
     def current(self) -> DataFrame:
         """The newest version of the table (empty before the first merge)."""

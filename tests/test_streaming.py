@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.plans import labor, load, process
+from shopfloor.sources.booking_days import store_weeks, stored_bookings
 from shopfloor.sources.tables import ParquetSource
 from shopfloor.streaming import jobs
 from tests.compare import assert_same_rows
@@ -136,12 +137,12 @@ def test_order_hours_are_the_same_from_a_compacted_log(spark, odd, scratch):
     assert {r.batch_id for r in read} <= {1, 2}
 
 
-def test_days_before_the_window_are_not_read(spark, scratch):
-    rows = spark.sql("""select 'M' material, 'W' work_order, 'K' activity_key, '0010' operation, d end_date, to_date(d) end_day
+def test_weeks_before_the_window_are_not_read(spark, scratch):
+    rows = spark.sql("""select 'M' material, 'W' work_order, 'K' activity_key, '0010' operation, d end_date
                         from values (timestamp_ntz '2023-01-01 10:00'), (timestamp_ntz '2023-01-05 10:00'),
                                     (timestamp_ntz '2023-01-09 23:00') as t(d)""")
-    assert jobs.stored_bookings(spark, f"{scratch}/store", 4) is None
-    rows.write.partitionBy("end_day").parquet(f"{scratch}/store")
-    stored = jobs.stored_bookings(spark, f"{scratch}/store", 4)
+    assert stored_bookings(spark, f"{scratch}/store", 4) is None
+    store_weeks(rows, f"{scratch}/store", F.to_date("end_date"))
+    stored = stored_bookings(spark, f"{scratch}/store", 4)
     assert sorted(r.end_date.day for r in stored.collect()) == [5, 9]
-    assert not any("2023-01-01" in file for file in stored.inputFiles())
+    assert not any("2022-12-26" in file for file in stored.inputFiles())
