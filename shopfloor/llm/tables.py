@@ -27,12 +27,14 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 COMMON_SHARE = 1000
 
 
-def join_common_keys(rows: DataFrame, table: DataFrame, key: str, rows_per_key: str) -> DataFrame:
+def join_common_keys(rows: DataFrame, table: DataFrame, key: str, rows_per_key: str, total: int | None = None) -> DataFrame:
     """Left join of ``rows`` with a table that has one row per key and says in ``rows_per_key`` how many rows have it.
 
+    ``total`` is the number of rows, which are counted if it is not given.
+
     Common keys are joined by broadcast, so that no task gets all rows of one; all others by shuffle.
     """
-    common = F.col(rows_per_key) * COMMON_SHARE > rows.count()
+    common = F.col(rows_per_key) * COMMON_SHARE > (rows.count() if total is None else total)
     few = F.broadcast(table.filter(common))  # fewer than COMMON_SHARE rows
     rest = rows.join(F.broadcast(few.select(key)), key, "left_anti")
     return rows.join(few, key).unionByName(rest.join(table.filter(~common), key, "left"))

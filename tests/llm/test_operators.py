@@ -66,6 +66,15 @@ def test_crowded_buckets_are_cut_again_with_the_same_result(spark):
     assert results[0] == results[1] and len(results[0]) > 100
 
 
+def test_components_around_a_node_with_most_links(spark):
+    """One node holds most links, beside many small components and a chain that leads to it."""
+    links = spark.sql("""select 5000L a, id b from range(5001, 9000) union all select id, id + 1 from range(4990, 5000)
+                         union all select 2 * id, 2 * id + 1 from range(10000, 12000)""")
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    expected = {n: 4990 for n in range(4990, 9000)} | {n: n - n % 2 for n in range(20000, 24000)}
+    assert got == expected
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     got = connected_components(links.union(spark.sql("select 900L, 901L"))).collect()
