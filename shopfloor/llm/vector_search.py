@@ -1,9 +1,11 @@
 """Exact search for the vectors with the highest inner products, with two cover trees.
 
-Queries and data are each split into groups of near vectors, and every group is a
-cover tree: nodes whose vectors lie within a known radius of a centre.  Two nodes are
-compared only if their centres and radii allow a score that beats the worst k-th score
-found so far among the node's queries.
+Vectors are dealt out evenly, and each part of the queries meets each part of the data in
+one task.  There both become cover trees: nodes whose vectors lie within a known radius of
+a centre.  The queries of a leaf walk down the data's tree together and leave out every node
+whose centre and radius allow no score that beats the worst of those they need.  What
+remains is compared in large blocks: vectors that lie about equally far from each other
+(as in many dimensions they do) leave little out, and a block costs the least per pair.
 """
 
 from __future__ import annotations
@@ -21,20 +23,23 @@ from pyspark.sql import functions as F
 from .tables import stored
 
 SCALE = 1024
-#: Vectors that split the space into regions; a fixed number, however many vectors there are.
-PIVOTS = 64
-#: Vectors in a data group and in a query group, about.
-DATA_ROWS, QUERY_ROWS = 4096, 256
+#: Vectors of the data and of the queries that meet in one task, at most about.
+DATA_ROWS, QUERY_ROWS = 1 << 19, 1 << 16
+#: Fewer vectors are still dealt out over up to this many tasks.
+TASKS = 16
 
-_LEAF = 48
-_SHRINK = 0.75
+#: Data vectors compared at a time, so that the products stay in a core's cache, and those that give the first scores to reach.
+_BLOCK, _FIRST = 512, 2048
+_DATA_LEAF, _QUERY_LEAF = 2048, 1024
+_SHRINK, _CHILDREN, _DEPTH = 0.75, 16, 12
 
 
 @dataclass
 class Node:
-    """A cover tree node: ``rows`` of a matrix within ``radius`` of ``centre``."""
+    """A cover tree node: the vectors from ``start`` to ``stop`` lie within ``radius`` of ``centre``."""
 
-    rows: np.ndarray
+    start: int
+    stop: int
     centre: np.ndarray
     radius: float
     children: list[Node] = field(default_factory=list)
@@ -42,24 +47,47 @@ class Node:
     radii: np.ndarray | None = None
 
 
-def cover_tree(vectors: np.ndarray, rows: np.ndarray | None = None, centre: int | None = None) -> Node:
-    """Cover rows by centres that are farther apart than the radius of their children."""
-    rows = np.arange(len(vectors)) if rows is None else rows
-    centre = int(rows[0]) if centre is None else centre
-    distance = np.linalg.norm(vectors[rows] - vectors[centre], axis=1)
-    node = Node(rows, vectors[centre], float(distance.max()) * (1 + 1e-9))
-    if len(rows) <= _LEAF or node.radius == 0:
+def cover_tree(vectors: np.ndarray, leaf: int) -> tuple[Node, np.ndarray]:
+    """A tree with about ``leaf`` vectors in a leaf, and the order of the vectors to which its nodes refer.
+
+    Children are centred on vectors that are farther apart than a share of the node's radius.  A node gets a few
+    of them at a time, and the tree a limited depth, so that building it takes time in proportion to the vectors.
+    """
+    squares = np.einsum("ij,ij->i", vectors, vectors, dtype=float)
+    slack = 1e-12 * squares.max()  # for rounding
+    order = []
+
+    def grow(rows: np.ndarray, centre: int, start: int, depth: int) -> Node:
+        part = vectors if len(rows) == len(vectors) else vectors[rows]
+        away = lambda c: np.maximum(squares[rows] - 2.0 * (part @ vectors[c]) + squares[c], 0)
+        nearest, owner, chosen = away(centre), np.zeros(len(rows), np.int8), [centre]
+        widest = nearest.max()
+        node = Node(start, start + len(rows), vectors[centre].astype(float), math.sqrt(widest + slack))
+        if len(rows) <= leaf or widest <= slack or not depth:
+            order.append(rows)
+            return node
+        most = min(_CHILDREN, math.ceil(len(rows) / leaf))
+        while len(chosen) < most and nearest.max() > _SHRINK ** 2 * widest:
+            chosen.append(int(rows[nearest.argmax()]))
+            distance = away(chosen[-1])
+            owner[distance < nearest] = len(chosen) - 1
+            nearest = np.minimum(nearest, distance)
+        del part
+        for i, c in enumerate(chosen):
+            node.children.append(grow(rows[owner == i], c, start, depth - 1))
+            start = node.children[-1].stop
+        node.centres = np.array([c.centre for c in node.children])
+        node.radii = np.array([c.radius for c in node.children])
         return node
-    chosen, nearest, owner = [centre], distance, np.zeros(len(rows), int)
-    while nearest.max() > _SHRINK * node.radius:
-        chosen.append(int(rows[nearest.argmax()]))
-        distance = np.linalg.norm(vectors[rows] - vectors[chosen[-1]], axis=1)
-        owner[distance < nearest] = len(chosen) - 1
-        nearest = np.minimum(nearest, distance)
-    node.children = [cover_tree(vectors, rows[owner == i], c) for i, c in enumerate(chosen)]
-    node.centres = np.array([c.centre for c in node.children])
-    node.radii = np.array([c.radius for c in node.children])
-    return node
+
+    return grow(np.arange(len(vectors)), 0, 0, _DEPTH), np.concatenate(order)
+
+
+def leaves(node: Node) -> Iterator[Node]:
+    if not node.children:
+        yield node
+    for child in node.children:
+        yield from leaves(child)
 
 
 def highest_scores(queries: Node, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
@@ -69,121 +97,168 @@ def highest_scores(queries: Node, centres: np.ndarray, radii: np.ndarray) -> np.
     return bound + 1e-9 * np.abs(bound) + 1e-6
 
 
-class Best:
-    """The best ``k`` candidates of each query: higher scores first, then smaller ids."""
-
-    def __init__(self, ids: np.ndarray, k: int, worst: np.ndarray):
-        self.ids, self.k, self.floor = ids, k, worst
-        self.found = [(np.empty(0), np.empty(0, np.int64)) for _ in ids]
-        self.worst = worst.copy()
-
-    def add(self, query: int, scores: np.ndarray, ids: np.ndarray) -> None:
-        keep = (scores >= self.worst[query]) & (ids != self.ids[query])
-        if keep.any():
-            scores = np.concatenate([self.found[query][0], scores[keep]])
-            ids = np.concatenate([self.found[query][1], ids[keep]])
-            order = np.lexsort((ids, -scores))[:self.k]
-            self.found[query] = scores[order], ids[order]
-            if len(order) == self.k:
-                self.worst[query] = max(self.floor[query], scores[order[-1]])
-
-
-def search(queries: np.ndarray, query_tree: Node, data: np.ndarray, data_tree: Node, ids: np.ndarray, best: Best) -> None:
-    """Compare two trees, most promising nodes first, and leave out pairs that cannot matter."""
-    pairs = [(query_tree, data_tree)]
-    while pairs:
-        q, d = pairs.pop()
-        if highest_scores(q, d.centre[None], np.array([d.radius]))[0] < best.worst[q.rows].min():
-            continue
-        if d.children and (not q.children or d.radius >= q.radius):
-            bounds = highest_scores(q, d.centres, d.radii)
-            order = np.argsort(bounds)
-            pairs += [(q, d.children[i]) for i in order[bounds[order] >= best.worst[q.rows].min()]]
-        elif q.children:
-            pairs += [(child, d) for child in q.children]
-        else:
-            for query, scores in zip(q.rows, queries[q.rows] @ data[d.rows].T):
-                best.add(query, scores, ids[d.rows])
+def most_promising(queries: Node, data: Node) -> Node:
+    """The leaf reached by always taking the child that allows the highest score."""
+    while data.children:
+        data = data.children[highest_scores(queries, data.centres, data.radii).argmax()]
+    return data
 
 
-def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
-    """Vectors as rows of exact whole numbers; shorter ones are filled up with zeros."""
-    rows = np.zeros((len(column), width))
-    for row, vector in zip(rows, column.to_pylist()):
-        row[:len(vector)] = vector
-    return rows
+def possible_ranges(queries: Node, data: Node, worst: float) -> list[list[int]]:
+    """Where data vectors stand that may score ``worst`` or more; adjacent leaves are one range."""
+    ranges, nodes = [], [data]
+    while nodes:
+        node = nodes.pop()
+        if node.children:
+            possible = highest_scores(queries, node.centres, node.radii) >= worst
+            nodes += [child for child, p in zip(node.children[::-1], possible[::-1]) if p]
+        elif ranges and ranges[-1][1] == node.start:
+            ranges[-1][1] = node.stop
+        else:
+            ranges.append([node.start, node.stop])
+    return ranges
 
 
-def _region_batches(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vectors = _matrix(batch.column(1), pivots.shape[1])
-        region = (np.square(pivots).sum(axis=1) - 2 * vectors @ pivots.T).argmin(axis=1)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(region, pa.int32())], ["id", "vector", "region"])
+def _best(query: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each query's ``k`` best candidates, higher scores first, then smaller ids; and their ranks from 0."""
+    order = np.lexsort((ids, -score, query))
+    ordered = query[order]
+    rank = np.arange(len(order)) - np.searchsorted(ordered, ordered)
+    return order[rank < k], rank[rank < k]
 
 
-def _group(table: pa.Table, width: int) -> pa.Table:
-    """One row for a group of vectors, with its centre and radius."""
-    table = table.sort_by("id")
-    vectors = _matrix(table["vector"], width)
-    centre = vectors.mean(axis=0)
-    return pa.table({
-        "number": table["number"][:1], "ids": [table["id"].to_numpy().astype("<i8").tobytes()],
-        "vectors": [vectors.astype("<f8").tobytes()], "centre": [centre.tolist()],
-        "radius": [float(np.linalg.norm(vectors - centre, axis=1).max())]})
+def _true_places(values: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero`` for values of which few are true: looks at eight at a time first."""
+    whole = len(values) // 8 * 8
+    some = np.flatnonzero(values[:whole].view(np.int64) != 0)
+    places = np.append((8 * some[:, None] + np.arange(8)).ravel(), np.arange(whole, len(values)))
+    return places[values[places]]
 
 
-def _groups(vectors: DataFrame, size: int, width: int, name: str) -> tuple[DataFrame, list[int]]:
-    """Near vectors together, about ``size`` at a time; crowded regions are split evenly.
+def search(points: np.ndarray, node: Node, data: np.ndarray, tree: Node, ids: np.ndarray, k: int,
+           lowest: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best data vectors of each query of a leaf, as query numbers, scores and ids.
 
-    Also returns the number of the first group of each region, and of all groups.
+    The last component of all data is 1: with minus the score to reach as that of a query, whatever is not negative counts.
     """
-    counts = {r["region"]: r["count"] for r in vectors.groupBy("region").count().collect()}  # PIVOTS rows at most
-    parts = [math.ceil(counts.get(region, 0) / size) for region in range(PIVOTS)]
-    first = np.cumsum([0, *parts]).tolist()
-    per_region = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("region") + 1)
-    number = per_region(first[:-1]) + F.pmod(F.xxhash64("id"), F.greatest(per_region(parts), F.lit(1)))
-    groups = vectors.withColumn("number", number.cast("int")).groupBy("number").applyInArrow(
-        lambda rows: _group(rows, width), "number int, ids binary, vectors binary, centre array<double>, radius double")
-    return stored(groups, name), first
-
-
-_FOUND = "number int, worst binary, least double, found array<struct<query_id:long,id:long,score:long>>"
-
-
-def _search_group(data: pa.Table, queries: pa.Table, width: int, k: int) -> pa.Table:
-    """Search one data group for all query groups sent to it; also gives each query's k-th score so far."""
-    read = lambda row: (np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["vectors"], "<f8").reshape(-1, width))
-    if data.num_rows:
-        ids, vectors = read(data.to_pylist()[0])
-        tree = cover_tree(vectors)
-    rows = []
-    for row in queries.to_pylist():
-        query_ids, points = read(row)
-        best = Best(query_ids, k, np.frombuffer(row["worst"], "<f8") if row["worst"] else np.full(len(query_ids), -np.inf))
-        if data.num_rows:
-            search(points, cover_tree(points), vectors, tree, ids, best)
-        found = [{"query_id": int(q), "id": int(i), "score": int(s)}
-                 for q, (scores, near) in zip(query_ids, best.found) for s, i in zip(scores, near)]
-        rows.append((row["number"], best.worst.astype("<f8").tobytes(), float(best.worst.min()), found))
-    item = pa.struct([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.int64())])
-    columns = zip(*rows) if rows else [[]] * 4
-    return pa.table({n: pa.array(c, t) for n, c, t in zip(
-        ("number", "worst", "least", "found"), columns, (pa.int32(), pa.binary(), pa.float64(), pa.list_(item)))})
-
-
-def _highest_score(queries: str, data: str) -> Column:
-    """:func:`highest_scores` for two groups, given as structs with ``centre`` and ``radius``."""
-    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
-    size = lambda c: F.sqrt(dot(c, c))
-    a, b, r, t = F.col(f"{queries}.centre"), F.col(f"{data}.centre"), F.col(f"{queries}.radius"), F.col(f"{data}.radius")
-    bound = dot(a, b) + size(a) * t + r * (size(b) + t)
-    return bound + 1e-9 * F.abs(bound) + 1e-6
-
-
-def whole_numbers(vector_col: str, scale: int = SCALE) -> Column:
-    """``floor(scale * x)`` for each component; NULL if the vector or any component is missing or not finite."""
-    finite = lambda x: x.isNotNull() & (F.abs(x.cast("double")) < math.inf)
-    return F.when(F.forall(vector_col, finite), F.transform(vector_col, lambda x: F.floor(scale * x.cast("double"))))
+    queries = np.append(points, np.zeros((len(points), 1), points.dtype), axis=1)
+    # As many vectors near the queries reach this score, so the best do.
+    first = max(0, min(most_promising(node, tree).start, len(data) - _FIRST))
+    scores = queries @ data[first:first + _FIRST].T
+    worst = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(points), lowest, points.dtype)
+    queries[:, -1] = -worst
+    products, reached = np.empty(_BLOCK * len(points), points.dtype), np.empty(_BLOCK * len(points), bool)
+    found, waiting = [(np.empty(0, int), np.empty(0, points.dtype), np.empty(0, np.int64))], 0
+    for start, stop in possible_ranges(node, tree, float(worst.min())):
+        for low in range(start, stop, _BLOCK):
+            block = data[low:min(low + _BLOCK, stop)]
+            scores = products[:len(block) * len(points)]
+            np.matmul(block, queries.T, out=scores.reshape(len(block), -1))
+            hits = _true_places(np.greater_equal(scores, 0, out=reached[:len(scores)]))
+            if not len(hits):
+                continue
+            row, query = np.divmod(hits, len(points))
+            found.append((query, scores[hits] + worst[query], ids[low + row]))
+            waiting += len(hits)
+            if waiting > 2 * k * len(points):
+                query, score, near = map(np.concatenate, zip(*found))
+                best, rank = _best(query, score, near, k)
+                found, waiting = [(query[best], score[best], near[best])], 0
+                full = best[rank == k - 1]
+                worst[query[full]] = score[full]
+                queries[:, -1] = -worst
+    query, score, near = map(np.concatenate, zip(*found))
+    best, _ = _best(query, score, near, k)
+    return query[best], score[best], near[best]
+
+
+def _matrix(column: pa.Array, width: int) -> np.ndarray:
+    """Vectors as rows of whole numbers; shorter ones are filled up with zeros."""
+    rows = np.zeros((len(column), width), np.int64)
+    rows[np.arange(width) < column.value_lengths().to_numpy()[:, None]] = column.flatten().to_numpy()
+    return rows
+
+
+_PACKED = "part int, ids binary, vectors binary, bytes int, square double"
+
+
+def _packed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The vectors of each part as one row a batch, in the smallest whole numbers that hold them."""
+    for batch in batches:
+        ids, part = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+        vectors = _matrix(batch.column(1), width)
+        rows = []
+        for number in np.unique(part):
+            mine = vectors[part == number]
+            size = next((s for s in (2, 4) if -(1 << 8 * s - 1) <= mine.min() and mine.max() < 1 << 8 * s - 1), 8)
+            rows.append((number, ids[part == number].astype("<i8").tobytes(), mine.astype(f"<i{size}").tobytes(), size,
+                         float(np.square(mine.astype(float)).sum(axis=1).max())))
+        types = pa.int32(), pa.binary(), pa.binary(), pa.int32(), pa.float64()
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)],
+                                         ["part", "ids", "vectors", "bytes", "square"])
+
+
+def _unpacked(table: pa.Table, width: int, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of a part; one more component of each vector is 1."""
+    ids = np.concatenate([np.frombuffer(i.as_buffer(), "<i8") for i in table["ids"]])
+    vectors, start = np.ones((len(ids), width + 1), dtype), 0
+    for packed, size in zip(table["vectors"], table["bytes"].to_pylist()):
+        rows = np.frombuffer(packed.as_buffer(), f"<i{size}").reshape(-1, width)
+        vectors[start:start + len(rows), :width] = rows
+        start += len(rows)
+    return ids, vectors
+
+
+def useful_copies(vectors: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """All rows but those equal to ``k`` others with smaller ids, which come before them for every query."""
+    key = vectors @ np.random.default_rng(0).standard_normal(vectors.shape[1]).astype(vectors.dtype)
+    order = np.lexsort((ids, key))
+    same = np.append(False, key[order[1:]] == key[order[:-1]])
+    at = np.flatnonzero(same)
+    for low in range(0, len(at), _BLOCK):
+        some = at[low:low + _BLOCK]
+        same[some] = (vectors[order[some]] == vectors[order[some - 1]]).all(axis=1)
+    place = np.arange(len(order))
+    return np.sort(order[place - np.maximum.accumulate(np.where(same, 0, place)) < k])
+
+
+def _search_part(data: pa.Table, queries: pa.Table, width: int, k: int) -> pa.Table:
+    """The ``k`` best vectors of a part of the data for each query of a part of the queries."""
+    names = ["query_id", "id", "score"]
+    if not data.num_rows or not queries.num_rows:
+        return pa.table({name: pa.array([], pa.int64()) for name in names})
+    square = max(max(side["square"].to_pylist()) for side in (data, queries))
+    dtype = np.float32 if square < 1 << 22 else np.float64  # sums of whole numbers below 2^24 are exact in the former
+    ids, vectors = _unpacked(data, width, dtype)
+    useful = useful_copies(vectors, ids, k + 1)
+    if len(useful) < len(ids):
+        ids, vectors = ids[useful], vectors[useful]
+    tree, order = cover_tree(vectors[:, :width], _DATA_LEAF)
+    ids, vectors = ids[order], vectors[order]
+
+    # Equal queries are searched for once, with one more result, as each finds itself.
+    query_ids, points = _unpacked(queries, width, dtype)
+    points, query_of = np.unique(points[:, :width], axis=0, return_inverse=True)
+    query_tree, order = cover_tree(points, _QUERY_LEAF)
+    points = points[order]
+    near = np.zeros((len(points), k + 1), np.int64)
+    scores = np.full((len(points), k + 1), np.nan)
+    for leaf in leaves(query_tree):
+        for start in range(leaf.start, leaf.stop, _QUERY_LEAF):
+            some = points[start:min(start + _QUERY_LEAF, leaf.stop)]
+            query, score, found = search(some, leaf, vectors, tree, ids, k + 1, -square - 1)
+            rank = np.arange(len(query)) - np.searchsorted(query, query)
+            near[order[start + query], rank], scores[order[start + query], rank] = found, score
+    near, scores = near[query_of.ravel()], scores[query_of.ravel()]
+    others = ~np.isnan(scores) & (near != query_ids[:, None])
+    others &= others.cumsum(axis=1) <= k
+    columns = np.repeat(query_ids, others.sum(axis=1)), near[others], scores[others].astype(np.int64)
+    return pa.table(dict(zip(names, columns)))
+
+
+def is_finite(vector_col: str) -> Column:
+    """Whether every component is a finite number; NULL for a NULL vector."""
+    return F.forall(vector_col, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < math.inf))
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id",
@@ -197,40 +272,26 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
     with zeros.  An id that repeats counts once, with the smallest of its vectors, and is a query if any of its rows is.  No queries or no vectors give no rows.
     """
     spark = vectors.sparkSession
-    rows = stored(vectors.select(F.col(id_col).cast("long").alias("id"), whole_numbers(vector_col, scale).alias("vector"),
-                                 is_query.alias("query")).filter("id is not null and vector is not null")
+    number = F.col(id_col).cast("long")
+    whole = F.transform(vector_col, lambda x: F.floor(scale * x.cast("double")))
+    rows = stored(vectors.filter(number.isNotNull() & is_finite(vector_col))
+                  .select(number.alias("id"), whole.alias("vector"), is_query.alias("query"))
                   .groupBy("id").agg(F.min("vector").alias("vector"), F.max("query").alias("query")), "vectors")
-    width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    schema = f"query_id long, rank int, {id_col} long, score long"
-    if not width:
-        return spark.createDataFrame([], schema)
-    sample = rows.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(PIVOTS).toArrow()
-    pivots = _matrix(sample["vector"], width)
-    placed = lambda part: part.select("id", "vector").mapInArrow(
-        partial(_region_batches, pivots=pivots), "id long, vector array<long>, region int")
-    data, first_group = _groups(placed(rows), DATA_ROWS, width, "data-groups")
-    queries, first_queries = _groups(placed(rows.filter("query")), QUERY_ROWS, width, "query-groups")
-    compare = lambda pairs: (data.groupBy("number").cogroup(pairs.groupBy("to"))
-                             .applyInArrow(lambda a, b: _search_group(a, b, width, k), _FOUND))
-
-    # Each query group first meets a data group of its own region, which gives it good scores to beat; they are dealt out over its groups.
-    if not first_queries[-1]:
-        return spark.createDataFrame([], schema)
-    region_starts = F.array(*map(F.lit, first_queries[1:]))
-    region = F.size(F.filter(region_starts, lambda end: end <= F.col("number")))
-    starts = F.array(*map(F.lit, first_group))
-    first, after = F.element_at(starts, region + 1), F.element_at(starts, region + 2)
-    home = (first + F.pmod(F.col("number"), F.greatest(after - first, F.lit(1)))).cast("int")
-    near = stored(compare(queries.withColumns({"to": home, "worst": F.lit(None).cast("binary")})), "near-scores")
-
-    # Then all other data groups that can hold a better one.
-    waiting = (queries.select("number", F.struct("centre", "radius").alias("q")).join(near.select("number", "least"), "number")
-               .withColumn("to", F.explode(F.sequence(F.lit(0), F.lit(first_group[-1] - 1)))).filter(F.col("to") != home))
-    pairs = (waiting.join(data.select(F.col("number").alias("to"), F.struct("centre", "radius").alias("d")), "to")
-             .filter(_highest_score("q", "d") >= F.col("least")).select("number", "to"))
-    far = compare(pairs.join(queries, "number").join(near.select("number", "worst"), "number"))
-
-    found = near.union(far).select(F.inline("found")).distinct()
+    width, total, asked = rows.agg(F.max(F.size("vector")), F.count("*"), F.count_if("query")).first()
+    if not width or not asked:
+        return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score long")
+    data_parts = max(math.ceil(total / DATA_ROWS), min(TASKS, math.ceil(TASKS * total / DATA_ROWS)))
+    query_parts = math.ceil(asked / QUERY_ROWS)
+    dealt = lambda some, parts: some.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part")
+                                            ).mapInArrow(partial(_packed, width=width), _PACKED)
+    meet = lambda packed, tasks: (packed.withColumn("task", F.explode(tasks))
+                                  .repartition(4 * data_parts * query_parts, "task").groupBy("task"))
+    part = F.col("part")
+    data = meet(dealt(rows, data_parts), F.transform(F.sequence(F.lit(0), F.lit(query_parts - 1)),
+                                                     lambda other: part * query_parts + other))
+    queries = meet(dealt(rows.filter("query"), query_parts), F.transform(F.sequence(F.lit(0), F.lit(data_parts - 1)),
+                                                                         lambda other: other * query_parts + part))
+    found = data.cogroup(queries).applyInArrow(lambda a, b: _search_part(a, b, width, k), "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))

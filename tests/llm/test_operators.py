@@ -310,6 +310,41 @@ def test_vector_search_matches_brute_force(spark, monkeypatch):
     assert got == expected
 
 
+def test_vector_search_with_parts_of_queries_and_large_numbers(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "DATA_ROWS", 150)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 20)
+    rng = np.random.default_rng(3)
+    vectors = np.floor(rng.normal(size=(600, 5)) * rng.choice([1, 1000], size=(600, 1)))
+    vectors[::9] = 0
+    vectors[100:200, 3:] = 0
+    rows = [(i, v.tolist()[:3 if 100 <= i < 200 else 5]) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {tuple(r) for r in vector_search.nearest_vectors(table, F.col("vec_id") % 6 == 0, k=4).collect()}
+    whole = (1024 * vectors).astype(int)
+    expected = set()
+    for q in range(0, 600, 6):
+        scores = whole @ whole[q]
+        order = [i for i in np.lexsort((np.arange(600), -scores)) if i != q][:4]
+        expected |= {(q, rank, int(i), int(scores[i])) for rank, i in enumerate(order, 1)}
+    assert got == expected
+
+
+def test_cover_tree_of_equally_distant_vectors_takes_few_comparisons():
+    compared = []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            compared.append(len(self))
+            return np.asarray(self) @ np.asarray(other)
+
+    vectors = np.eye(3000).view(Counted)
+    tree, order = vector_search.cover_tree(vectors, 100)
+    assert sorted(order) == list(range(3000))
+    assert sum(compared) < 200 * 3000  # however many vectors there are; a centre for each would take 3000 * 3000
+    for leaf in vector_search.leaves(tree):
+        assert np.linalg.norm(np.asarray(vectors)[order[leaf.start:leaf.stop]] - leaf.centre, axis=1).max() <= leaf.radius + 1e-9
+
+
 def test_empty_tables(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string, page_id long, url string, html string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
