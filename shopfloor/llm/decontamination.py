@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -32,15 +34,18 @@ MIN_WORDS = 5
 ITEM_BYTES_PER_PASS = 4 << 20
 
 _STEPS, _SAMPLED = 16, 10
-_GRAM = 4
+_GRAM = 3
 _WIDTHS = (16, 10, 6, 4, 3, 2, 1)  # few, as each one costs walks over all documents
 _LEAST_ADVANCE = 6
 _HASHES = 2  # of each window; walks differ in where they stay and what they sample
 _BYTES_AT_ONCE = 4 << 20
+_WORDS_AT_ONCE = 1 << 15
 _STARTS_AT_ONCE = 1 << 14  # the arrays of so many walks stay in a core's cache
 _END = np.uint64(0)
 _SHORTEST, _LONGEST = 3, 40  # characters of words that are compared letter by letter
 _REMEMBERED = 1 << 18
+_MARK_BITS, _WALK_BITS = 22, 20
+_FACTORS = np.random.default_rng(0).integers(1 << 62, 1 << 63, _LONGEST + 1, dtype=np.uint64) | np.uint64(1)
 
 
 def whole_window_chance(size: int, damaged: int, width: int) -> float:
@@ -63,6 +68,25 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def _words_of_all(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts one after another, and how many each text has."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    words = split.flatten()
+    whole = pc.greater(pc.binary_length(words), 0)  # white space at either end leaves an empty word
+    return words.filter(whole), np.bincount(pc.list_parent_indices(split).filter(whole), minlength=len(texts))
+
+
+def _numbers(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.uint64, len(words)) + np.uint64(1)
+
+
+def _marked(places: np.ndarray, bits: int) -> np.ndarray:
+    """A table that is true wherever the first ``bits`` bits of one of ``places`` lead."""
+    marks = np.zeros(1 << bits, bool)
+    marks[places >> np.uint64(64 - bits)] = True
+    return marks
+
+
 def _shortened(word: bytes) -> list[str]:
     """The word itself and what is left without any one of its characters: words one edit apart share one of these."""
     text = word.decode("utf-8", "replace")
@@ -71,6 +95,28 @@ def _shortened(word: bytes) -> list[str]:
     return [text] + [text[:i] + text[i + 1:] for i in range(len(text))]
 
 
+def _shortened_sums(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A checksum of each text that ``_shortened`` gives for ``words``, and the row of its word.
+
+    Each character counts times the factor of its position, so equal texts have equal sums.
+    """
+    texts = b" ".join(words).decode("utf-8", "replace").split(" ")
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    rows = np.flatnonzero((sizes >= _SHORTEST) & (sizes <= _LONGEST))
+    if not len(rows):
+        return np.empty(0, np.uint64), rows
+    sizes = sizes[rows]
+    letters = np.frombuffer("".join([texts[row] for row in rows]).encode("utf-32-le"), np.uint32)
+    begins = np.cumsum(sizes) - sizes
+    position = np.arange(len(letters)) - np.repeat(begins, sizes)
+    # Characters after the one left out move forward by one position.
+    kept, moved = letters * _FACTORS[position + 1], letters * _FACTORS[position]
+    change = np.cumsum(kept - moved) - kept
+    rest = np.add.reduceat(moved, begins) - (change + moved)[begins]
+    return (np.concatenate([np.add.reduceat(kept, begins), change + np.repeat(rest, sizes)]),
+            np.concatenate([rows, np.repeat(rows, sizes)]))
+
+
 class Symbols(dict):
     """The number by which each word takes part in walks.
 
@@ -78,11 +124,15 @@ class Symbols(dict):
     """
 
     def __init__(self, vocabulary: Iterable[bytes]):
-        super().__init__((word, zlib.crc32(word) + 1) for word in sorted(vocabulary))
+        own = sorted(vocabulary)
+        super().__init__(zip(own, _numbers(own).tolist()))
         self._near: dict[str, int] = {}
         for word, symbol in self.items():
             for text in _shortened(word):
                 self._near.setdefault(text, symbol)
+        self._marks = np.zeros(1 << _MARK_BITS, bool)
+        for first in range(0, len(own), _WORDS_AT_ONCE):
+            self._marks |= _marked(_shortened_sums(own[first:first + _WORDS_AT_ONCE])[0], _MARK_BITS)
 
     def __missing__(self, word: bytes) -> int:
         texts, symbol = _shortened(word), zlib.crc32(word) + 1
@@ -93,7 +143,13 @@ class Symbols(dict):
         return symbol
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        """The numbers of many words; most are seen at once to have no item's word near them."""
+        symbols = _numbers(words)
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            sums, rows = _shortened_sums(words[first:first + _WORDS_AT_ONCE])
+            near = first + np.unique(rows[self._marks[sums >> np.uint64(64 - _MARK_BITS)]])
+            symbols[near] = np.fromiter((self[words[row]] for row in near.tolist()), np.uint64, len(near))
+        return symbols
 
 
 def _walk(mixed: np.ndarray, starts: np.ndarray, walk: tuple[np.ndarray, np.ndarray], steps: range,
@@ -114,11 +170,23 @@ def _walk(mixed: np.ndarray, starts: np.ndarray, walk: tuple[np.ndarray, np.ndar
     return keys, at
 
 
-def walk_keys(hashes: np.ndarray, starts: np.ndarray, repetition: int,
-              widths: list[int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """By width of window in words: a hash of the random walk from each start, and where it ends.
+@dataclass
+class Walks:
+    """Walks through windows of one width: where each began (a row of the starts), its hash so far when it had taken
+    as many steps as the window has words, its hash at the end, and the words it advanced."""
+
+    rows: np.ndarray
+    begun: np.ndarray
+    keys: np.ndarray
+    advance: np.ndarray
+
+
+def walk_keys(hashes: np.ndarray, starts: np.ndarray, repetition: int, widths: list[int],
+              begun: dict[int, np.ndarray] | None = None) -> dict[int, Walks]:
+    """Random walks from each start, by width of window in words.
 
-    ``hashes`` must go on for ``_STEPS`` values after the last start.
+    ``hashes`` must go on for ``_STEPS`` values after the last start.  With ``begun``, by width a table of
+    the hashes that walks may have so far, only these walks go on.
     """
     random = np.random.default_rng(repetition)
     odd = random.integers(1 << 62, 1 << 63, dtype=np.uint64) | np.uint64(1)
@@ -126,26 +194,34 @@ def walk_keys(hashes: np.ndarray, starts: np.ndarray, repetition: int,
     mixed = hashes * odd
     mixed ^= mixed >> np.uint64(31)
     mixed *= np.uint64(0x9E3779B97F4A7C15)
-    shared, taken, walks = (np.zeros(len(starts), np.uint64), starts), 0, {}
+    rows, shared, taken, walks = np.arange(len(starts)), (np.zeros(len(starts), np.uint64), starts), 0, {}
     for width in sorted(widths):  # windows of all widths share the steps that none can end in
         shared, taken = _walk(mixed, starts, shared, range(taken, width), sampled, width), width
-        walks[width] = _walk(mixed, starts, shared, range(width, _STEPS), sampled, width)
+        if begun is not None:
+            on = np.flatnonzero(begun[width][shared[0] >> np.uint64(64 - _WALK_BITS)])
+            rows, starts, shared = rows[on], starts[on], tuple(part[on] for part in shared)
+        keys, ends = _walk(mixed, starts, shared, range(width, _STEPS), sampled, width)
+        walks[width] = Walks(rows, shared[0], keys, ends - starts)
     return walks
 
 
-def _telling(starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+def _telling(advance: np.ndarray, width: int) -> np.ndarray:
     """Which walks are worth looking up: those that hardly leave a common word would match everywhere."""
-    return ends - starts >= min(width, _LEAST_ADVANCE)
+    return advance >= min(width, _LEAST_ADVANCE)
 
 
 @dataclass
 class ItemIndex:
-    """The hashes of a block of items, by window width and repetition, with item and offset of each."""
+    """The hashes of a block of items, by window width and repetition, with item and offset of each.
+
+    ``begun`` has the hashes after as many steps as the width, of all walks through windows at least as wide.
+    """
 
     ids: list
     texts: list[str]
     sizes: list[int]
     tables: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    begun: dict[tuple[int, int], np.ndarray]
     vocabulary: set[bytes]
 
 
@@ -157,23 +233,25 @@ def index_items(items: list[tuple[object, str | None]], max_edits: float = MAX_E
     """
     words = [(i, w) for i, text in items if len(w := _words(text)) >= max(min_words, 1)]
     width_of = [len(w) if len(w) < MIN_WORDS else window_width(len(w), max_edits, recall) for _, w in words]
-    symbols = Symbols({word for _, w in words for word in w})
-    vocabulary = set(symbols)
-    padded = [np.concatenate([symbols.of(w), np.zeros(_STEPS, np.uint64)]) for _, w in words]
+    padded = [np.concatenate([_numbers(w), np.zeros(_STEPS, np.uint64)]) for _, w in words]
     base = np.cumsum([0, *map(len, padded)])[:-1]
-    tables = {}
-    for width in sorted(set(width_of)):
+    tables, begun, widths = {}, defaultdict(list), sorted(set(width_of))
+    for width in widths:
         rows = [(k, offset) for k, (_, w) in enumerate(words) if width_of[k] == width
                 for offset in range(len(w) - width + 1)]
         item, offset = np.array(rows).T
         starts = base[item] + offset
         for repetition in range(_HASHES):
-            keys, ends = walk_keys(np.concatenate(padded), starts, repetition, [width])[width]
+            walks = walk_keys(np.concatenate(padded), starts, repetition, [w for w in widths if w <= width])
+            keys, telling = walks[width].keys, _telling(walks[width].advance, width)
             order = np.argsort(keys, kind="stable")
-            order = order[_telling(starts, ends, width)[order]]
+            order = order[telling[order]]
             tables[width, repetition] = keys[order], item[order], offset[order]
+            for reached, walk in walks.items():
+                begun[reached, repetition].append(walk.begun[telling])
     return ItemIndex([i for i, _ in words], [b" ".join(w).decode("utf-8", "replace") for _, w in words],
-                     [len(w) for _, w in words], tables, vocabulary)
+                     [len(w) for _, w in words], tables, {key: np.unique(np.concatenate(found)) for key, found in begun.items()},
+                     {word for _, w in words for word in w})
 
 
 def fewest_edits(item: str, text: str) -> int:
@@ -193,61 +271,73 @@ def fewest_edits(item: str, text: str) -> int:
         equal = places.get(c, 0)
         same = (((equal & up) + up) ^ up) | equal | down
         right, left = down | (~(same | up) & full), up & same
-        edits += bool(right & top) - bool(left & top)
+        if right & top:
+            edits += 1
+        elif left & top:
+            edits -= 1
+            if edits < best:
+                best = edits
         right, left = right << 1 & full, left << 1 & full
         cross = equal | down
         up, down = left | (~(cross | right) & full), right & cross
-        best = min(best, edits)
     return best
 
 
 def may_hold(item: str, text: str, edits: int) -> bool:
-    """False only if no part of ``text`` is within ``edits`` of ``item``: each edit changes at most ``_GRAM`` of its n-grams."""
-    grams = set(map("".join, zip(*(text[i:] for i in range(_GRAM)))))
-    shared = sum(map(grams.__contains__, map("".join, zip(*(item[i:] for i in range(_GRAM))))))
+    """False only if no part of ``text`` is within ``edits`` of ``item``: each edit changes at most ``_GRAM`` of its n-grams.
+
+    An n-gram that the item repeats must be repeated in the text, too.
+    """
+    wanted, grams = (Counter([part[i:i + _GRAM] for i in range(len(part) - _GRAM + 1)]) for part in (item, text))
+    shared = sum(min(count, grams[gram]) for gram, count in wanted.items() if gram in grams)
     return shared >= len(item) - _GRAM + 1 - _GRAM * edits
 
 
 def _candidates(hashes: np.ndarray, starts: np.ndarray, index: ItemIndex) -> np.ndarray:
     """Distinct rows of item and the place where it would begin."""
-    found, bits = [np.empty((0, 2), np.int64)], np.uint64(44)
-    likely = {table: np.zeros(1 << 20, bool) for table in index.tables}
-    for table, (keys, _, _) in index.tables.items():
-        likely[table][keys >> bits] = True
+    found = [np.empty((0, 2), np.int64)]
+    likely = {table: _marked(keys, _WALK_BITS) for table, (keys, _, _) in index.tables.items()}
     widths, repeated = (sorted(set(part)) for part in zip(*index.tables)) if index.tables else ([], [])
+    begun = {repetition: {width: _marked(index.begun[width, repetition], _WALK_BITS) for width in widths}
+             for repetition in repeated}
     for first in range(0, len(starts), _STARTS_AT_ONCE):
         block = starts[first:first + _STARTS_AT_ONCE]
         near = hashes[block[0]:block[-1] + _STEPS + 1]
         for repetition in repeated:
-            for width, (walked, _) in walk_keys(near, block - block[0], repetition, widths).items():
+            for width, walks in walk_keys(near, block - block[0], repetition, widths, begun[repetition]).items():
                 keys, item, offset = index.tables[width, repetition]
-                places = np.flatnonzero(likely[width, repetition][walked >> bits])
-                low, high = (np.searchsorted(keys, walked[places], side) for side in ("left", "right"))
-                for place, a, b in zip(block[places[low < high]], low[low < high], high[low < high]):
-                    found.append(np.column_stack([item[a:b], place - offset[a:b]]))
+                on = np.flatnonzero(likely[width, repetition][walks.keys >> np.uint64(64 - _WALK_BITS)])
+                walked, places = walks.keys[on], block[walks.rows[on]]
+                low, high = (np.searchsorted(keys, walked, side) for side in ("left", "right"))
+                counts = high - low
+                matches = np.arange(counts.sum()) + np.repeat(high - np.cumsum(counts), counts)
+                found.append(np.column_stack([item[matches], np.repeat(places, counts) - offset[matches]]))
     return np.unique(np.concatenate(found), axis=0)
 
 
-def _search(texts: list[str | None], index: ItemIndex, symbols: Symbols, max_edits: float) -> Iterator[tuple[int, int, int]]:
+def _search(texts: pa.Array, index: ItemIndex, symbols: Symbols, max_edits: float) -> Iterator[tuple[int, int, int]]:
     """Document, item and fewest edits of every passage found in ``texts``."""
-    hashes = [symbols.of(_words(text)) for text in texts]
-    ends = np.cumsum([len(h) + _STEPS for h in hashes])
-    begins = ends - [len(h) + _STEPS for h in hashes]
-    joined = np.concatenate([part for h in hashes for part in (h, np.zeros(_STEPS, np.uint64))])
+    words, sizes = _words_of_all(texts)
+    distinct = words.dictionary_encode()
+    ends = np.cumsum(sizes + _STEPS)
+    begins = ends - sizes - _STEPS
+    firsts = np.cumsum(sizes) - sizes
+    starts = np.arange(len(words)) + np.repeat(begins - firsts, sizes)
+    numbers = symbols.of(distinct.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
+    joined = np.zeros(ends[-1], np.uint64)
+    joined[starts] = numbers[distinct.indices.to_numpy()]
     best: dict[tuple[int, int], int] = {}
     checked: dict[tuple[int, int], int] = {}
-    current, words = -1, []
-    for item, place in sorted(_candidates(joined, np.flatnonzero(joined), index).tolist(), key=lambda x: (x[1], x[0])):
+    for item, place in sorted(_candidates(joined, starts, index).tolist(), key=lambda x: (x[1], x[0])):
         size = index.sizes[item]
         slack = math.ceil(size * max_edits) + 1
         doc = min(int(np.searchsorted(ends, place + size // 2, "right")), len(texts) - 1)
         key = (doc, item)
         if best.get(key) == 0 or checked.get(key, -size) + slack // 2 >= place > 0:
             continue  # the part around the last place was searched already
-        if doc != current:
-            current, words = doc, _words(texts[doc])
         first = place - int(begins[doc])
-        part = b" ".join(words[max(0, first - slack):max(0, first) + size + slack]).decode("utf-8", "replace")
+        low, high = max(0, first - slack), min(max(0, first) + size + slack, int(sizes[doc]))
+        part = " ".join(words.slice(firsts[doc] + low, max(high - low, 0)).to_numpy(zero_copy_only=False))
         checked[key] = place
         most = max_edits * len(index.texts[item])
         if not may_hold(index.texts[item], part, int(most)):
@@ -269,7 +359,7 @@ def _search_batches(batches: Iterator[pa.RecordBatch], index: ItemIndex, max_edi
             if start == end:
                 continue
             part = batch.slice(start, end - start)
-            rows = list(_search(part.column(1).to_pylist(), index, symbols, max_edits))
+            rows = list(_search(part.column(1), index, symbols, max_edits))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array([r[0] for r in rows], pa.int64())),
                  pa.array([index.ids[r[1]] for r in rows], item_type), pa.array([r[2] for r in rows], pa.int32()),

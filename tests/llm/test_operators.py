@@ -234,6 +234,21 @@ def test_very_short_items_are_found_on_request(spark):
     assert search(min_words=1) == {(1, 1), (4, 1), (5, 2)}
 
 
+def test_few_words_are_compared_letter_by_letter(monkeypatch):
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyzéß漢") for _ in range(rng.randrange(1, 45)))
+    items = [word() for _ in range(300)]
+    near = [w[:i] + c + w[i + k:] for w in items for i in [rng.randrange(len(w))] for c in ("", "q") for k in (0, 1)]
+    words = [w.encode() for w in items + near + [word() for _ in range(20_000)] if w]
+    one_by_one = decontamination.Symbols({w.encode() for w in items})
+    at_once = decontamination.Symbols({w.encode() for w in items})
+    expected = [one_by_one[w] for w in words]
+    compared, shortened = [], decontamination._shortened
+    monkeypatch.setattr(decontamination, "_shortened", lambda w: compared.append(w) or shortened(w))
+    assert at_once.of(words).tolist() == expected
+    assert len(compared) < 0.2 * len(words)
+
+
 def test_only_texts_without_a_near_passage_are_left_out_early():
     rng = random.Random(10)
     for _ in range(300):
